@@ -72,7 +72,7 @@ SELECT CAST(rank AS INTEGER) AS rank, word, count FROM (
 
 WORD_BIGRAM_COUNTS_SQL = f"""
 WITH {_TOKENS_CTE},
-f AS (SELECT rid, list_filter(list_transform(toks, x -> lower(x)), x -> x <> '') AS ws FROM t),
+f AS (SELECT rid, list_filter(list_transform(toks, lambda x: lower(x)), lambda x: x <> '') AS ws FROM t),
 p AS (SELECT ws[i] AS first, ws[i + 1] AS second FROM f, range(1, len(ws)) AS r(i))
 SELECT first, second, count(*) AS count FROM p GROUP BY first, second
 """

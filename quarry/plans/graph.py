@@ -59,7 +59,7 @@ def hero_pagerank(spark: SparkSession, root: str) -> DataFrame:
 # Lines to (node, tokens after the first); tokens are runs of non-whitespace.
 _ADJ_CTE = r"""
 tok AS (
-  SELECT value, list_filter(regexp_split_to_array(value, '[ \t\n\x0B\f\r]+'), x -> x <> '') AS t
+  SELECT value, list_filter(regexp_split_to_array(value, '[ \t\n\x0B\f\r]+'), lambda x: x <> '') AS t
   FROM graph_lines
 ),
 adj AS (

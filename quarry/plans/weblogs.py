@@ -139,3 +139,208 @@ def agent_report_batch(spark: SparkSession, root: str) -> DataFrame:
     return agents.groupBy(F.date_trunc("second", "arrived_at").alias("second"), "agent").agg(
         F.count(F.lit(1)).alias("count")
     )
+
+
+# Reference SQL (DuckDB dialect).  RE2 differs from Java regex in '.', \s and
+# \S, so the log pattern is spelled with explicit classes that mean the same.
+_ANY = r"[^\n\r\x{85}\x{2028}\x{2029}]"
+_NS = r"[^ \t\n\x0B\f\r]"
+_SQL_LOG_PATTERN = (
+    r"\A([0-9]{1,3}\.[0-9]{1,3}\.[0-9]{1,3}\.[0-9]{1,3})? "
+    + f'({_NS}+) ({_NS}+) (\\[{_ANY}+?\\]) "({_ANY}*?)" ([0-9]{{3}}) ({_NS}+) "({_ANY}*?)" "({_ANY}*?)"'
+    + r"\z"
+)
+_SQL_DATE = (
+    r"\A\[([0-9]{2}/(?:Jan|Feb|Mar|Apr|May|Jun|Jul|Aug|Sep|Oct|Nov|Dec)/[0-9]{4}:[0-9]{2}:[0-9]{2}:[0-9]{2}) "
+    r"([+-])([0-9]{2})([0-9]{2})\]\z"
+)
+
+_PARSED_CTE = f"""
+p0 AS (SELECT seq, arrived_at, line, regexp_matches(line, '{_SQL_LOG_PATTERN}') AS parsed FROM access_log),
+p AS (
+  SELECT seq, arrived_at, line, parsed,
+    CASE WHEN parsed THEN nullif(regexp_extract(line, '{_SQL_LOG_PATTERN}', 1), '') END AS ip,
+    CASE WHEN parsed THEN regexp_extract(line, '{_SQL_LOG_PATTERN}', 2) END AS ident,
+    CASE WHEN parsed THEN regexp_extract(line, '{_SQL_LOG_PATTERN}', 3) END AS remote_user,
+    CASE WHEN parsed THEN regexp_extract(line, '{_SQL_LOG_PATTERN}', 4) END AS date_time,
+    CASE WHEN parsed THEN regexp_extract(line, '{_SQL_LOG_PATTERN}', 5) END AS request,
+    CASE WHEN parsed THEN regexp_extract(line, '{_SQL_LOG_PATTERN}', 6) END AS status,
+    CASE WHEN parsed THEN regexp_extract(line, '{_SQL_LOG_PATTERN}', 7) END AS bytes,
+    CASE WHEN parsed THEN regexp_extract(line, '{_SQL_LOG_PATTERN}', 8) END AS referer,
+    CASE WHEN parsed THEN regexp_extract(line, '{_SQL_LOG_PATTERN}', 9) END AS agent
+  FROM p0
+),
+u0 AS (
+  SELECT *, regexp_replace(request, ' +$', '') AS rq FROM p
+),
+u AS (
+  SELECT *,
+    CASE WHEN rq = '' AND request <> '' THEN []::VARCHAR[] ELSE string_split(rq, ' ') END AS pieces
+  FROM u0
+),
+x AS (
+  SELECT *,
+    CASE WHEN parsed AND len(pieces) = 3 THEN pieces[2] ELSE '[ERROR]' END AS url_strict,
+    CASE WHEN parsed AND len(pieces) >= 2 THEN pieces[2] ELSE '[ERROR]' END AS url_lenient,
+    CASE WHEN parsed THEN TRY_CAST(status AS INTEGER) END AS status_code,
+    CASE WHEN regexp_matches(bytes, '^[0-9]+$') THEN TRY_CAST(bytes AS BIGINT) END AS nbytes,
+    CASE WHEN regexp_matches(date_time, '{_SQL_DATE}')
+         THEN try_strptime(regexp_extract(date_time, '{_SQL_DATE}', 1), '%d/%b/%Y:%H:%M:%S') END AS event_time,
+    CASE WHEN regexp_extract(date_time, '{_SQL_DATE}', 2) = '-' THEN -1 ELSE 1 END
+      * (TRY_CAST(regexp_extract(date_time, '{_SQL_DATE}', 3) AS INTEGER) * 3600
+         + TRY_CAST(regexp_extract(date_time, '{_SQL_DATE}', 4) AS INTEGER) * 60) AS offset_s
+  FROM u
+),
+l AS (
+  SELECT *, event_time - to_seconds(offset_s) AS event_time_utc,
+    CASE WHEN status_code BETWEEN 200 AND 299 THEN 'SUCCESS'
+         WHEN status_code BETWEEN 500 AND 599 THEN 'ERROR' ELSE 'OTHER' END AS class,
+    CASE WHEN parsed THEN agent ELSE '[ERROR]' END AS agent_or_mark,
+    CAST(floor(epoch_us(arrived_at) / 1000000) AS BIGINT) AS s
+  FROM x
+)
+"""
+
+PARSE_ACCESS_LOG_SQL = f"""
+WITH {_PARSED_CTE}
+SELECT seq, arrived_at, parsed, ip, ident, remote_user, date_time, request, status, bytes, referer, agent FROM l
+"""
+
+REQUEST_URLS_SQL = f"WITH {_PARSED_CTE} SELECT seq, arrived_at, url_strict, url_lenient FROM l"
+
+LOG_EVENT_TIME_SQL = f"WITH {_PARSED_CTE} SELECT seq, event_time, event_time_utc FROM l"
+
+STATUS_CLASSES_SQL = f"WITH {_PARSED_CTE} SELECT seq, arrived_at, status_code AS status, class FROM l"
+
+_AGENTS = "regexp_matches(agent_or_mark, '[^\\x00-\\x20]') AND NOT contains(agent_or_mark, '-')"
+
+FILTERED_AGENTS_SQL = f"WITH {_PARSED_CTE} SELECT seq, arrived_at, agent_or_mark AS agent FROM l WHERE {_AGENTS}"
+
+AGENT_COUNTS_SQL = f"""
+WITH {_PARSED_CTE} SELECT agent_or_mark AS agent, count(*) AS requests FROM l WHERE {_AGENTS} GROUP BY 1
+"""
+
+BAD_LOG_LINES_SQL = f"WITH {_PARSED_CTE} SELECT seq, arrived_at, line FROM l WHERE NOT parsed"
+
+LATE_LOG_LINES_SQL = f"""
+WITH {_PARSED_CTE}
+SELECT seq, arrived_at, event_time_utc, lateness_seconds FROM (
+  SELECT *, CAST(s - epoch(event_time_utc) AS BIGINT) AS lateness_seconds FROM l
+  WHERE parsed AND event_time_utc IS NOT NULL) WHERE lateness_seconds > 60
+"""
+
+DEDUPE_ACCESS_LOG_SQL = "SELECT DISTINCT seq, arrived_at, line FROM access_log"
+
+STATUS_TOTALS_BY_HOUR_SQL = f"""
+WITH {_PARSED_CTE}
+SELECT date_trunc('hour', arrived_at) AS hour, count(*) FILTER (WHERE class = 'SUCCESS') AS success,
+       count(*) FILTER (WHERE class = 'ERROR') AS error
+FROM l GROUP BY 1
+"""
+
+STATUS_CODE_COUNTS_SQL = f"WITH {_PARSED_CTE} SELECT status, count(*) AS requests FROM l WHERE parsed GROUP BY 1"
+
+URL_TRAFFIC_SUMMARY_SQL = f"""
+WITH {_PARSED_CTE}
+SELECT url_strict AS url, count(*) AS requests,
+       count(*) FILTER (WHERE status_code BETWEEN 500 AND 599) AS errors,
+       CAST(coalesce(sum(nbytes), 0) AS BIGINT) AS bytes, count(DISTINCT ip) AS clients
+FROM l WHERE parsed GROUP BY 1
+"""
+
+IP_HOURLY_TRAFFIC_SQL = f"""
+WITH {_PARSED_CTE}
+SELECT ip, date_trunc('hour', arrived_at) AS hour, count(*) AS requests,
+       CAST(coalesce(sum(nbytes), 0) AS BIGINT) AS bytes
+FROM l WHERE parsed AND ip IS NOT NULL GROUP BY 1, 2
+"""
+
+ERROR_URLS_BY_HOUR_SQL = f"""
+WITH {_PARSED_CTE}
+SELECT date_trunc('hour', event_time) AS hour, url_strict AS url, count(*) AS errors
+FROM l WHERE parsed AND status_code BETWEEN 500 AND 599 AND event_time IS NOT NULL GROUP BY 1, 2
+"""
+
+HOURLY_STATUS_COUNTS_BATCH_SQL = f"""
+WITH {_PARSED_CTE}
+SELECT date_trunc('hour', event_time) AS window_start, date_trunc('hour', event_time) + INTERVAL 1 HOUR AS window_end,
+       status, count(*) AS count
+FROM l WHERE parsed AND event_time IS NOT NULL GROUP BY 1, 2, 3
+"""
+
+_SLIDING_CTE = f"""{_PARSED_CTE},
+pane AS (SELECT s, count(*) FILTER (WHERE class = 'SUCCESS') AS su, count(*) FILTER (WHERE class = 'ERROR') AS er
+         FROM l GROUP BY s),
+secs AS (SELECT unnest(range((SELECT min(s) FROM pane), (SELECT max(s) FROM pane) + 3601)) AS s),
+dense AS (SELECT secs.s, coalesce(su, 0) AS su, coalesce(er, 0) AS er FROM secs LEFT JOIN pane USING (s)),
+tot AS (
+  SELECT s AS t,
+    coalesce(sum(su) OVER (ORDER BY s ROWS BETWEEN 3600 PRECEDING AND 1 PRECEDING), 0) AS success,
+    coalesce(sum(er) OVER (ORDER BY s ROWS BETWEEN 3600 PRECEDING AND 1 PRECEDING), 0) AS error
+  FROM dense
+),
+ticks AS (SELECT make_timestamp(t * 1000000) AS tick, CAST(success AS BIGINT) AS success,
+                 CAST(error AS BIGINT) AS error, t FROM tot WHERE t > (SELECT min(s) FROM pane))
+"""
+
+SLIDING_STATUS_TOTALS_SQL = f"WITH {_SLIDING_CTE} SELECT tick, success, error FROM ticks"
+
+_BREACH_CTE = f"""{_SLIDING_CTE},
+breaches AS (
+  SELECT tick, success, error, CASE WHEN success = 0 THEN NULL ELSE error / success END AS ratio, t
+  FROM ticks WHERE success + error > 100 AND error > 0.5 * success
+)
+"""
+
+ERROR_RATIO_BREACHES_SQL = f"WITH {_BREACH_CTE} SELECT tick, success, error, ratio FROM breaches"
+
+ERROR_RATIO_ALARM_BATCH_SQL = f"""
+WITH RECURSIVE {_BREACH_CTE.strip()},
+alerts(t) AS (
+  SELECT min(t) FROM breaches
+  UNION ALL
+  SELECT (SELECT min(b.t) FROM breaches b WHERE b.t > alerts.t + 10) FROM alerts WHERE t IS NOT NULL
+)
+SELECT tick, success, error, ratio FROM breaches WHERE t IN (SELECT t FROM alerts WHERE t IS NOT NULL)
+"""
+
+TOP_URLS_SLIDING_BATCH_SQL = f"""
+WITH {_PARSED_CTE},
+pane AS (SELECT url_strict AS url, s, count(*) AS n FROM l GROUP BY 1, 2),
+spread AS (SELECT url, unnest(range(s + 1, s + 301)) AS t, n FROM pane),
+cnt AS (SELECT url, t, sum(n) AS hits FROM spread GROUP BY 1, 2),
+r AS (SELECT *, row_number() OVER (PARTITION BY t ORDER BY hits DESC, url) AS rk FROM cnt)
+SELECT make_timestamp(t * 1000000) AS tick, CAST(rk AS INTEGER) AS rank, url, CAST(hits AS BIGINT) AS hits
+FROM r WHERE rk <= 10
+"""
+
+_SESSION_CTE = f"""{_PARSED_CTE},
+k AS (SELECT CASE WHEN parsed THEN ip ELSE '[ERROR]' END AS ip, arrived_at, seq, url_lenient AS url,
+             epoch_us(arrived_at) AS us FROM l),
+g AS (SELECT *, CASE WHEN lag(us) OVER w IS NULL OR us - lag(us) OVER w > 300000000 THEN 1 ELSE 0 END AS st
+      FROM k WINDOW w AS (PARTITION BY ip ORDER BY us, seq)),
+sid AS (SELECT *, sum(st) OVER (PARTITION BY ip ORDER BY us, seq ROWS UNBOUNDED PRECEDING) AS sn FROM g),
+sessions AS (
+  SELECT ip, min(arrived_at) AS session_start, max(arrived_at) AS session_end, count(*) AS requests,
+         list(url ORDER BY us, seq)[1:10] AS urls
+  FROM sid GROUP BY ip, sn
+)
+"""
+
+IP_SESSIONS_BATCH_SQL = f"WITH {_SESSION_CTE} SELECT * FROM sessions"
+
+SESSION_LENGTH_HISTOGRAM_SQL = f"WITH {_SESSION_CTE} SELECT requests, count(*) AS sessions FROM sessions GROUP BY 1"
+
+ACTIVE_SESSIONS_AT_SQL = (
+    f"WITH {_SESSION_CTE} SELECT * FROM sessions".replace(
+        "epoch_us(arrived_at) AS us FROM l)",
+        "epoch_us(arrived_at) AS us FROM l WHERE arrived_at < TIMESTAMPTZ '2025-06-02 03:00:00+00')",
+    )
+    + " WHERE session_end >= TIMESTAMPTZ '2025-06-02 02:55:00+00'"
+)
+
+AGENT_REPORT_BATCH_SQL = f"""
+WITH {_PARSED_CTE}
+SELECT date_trunc('second', arrived_at) AS second, agent_or_mark AS agent, count(*) AS count
+FROM l WHERE {_AGENTS} GROUP BY 1, 2
+"""
