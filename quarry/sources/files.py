@@ -16,6 +16,9 @@ from quarry.functions.strings import parse_long, split_keep_leading
 # registered in every distribution, the implementing class always is.
 AVRO = "org.apache.spark.sql.avro.AvroFileFormat"
 
+# JSON written by these jobs keeps timestamp microseconds and NULL fields.
+JSON_OPTIONS = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "ignoreNullFields": "false"}
+
 FRIENDS_CSV_SCHEMA = T.StructType(
     [
         T.StructField("id", T.LongType()),
@@ -46,6 +49,17 @@ VEHICLE_AVRO_SCHEMA = """{
   ]
 }"""
 
+# The same record as written when ``model`` is the partition column: the
+# partition value lives in the folder name, not in the files.
+VEHICLE_AVRO_WRITE_SCHEMA = """{
+  "type": "record",
+  "name": "vehicle",
+  "fields": [
+    {"name": "name", "type": "string"},
+    {"name": "color", "type": "string"}
+  ]
+}"""
+
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
     """One row per line (``value``); blank lines kept; LF, CR and CRLF all end a line."""
