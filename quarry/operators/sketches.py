@@ -9,9 +9,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# HyperLogLog++ relative standard deviation; 1% keeps 3-sigma error under the
-# 5% and 2% targets of the distinct-count reports.
-DISTINCT_RSD = 0.005
+# HyperLogLog++ relative standard deviation: 1% keeps the 3-sigma error under
+# a 5% target; a 2% target needs 0.5% (four times the registers).
+DISTINCT_RSD = 0.01
+FINE_DISTINCT_RSD = 0.005
 # percentile_approx accuracy: rank error is at most n / accuracy.
 QUANTILE_ACCURACY = 10_000
 

@@ -40,16 +40,21 @@ def parse_access_log(logs: DataFrame, line: str = "line", on_error: str = "mark"
     ``on_error="drop"`` removes them.  ``ip`` is NULL when the line opens
     with no address.
     """
-    parsed = F.col(line).rlike(LOG_PATTERN)
+    matched = F.col(line).rlike(LOG_PATTERN)
     parts = F.split(F.regexp_replace(F.col(line), LOG_PATTERN, _JOINED_GROUPS), "\n", -1)
-    out = logs.withColumn("parsed", parsed).withColumn("_parts", F.when(F.col("parsed"), parts))
+    pre = logs.select(*logs.columns, matched.alias("_m"), parts.alias("_p"))
     fields = []
     for i, name in enumerate(LOG_FIELDS):
-        value = F.get(F.col("_parts"), i)
+        value = F.get(F.col("_p"), i)
         if name == "ip":
             value = F.nullif(value, F.lit(""))
-        fields.append(value.alias(name))
-    out = out.select(*[c for c in logs.columns], "parsed", *fields)
+        fields.append(F.when(F.col("_m"), value).alias(name))
+    # The fields leave through a one-row generator over the once-computed
+    # match: the optimizer does not rewrite later filters on the fields in
+    # terms of the raw line, so each line is matched exactly twice (flag and
+    # groups) however the result is used.
+    record = F.struct(F.col("_m").alias("parsed"), *fields)
+    out = pre.select(*logs.columns, F.inline(F.array(record)))
     if on_error == "drop":
         out = out.where(F.col("parsed"))
     return out

@@ -38,7 +38,8 @@ def word_bigram_counts(spark: SparkSession, root: str) -> DataFrame:
 
 def approx_distinct_words(spark: SparkSession, root: str) -> DataFrame:
     words = text.tokenize_words(read_table(spark, root, "book_lines"))
-    return sketches.approx_distinct(words, "word").select(F.col("estimate").alias("distinct_words"))
+    est = sketches.approx_distinct(words, "word", rsd=sketches.FINE_DISTINCT_RSD)
+    return est.select(F.col("estimate").alias("distinct_words"))
 
 
 # Java-style split in SQL: strip trailing separators; a non-empty line that
