@@ -142,3 +142,41 @@ FROM ratings
 PARSE_RATING_LINES_SQL = """
 SELECT user_id, movie_id, rating, rated_at FROM ratings
 """
+
+
+def genre_rating_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Per listed genre: rated movies, scores, mean score and distinct raters.
+
+    A movie's genres are the union over its listing rows of the
+    ``|``-separated genres; ``(no genres listed)`` gives none.  Ratings are
+    joined to the (movie, genre) pairs, so a rating counts once for each
+    genre of its movie.
+    """
+    genres = (
+        read_table(spark, root, "movies")
+        .select("movie_id", F.explode(F.split("genres", r"\|")).alias("genre"))
+        .where(F.col("genre").isNotNull() & (F.col("genre") != "") & (F.col("genre") != "(no genres listed)"))
+        .distinct()
+    )
+    ratings = read_table(spark, root, "ratings").select("movie_id", "user_id", "rating")
+    return (
+        ratings.join(genres, "movie_id")
+        .groupBy("genre")
+        .agg(
+            F.count_distinct("movie_id").alias("movies"),
+            F.count("rating").alias("scores"),
+            F.avg("rating").alias("mean_rating"),
+            F.count_distinct("user_id").alias("raters"),
+        )
+    )
+
+
+GENRE_RATING_SUMMARY_SQL = """
+WITH g AS (
+  SELECT DISTINCT movie_id, genre FROM (SELECT movie_id, unnest(string_split(genres, '|')) AS genre FROM movies)
+  WHERE genre IS NOT NULL AND genre <> '' AND genre <> '(no genres listed)'
+)
+SELECT genre, count(DISTINCT r.movie_id) AS movies, count(rating) AS scores, avg(rating) AS mean_rating,
+       count(DISTINCT user_id) AS raters
+FROM ratings r JOIN g USING (movie_id) GROUP BY genre
+"""

@@ -81,6 +81,13 @@ def error_urls_by_hour(spark: SparkSession, root: str) -> DataFrame:
     return weblogs.error_urls_by_hour(parsed_log(spark, root))
 
 
+def referer_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Requests per referer of parsed lines, without the '-' placeholder or an
+    empty referer."""
+    rows = parsed_log(spark, root).where(F.col("parsed") & ~F.col("referer").isin("-", ""))
+    return rows.groupBy("referer").agg(F.count(F.lit(1)).alias("requests"))
+
+
 def approx_distinct_ips_by_hour(spark: SparkSession, root: str) -> DataFrame:
     rows = parsed_log(spark, root).where(F.col("parsed") & F.col("ip").isNotNull())
     est = sketches.approx_distinct(rows, "ip", [weblogs.arrival_hour().alias("hour")])
@@ -344,3 +351,7 @@ WITH {_PARSED_CTE}
 SELECT date_trunc('second', arrived_at) AS second, agent_or_mark AS agent, count(*) AS count
 FROM l WHERE {_AGENTS} GROUP BY 1, 2
 """
+
+REFERER_COUNTS_SQL = f"""
+WITH {_PARSED_CTE} SELECT referer, count(*) AS requests FROM l WHERE parsed AND referer NOT IN ('-', '') GROUP BY 1
+"""
