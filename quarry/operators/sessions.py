@@ -62,7 +62,13 @@ def sessionize(rows: DataFrame, gap: int = 300, max_urls: int = 10, bucket: int
     )
     df = df.join(per_bucket.select(*keys, "_b", "_first_starts", "_carried"), [*keys, "_b"])
     is_start = F.when(F.col("_prev").isNull(), F.col("_first_starts")).otherwise(F.col("_t") - F.col("_prev") > gap_us)
-    upto = in_bucket.rowsBetween(Window.unboundedPreceding, 0)
+    # Exact copies tie on (time, seq); along the first pass their ``_prev``
+    # never decreases, so ordering by it too replays the same row order.
+    upto = (
+        Window.partitionBy(*keys, "_b")
+        .orderBy("_t", "seq", F.col("_prev").asc_nulls_first())
+        .rowsBetween(Window.unboundedPreceding, 0)
+    )
     df = df.withColumn("_start", F.coalesce(F.max(F.when(is_start, F.col("_t"))).over(upto), F.col("_carried")))
     # Only a row among the first max_urls of its session within its bucket
     # can be among the session's first max_urls overall.

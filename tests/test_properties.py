@@ -43,7 +43,7 @@ def test_cooldown_matches_loop(spark, ticks):
     assert got == want
 
 
-@SETTINGS
+@settings(max_examples=20, deadline=None, suppress_health_check=list(HealthCheck))
 @given(st.integers(0, 10_000))
 def test_sessions_match_brute_force(spark, seed):
     rnd = random.Random(seed)
@@ -53,6 +53,8 @@ def test_sessions_match_brute_force(spark, seed):
         t += rnd.choice([0, 1, 30, 299, 300, 301, 900])
         ip = rnd.choice(["a", "b", None])
         data.append((ip, base + dt.timedelta(seconds=t), i, f"/p{i % 7}"))
+        if rnd.random() < 0.3:
+            data.append(data[-1])  # an exact re-delivery
     df = spark.createDataFrame(data, "ip string, arrived_at timestamp, seq bigint, url string")
     got = sorted(
         (r.ip or "", r.session_start, r.session_end, r.requests, tuple(r.urls))
