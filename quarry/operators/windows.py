@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quarry.operators.weblogs import arrival_second
+from quarry.session import ensure_checkpoint_dir
 
 DEFAULT_BUCKET = 3600
 
@@ -55,9 +56,12 @@ def bucketed_running_sum(
 
 
 def _deltas(panes: DataFrame, keys: list[str], values: list[str], window: int) -> DataFrame:
-    plus = panes.select(*keys, (F.col("s") + 1).alias("tick"), *[F.col(v) for v in values])
-    minus = panes.select(*keys, (F.col("s") + window + 1).alias("tick"), *[(-F.col(v)).alias(v) for v in values])
-    return plus.unionByName(minus).groupBy(*keys, "tick").agg(*[F.sum(v).alias(v) for v in values])
+    """Each pane enters the window at ``s + 1`` and leaves at ``s + window + 1``;
+    both signed rows come from one pass over the panes."""
+    enter = F.struct((F.col("s") + 1).alias("tick"), *[F.col(v).alias(v) for v in values])
+    leave = F.struct((F.col("s") + window + 1).alias("tick"), *[(-F.col(v)).alias(v) for v in values])
+    signed = panes.select(*keys, F.explode(F.array(enter, leave)).alias("_d"))
+    return signed.groupBy(*keys, F.col("_d.tick").alias("tick")).agg(*[F.sum(f"_d.{v}").alias(v) for v in values])
 
 
 def sliding_totals_filled(
@@ -65,10 +69,15 @@ def sliding_totals_filled(
 ) -> DataFrame:
     """Window totals at every tick from the first pane + 1 to the last pane + ``window``.
 
-    The tick range is generated with ``spark.range`` (distributed) from the
-    two bounds; quiet ticks carry zeros.
+    The panes are checkpointed (one row per second), the tick range is
+    generated with ``spark.range`` (distributed) from their two bounds, and
+    quiet ticks carry zeros.
     """
     spark = panes.sparkSession
+    # Panes hold one row per second; writing them once lets the bounds and
+    # the totals share one scan of the input.
+    ensure_checkpoint_dir(spark)
+    panes = panes.checkpoint()
     lo, hi = panes.agg(F.min("s"), F.max("s")).first()
     if lo is None:
         return spark.createDataFrame([], "tick timestamp, " + ", ".join(f"{v} bigint" for v in values))
