@@ -58,6 +58,13 @@ def count_by_key(df: DataFrame, key: str, name: str = "count") -> DataFrame:
     return df.groupBy(key).agg(F.count(F.lit(1)).alias(name))
 
 
+def ordered(df: DataFrame, keys: list[str], ascending: bool = True) -> DataFrame:
+    """Total order by ``keys`` in one direction (NULLs first when ascending),
+    planned as a range-partitioned distributed sort."""
+    order = [F.col(k).asc_nulls_first() if ascending else F.col(k).desc_nulls_last() for k in keys]
+    return df.orderBy(*order)
+
+
 def top_k(df: DataFrame, order: list[Column], k: int, rank_name: str = "rank") -> DataFrame:
     """The first ``k`` rows of a total order, numbered from 1.
 
