@@ -81,11 +81,15 @@ def sessionize(rows: DataFrame, gap: int = 300, max_urls: int = 10, bucket: int
         F.max("_t").alias("_end"),
         F.collect_list(first).alias("_firsts"),
     )
+    # Only buckets entered before the session has max_urls rows can add URLs.
+    earlier = Window.partitionBy(*keys, "_start").orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
+    parts = parts.withColumn("_seen", F.coalesce(F.sum("_n").over(earlier), F.lit(0)))
+    needed = F.when(F.col("_seen") < max_urls, F.col("_firsts"))
     sessions = parts.groupBy(*keys, "_start").agg(
         F.first("ip", ignorenulls=True).alias("ip"),
         F.sum("_n").alias("requests"),
         F.max("_end").alias("_end"),
-        F.slice(F.array_sort(F.flatten(F.collect_list("_firsts"))), 1, max_urls).alias("_firsts"),
+        F.slice(F.array_sort(F.flatten(F.collect_list(needed))), 1, max_urls).alias("_firsts"),
     )
     return sessions.select(
         "ip",
