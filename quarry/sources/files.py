@@ -71,11 +71,15 @@ def write_lines(df: DataFrame, path: str, column: str = "value") -> None:
     df.select(F.col(column).alias("value")).write.mode("errorifexists").text(path)
 
 
-def read_csv_typed(spark: SparkSession, path: str, schema: T.StructType, header: bool = False) -> DataFrame:
+def read_csv_typed(
+    spark: SparkSession, path: str, schema: T.StructType, header: bool = False, multi_line: bool = False
+) -> DataFrame:
     """CSV with a declared schema; a field that does not fit its type reads as NULL.
 
     Spaces around unquoted values are kept (the reader does not trim), and an
-    empty field is NULL.
+    empty field is NULL.  Files are split across tasks unless ``multi_line``
+    is set for inputs whose quoted fields hold line breaks (then each file is
+    read by one task).
     """
     return spark.read.csv(
         path,
@@ -86,11 +90,11 @@ def read_csv_typed(spark: SparkSession, path: str, schema: T.StructType, header:
         escape='"',
         ignoreLeadingWhiteSpace=False,
         ignoreTrailingWhiteSpace=False,
-        multiLine=True,
+        multiLine=multi_line,
     )
 
 
-def read_csv_strings(spark: SparkSession, path: str) -> DataFrame:
+def read_csv_strings(spark: SparkSession, path: str, multi_line: bool = False) -> DataFrame:
     """CSV with a header row; column names from the header, every column a string."""
     return spark.read.csv(
         path,
@@ -100,7 +104,7 @@ def read_csv_strings(spark: SparkSession, path: str) -> DataFrame:
         escape='"',
         ignoreLeadingWhiteSpace=False,
         ignoreTrailingWhiteSpace=False,
-        multiLine=True,
+        multiLine=multi_line,
     )
 
 

@@ -24,7 +24,7 @@ def test_csv_round_trip_keeps_padding_quotes_and_nulls(spark, scratch):
     df = spark.createDataFrame(data, "id bigint, name string, age int, friendsCount int")
     path = os.path.join(scratch, "friends")
     files.write_csv(df, path, header=False)
-    back = people.read_friends_csv(spark, path)
+    back = people.read_friends_csv(spark, path, multi_line=True)
     assert sorted(tuple(r) for r in back.collect()) == sorted(data, key=lambda r: r[0])
 
 
