@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quarry.functions.strings import parse_int, split_keep_leading
+from quarry.session import use_utc
 
 # Combined log format, anchored to the whole line.  Groups: ip (optional,
 # IPv4-shaped), ident, remote user, [date time], request, status, bytes,
@@ -38,8 +39,10 @@ def parse_access_log(logs: DataFrame, line: str = "line", on_error: str = "mark"
 
     ``on_error="mark"`` keeps unparsed rows with NULL fields;
     ``on_error="drop"`` removes them.  ``ip`` is NULL when the line opens
-    with no address.
+    with no address.  Log times are UTC wall-clock, so the session time zone
+    is pinned to UTC.
     """
+    use_utc(logs.sparkSession)
     matched = F.col(line).rlike(LOG_PATTERN)
     parts = F.split(F.regexp_replace(F.col(line), LOG_PATTERN, _JOINED_GROUPS), "\n", -1)
     pre = logs.select(*logs.columns, matched.alias("_m"), parts.alias("_p"))

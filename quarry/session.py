@@ -41,6 +41,13 @@ def build_session(
     return spark
 
 
+def use_utc(spark: SparkSession) -> None:
+    """Pin the session time zone to UTC: logged wall-clock times are read as
+    UTC and hour buckets are UTC hours, whatever the JVM's default zone."""
+    if spark.conf.get("spark.sql.session.timeZone") != "UTC":
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
