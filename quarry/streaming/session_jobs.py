@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,38 +22,77 @@ SNAPSHOT = (
 STATE = "start_us bigint, last_us bigint, requests bigint, urls array<string>"
 
 
+def _snapshot_frame(kn, k, starts, ends, counts, url_lists, closed) -> pd.DataFrame:
+    """Snapshot rows of one key, built from plain arrays (the cheapest frame
+    construction, which matters with one call per key and micro-batch)."""
+    m = len(starts)
+    urls = np.empty(m, dtype=object)
+    for i, u in enumerate(url_lists):
+        urls[i] = u
+    keys = np.empty(m, dtype=object)
+    keys[:] = k
+    return pd.DataFrame(
+        {
+            "kn": np.full(m, kn, dtype=bool),
+            "k": keys,
+            "session_start_us": np.asarray(starts, dtype=np.int64),
+            "session_end_us": np.asarray(ends, dtype=np.int64),
+            "requests": np.asarray(counts, dtype=np.int64),
+            "urls": urls,
+            "closed": np.asarray(closed, dtype=bool),
+        },
+        copy=False,
+    )
+
+
 def _session_updater(gap_us: int, max_urls: int):
     def update(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
         kn, k = key
-        out = []
         if state.hasTimedOut:
             start, last, n, urls = state.get
-            out.append((kn, k, start, last, n, list(urls), True))
             state.remove()
-            yield pd.DataFrame(out, columns=["kn", "k", "session_start_us", "session_end_us", "requests", "urls", "closed"])
+            yield _snapshot_frame(kn, k, [start], [last], [n], [list(urls)], [True])
             return
-        rows = pd.concat(list(batches), ignore_index=True).sort_values(["t", "seq"], kind="stable")
+        parts = list(batches)
+        rows = parts[0] if len(parts) == 1 else pd.concat(parts, ignore_index=True)
+        t_in = rows["t"].to_numpy(dtype=np.int64)
+        order = np.lexsort((rows["seq"].to_numpy(dtype=np.int64), t_in))
+        t = t_in[order]
+        url = rows["url"].to_numpy(dtype=object)[order]
+        # A row opens a session when it follows the previous arrival by more than the gap.
+        opens = np.empty(len(t), dtype=bool)
+        opens[1:] = np.diff(t) > gap_us
+        starts, ends, counts, url_lists, closed = [], [], [], [], []
+        carried = None
         if state.exists:
             start, last, n, urls = state.get
-            urls = list(urls)
+            opens[0] = t[0] - last > gap_us
+            if opens[0]:
+                # The stored session ended before this batch: emit it closed.
+                starts, ends, counts, url_lists, closed = [start], [last], [n], [list(urls)], [True]
+            else:
+                carried = (start, n, list(urls))
         else:
-            start = last = None
-            n, urls = 0, []
-        for t, url in zip(rows["t"].to_numpy(), rows["url"].to_numpy()):
-            t = int(t)
-            if last is not None and t - last > gap_us:
-                out.append((kn, k, start, last, n, urls, True))
-                start, n, urls = None, 0, []
-            if start is None:
-                start = t
-            last = t
-            n += 1
-            if len(urls) < max_urls:
-                urls.append(url)
-        out.append((kn, k, start, last, n, urls, False))
-        state.update((start, last, n, urls))
-        state.setTimeoutTimestamp(last // 1000 + gap_us // 1000 + 1)
-        yield pd.DataFrame(out, columns=["kn", "k", "session_start_us", "session_end_us", "requests", "urls", "closed"])
+            opens[0] = True
+        heads = np.flatnonzero(opens)
+        bounds = np.append(heads, len(t))
+        if carried is not None:
+            start, n, urls = carried
+            stop = int(bounds[0])
+            starts.append(start)
+            ends.append(int(t[stop - 1]))
+            counts.append(n + stop)
+            url_lists.append(urls + url[: max(0, min(stop, max_urls - len(urls)))].tolist())
+            closed.append(stop < len(t))
+        lo, hi = bounds[:-1], bounds[1:]
+        starts.extend(t[lo].tolist())
+        ends.extend(t[hi - 1].tolist())
+        counts.extend((hi - lo).tolist())
+        url_lists.extend(url[a : min(b, a + max_urls)].tolist() for a, b in zip(lo.tolist(), hi.tolist()))
+        closed.extend((hi < len(t)).tolist())
+        state.update((starts[-1], ends[-1], counts[-1], url_lists[-1]))
+        state.setTimeoutTimestamp(ends[-1] // 1000 + gap_us // 1000 + 1)
+        yield _snapshot_frame(kn, k, starts, ends, counts, url_lists, closed)
 
     return update
 
