@@ -178,11 +178,15 @@ def pagerank(
     """Undirected random-walk rank: ``rank(v) = (1-d) + d * sum rank(u)/deg(u)``.
 
     Jacobi iteration from a degree-proportional start.  The map is a
-    contraction with factor ``d`` in the L1 norm, so the distance to the exact
-    solution is at most ``d / (1 - d)`` times the last round's L1 change; the
-    loop stops once that bound, divided by the smallest possible rank
-    ``1 - d``, is below ``tolerance``; the default guarantees every rank is
-    within 0.05% of the exact solution.
+    contraction with factor ``d`` in the degree-weighted max norm
+    ``max_v |y(v)| / deg(v)`` (each node's inflow is at most its degree times
+    the largest ``y(u) / deg(u)``), so after a round whose change has weighted
+    norm ``c`` every node's error is at most ``deg(v) * B`` with
+    ``B = c * d / (1 - d)``.  The loop stops once ``B * (1 + 1/tolerance)`` is
+    at most the smallest ``rank(v) / deg(v)``, which bounds every node's
+    relative error by ``tolerance``; the default guarantees 0.05%.  Unlike an
+    L1 bound this test does not loosen as the node count grows, so the number
+    of rounds does not rise with the size of the graph.
 
     Links are hash-partitioned by source once and checkpointed, and each
     round's ranks come out of an aggregation partitioned the same way, so
@@ -206,18 +210,34 @@ def pagerank(
         .checkpoint()
     )
     scale = float(node_count) / float(total_degree)
-    ranks = degree.select("node_id", (F.col("deg") * F.lit(scale)).alias("rank")).repartition(parts, "node_id").checkpoint()
+    ranks = (
+        degree.select("node_id", (F.col("deg") * F.lit(scale)).alias("rank"), "deg")
+        .repartition(parts, "node_id")
+        .checkpoint()
+    )
     base = 1.0 - damping
     for _ in range(max_rounds):
-        sent = links.join(ranks.withColumnRenamed("node_id", "src"), "src").select(
-            F.col("dst").alias("node_id"), (F.col("rank") * F.col("share")).alias("flow"), F.lit(0.0).alias("old")
+        sent = links.join(ranks.select(F.col("node_id").alias("src"), "rank"), "src").select(
+            F.col("dst").alias("node_id"),
+            (F.col("rank") * F.col("share")).alias("flow"),
+            F.lit(0.0).alias("old"),
+            F.lit(0.0).alias("deg"),
+        )
+        kept = ranks.select("node_id", F.lit(0.0).alias("flow"), F.col("rank").alias("old"), "deg")
+        summed = (
+            sent.unionByName(kept)
+            .groupBy("node_id")
+            .agg(F.sum("flow").alias("flow"), F.sum("old").alias("old"), F.sum("deg").alias("deg"))
         )
-        kept = ranks.select("node_id", F.lit(0.0).alias("flow"), F.col("rank").alias("old"))
-        summed = sent.unionByName(kept).groupBy("node_id").agg(F.sum("flow").alias("flow"), F.sum("old").alias("old"))
         new_rank = F.lit(base) + F.lit(damping) * F.col("flow")
-        step = summed.select("node_id", new_rank.alias("rank"), F.abs(new_rank - F.col("old")).alias("d")).checkpoint()
-        change = step.agg(F.sum("d")).first()[0] or 0.0
-        ranks = step.select("node_id", "rank")
-        if change * damping / (1.0 - damping) / base < tolerance:
+        step = summed.select(
+            "node_id",
+            new_rank.alias("rank"),
+            "deg",
+            (F.abs(new_rank - F.col("old")) / F.col("deg")).alias("change"),
+        ).checkpoint()
+        change, floor = step.agg(F.max("change"), F.min(F.col("rank") / F.col("deg"))).first()
+        ranks = step.select("node_id", "rank", "deg")
+        if (change or 0.0) * damping / base * (1.0 + 1.0 / tolerance) <= floor:
             break
-    return ranks
+    return ranks.select("node_id", "rank")

@@ -77,6 +77,29 @@ def test_pagerank_within_tenth_of_a_percent(spark, sf001):
         assert abs(got[v] - exact[i]) <= 0.001 * exact[i]
 
 
+def test_pagerank_odd_shapes_within_tenth_of_a_percent(spark):
+    # A hub with many leaves, a bipartite 4-cycle (which oscillates under plain
+    # iteration), a lone pair, plus repeated and self links that must count once.
+    lines = [("1 2 3 4 5 6 7 8 9 10 11 12",), ("2 1 1 1",), ("13 14 15",), ("16 13 14",),
+             ("15 16 15",), ("20 21",), ("21 20 20",), ("x 5",), ("",)]
+    adjacency = graph.graph.parse_adjacency(spark.createDataFrame(lines, "value string"))
+    edges = graph.graph.undirected_edges(adjacency)
+    pairs = {(e.src, e.dst) for e in edges.collect()}
+    nodes = sorted({a for a, _ in pairs})
+    index = {v: i for i, v in enumerate(nodes)}
+    deg = np.zeros(len(nodes))
+    for a, _ in pairs:
+        deg[index[a]] += 1
+    m = np.zeros((len(nodes), len(nodes)))
+    for a, b in pairs:
+        m[index[b], index[a]] += 1.0 / deg[index[a]]
+    exact = np.linalg.solve(np.eye(len(nodes)) - 0.85 * m, np.full(len(nodes), 0.15))
+    got = {r.node_id: r.rank for r in graph.graph.pagerank(edges).collect()}
+    assert set(got) == set(nodes)
+    for v, i in index.items():
+        assert abs(got[v] - exact[i]) <= 0.001 * exact[i]
+
+
 def test_prediction_beats_mean_baseline(spark, sf001):
     out = recommend.movie_rating_prediction(spark, sf001)
     scores = recommend.current_scores(spark, sf001)
