@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from quarry.session import ensure_checkpoint_dir
+
 MOVIE_SHRINKAGE = 5.0
 USER_SHRINKAGE = 5.0
 # Users with more rated movies than this are split into blocks for pairing.
@@ -21,13 +23,25 @@ RANK_BUCKET = 10_000
 
 
 def fit_biases(train: DataFrame, movie_shrinkage: float = MOVIE_SHRINKAGE, user_shrinkage: float = USER_SHRINKAGE):
-    """Return ``(mean, movie_bias, user_bias)`` DataFrames for the baseline model.
+    """Return ``(mean, movie_bias, user_bias)`` for the baseline model.
 
-    ``mean`` is a one-row DataFrame; it is attached with a scalar subquery.
+    One aggregation gives each movie's rating sum and count; it is
+    checkpointed, and both the global mean (a float) and the movie biases
+    come from that per-movie table.  A second aggregation over the ratings
+    joined with the movie biases gives the user biases, so the ratings are
+    read twice in all.
     """
-    mu = train.agg(F.avg("rating")).scalar()
-    movie_bias = train.groupBy("movie_id").agg(
-        (F.sum(F.col("rating") - mu) / (F.count(F.lit(1)) + F.lit(movie_shrinkage))).alias("movie_bias")
+    ensure_checkpoint_dir(train.sparkSession)
+    per_movie = (
+        train.groupBy("movie_id")
+        .agg(F.sum("rating").alias("_sum"), F.count(F.lit(1)).alias("_n"))
+        .checkpoint()
+    )
+    mu = per_movie.agg(F.sum("_sum") / F.sum("_n")).first()[0]
+    mu = 0.0 if mu is None else float(mu)
+    movie_bias = per_movie.select(
+        "movie_id",
+        ((F.col("_sum") - F.col("_n") * F.lit(mu)) / (F.col("_n") + F.lit(movie_shrinkage))).alias("movie_bias"),
     )
     user_bias = (
         train.join(movie_bias, "movie_id")
@@ -86,9 +100,11 @@ def global_rank(df: DataFrame, order: list, name: str = "rank", partitions: int
     )
 
 
-def top_unrated(ratings: DataFrame, movie_bias: DataFrame, n: int = 10, bucket: int = RANK_BUCKET) -> DataFrame:
+def top_unrated(rated: DataFrame, movie_bias: DataFrame, n: int = 10, bucket: int = RANK_BUCKET) -> DataFrame:
     """The ``n`` best-scored movies each user has not rated.
 
+    ``rated`` holds each distinct ``(user_id, movie_id)`` pair a user rated.
+
     Under the baseline model every user orders movies the same way (by movie
     bias), so a user's picks lie among the first ``n + rated`` movies of that
     order.  Each user expands exactly that many candidate ranks (work
@@ -97,7 +113,6 @@ def top_unrated(ratings: DataFrame, movie_bias: DataFrame, n: int = 10, bucket:
     ``n`` per bucket.
     """
     ranked = global_rank(movie_bias, [F.col("movie_bias").desc(), F.col("movie_id").asc()], "item_rank")
-    rated = ratings.select("user_id", "movie_id").distinct()
     per_user = rated.groupBy("user_id").agg(F.count(F.lit(1)).alias("_rated"))
     candidates = per_user.select(
         "user_id", F.explode(F.sequence(F.lit(1).cast("long"), F.col("_rated") + n)).alias("item_rank")

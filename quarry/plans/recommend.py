@@ -8,13 +8,23 @@ from pyspark.sql import functions as F
 from quarry.operators import recommend
 from quarry.operators.tables import title_lookup
 from quarry.plans.movies import latest_user_movie_ratings_of
+from quarry.session import ensure_checkpoint_dir
 from quarry.sources.tables import read_table
 
 
+def latest_ratings(spark: SparkSession, root: str) -> DataFrame:
+    """Each user's latest rating of each movie (the rating may be NULL),
+    checkpointed into the shared checkpoint folder: the model jobs read it
+    several times (fit, hold-out split, rated pairs), and a checkpoint costs
+    one write instead of a fresh scan and de-duplication shuffle of the raw
+    ratings in every branch."""
+    ensure_checkpoint_dir(spark)
+    return latest_user_movie_ratings_of(read_table(spark, root, "ratings")).checkpoint()
+
+
 def current_scores(spark: SparkSession, root: str) -> DataFrame:
     """Each user's latest rating of each movie, NULL ratings dropped."""
-    latest = latest_user_movie_ratings_of(read_table(spark, root, "ratings"))
-    return latest.where(F.col("rating").isNotNull())
+    return latest_ratings(spark, root).where(F.col("rating").isNotNull())
 
 
 def movie_rating_prediction(spark: SparkSession, root: str) -> DataFrame:
@@ -26,10 +36,14 @@ def similar_movies(spark: SparkSession, root: str) -> DataFrame:
 
 
 def user_top_recommendations(spark: SparkSession, root: str, n: int = 10) -> DataFrame:
-    """Ten movies per user that the user has not rated, best predicted first."""
-    scores = current_scores(spark, root)
-    mu, movie_bias, user_bias = recommend.fit_biases(scores)
-    picks = recommend.top_unrated(read_table(spark, root, "ratings"), movie_bias, n)
+    """Ten movies per user that the user has not rated, best predicted first.
+
+    A movie counts as rated when the user has any rating row for it, even
+    one whose latest rating is NULL.
+    """
+    latest = latest_ratings(spark, root)
+    mu, movie_bias, user_bias = recommend.fit_biases(latest.where(F.col("rating").isNotNull()))
+    picks = recommend.top_unrated(latest.select("user_id", "movie_id"), movie_bias, n)
     titles = title_lookup(read_table(spark, root, "movies").select("movie_id", "title"))
     return (
         picks.join(user_bias, "user_id")

@@ -134,3 +134,24 @@ def test_recommendations_are_unrated_and_best(spark, sf001):
         ordered = sorted(rows, key=lambda r: r.rank)
         preds = [r.predicted_rating for r in ordered]
         assert preds == sorted(preds, reverse=True)
+
+
+def test_recommendations_match_brute_force(spark, sf001):
+    from quarry.operators import recommend as model
+
+    latest = recommend.latest_ratings(spark, sf001)
+    _, movie_bias, _ = model.fit_biases(latest.where("rating IS NOT NULL"))
+    bias = {r.movie_id: r.movie_bias for r in movie_bias.collect()}
+    order = sorted(bias, key=lambda m: (-bias[m], m))
+    rated = {}
+    for r in latest.select("user_id", "movie_id").collect():
+        rated.setdefault(r.user_id, set()).add(r.movie_id)
+    got = {}
+    for r in recommend.user_top_recommendations(spark, sf001).collect():
+        got.setdefault(r.user_id, {})[r.rank] = r.movie_id
+    # Every user with a non-NULL latest rating has a user bias and gets picks.
+    scored = {r.user_id for r in latest.where("rating IS NOT NULL").select("user_id").distinct().collect()}
+    assert set(got) == scored
+    for user in scored:
+        expected = [m for m in order if m not in rated[user]][:10]
+        assert [got[user][k] for k in sorted(got[user])] == expected
