@@ -19,6 +19,8 @@ from quarry.operators.weblogs import arrival_second
 from quarry.session import ensure_checkpoint_dir
 
 DEFAULT_BUCKET = 3600
+# Span of the count floors used to prune sliding top-k candidates; divides the bucket.
+PRUNE_SPAN = 60
 
 
 def status_panes(classified: DataFrame, time_col: str = "arrived_at") -> DataFrame:
@@ -97,14 +99,14 @@ def sliding_status_totals(panes: DataFrame, window: int = 3600, bucket: int = DE
     return sliding_totals_filled(panes, ["success", "error"], window, bucket)
 
 
-def sliding_counts(
+def count_segments(
     panes: DataFrame, key: str, window: int, value: str = "n", bucket: int = DEFAULT_BUCKET
 ) -> DataFrame:
-    """Per key, the trailing-window count at every tick where it is positive.
+    """Per key, the runs ``[tick, _end)`` of ticks with one constant, positive
+    trailing-window count ``value``.
 
-    Change points are closed at bucket starts, so every segment of constant
-    count lies inside one bucket and expands to its ticks locally.
-    ``window`` must not exceed ``bucket``.
+    Change points are closed at bucket starts, so every run lies inside one
+    bucket.  ``window`` must not exceed ``bucket``.
     """
     if window > bucket:
         raise ValueError("window must not exceed the bucket size")
@@ -118,18 +120,63 @@ def sliding_counts(
     sums = bucketed_running_sum(points, [key], "tick", [value], bucket)
     nxt = Window.partitionBy(key, "_b").orderBy("tick")
     seg_end = F.coalesce(F.lead("tick").over(nxt), (F.col("_b") + 1) * F.lit(bucket))
-    segments = sums.withColumn("_end", seg_end).where(F.col(value) > 0)
+    return sums.withColumn("_end", seg_end).where(F.col(value) > 0).select(key, "tick", "_end", value)
+
+
+def sliding_counts(
+    panes: DataFrame, key: str, window: int, value: str = "n", bucket: int = DEFAULT_BUCKET
+) -> DataFrame:
+    """Per key, the trailing-window count at every tick where it is positive."""
+    segments = count_segments(panes, key, window, value, bucket)
     return segments.select(
         key, F.explode(F.sequence(F.col("tick"), F.col("_end") - 1)).alias("tick"), F.col(value)
     )
 
 
 def top_k_sliding(
-    panes: DataFrame, key: str, window: int, k: int = 10, value: str = "n", count_name: str = "count"
+    panes: DataFrame,
+    key: str,
+    window: int,
+    k: int = 10,
+    value: str = "n",
+    count_name: str = "count",
+    span: int = PRUNE_SPAN,
 ) -> DataFrame:
     """The ``k`` keys with the highest trailing-window count at each tick,
-    ranked by count descending then key ascending."""
-    counts = sliding_counts(panes, key, window, value)
+    ranked by count descending then key ascending.
+
+    Expanding every key to every tick at which it is counted multiplies the
+    rows by up to the window length, mostly for rarely seen keys that never
+    rank.  So the constant-count runs are first cut at ``span``-second
+    boundaries.  Within a span, the keys counted at every tick give a floor
+    for the ``k``-th count: if ``k`` keys hold at least ``L`` throughout, a
+    piece whose count is below ``L`` is beaten at each of its ticks by all of
+    them and cannot rank.  Only the remaining pieces are expanded to ticks.
+    The floor is a proven bound, so no key that can rank is dropped.
+    """
+    segments = count_segments(panes, key, window, value)
+    first = F.floor(F.col("tick") / F.lit(span)).cast("long")
+    last = F.floor((F.col("_end") - 1) / F.lit(span)).cast("long")
+    pieces = segments.select(key, value, "tick", "_end", F.explode(F.sequence(first, last)).alias("_g")).select(
+        key,
+        value,
+        "_g",
+        F.greatest(F.col("tick"), F.col("_g") * F.lit(span)).alias("_lo"),
+        F.least(F.col("_end"), (F.col("_g") + 1) * F.lit(span)).alias("_hi"),
+    )
+    # Keys counted at every tick of a span, with their smallest count there.
+    steady = (
+        pieces.groupBy(key, "_g")
+        .agg(F.sum(F.col("_hi") - F.col("_lo")).alias("_covered"), F.min(value).alias("_least"))
+        .where(F.col("_covered") == span)
+    )
+    floors = (
+        steady.withColumn("_r", F.row_number().over(Window.partitionBy("_g").orderBy(F.col("_least").desc())))
+        .where(F.col("_r") == k)
+        .select("_g", F.col("_least").alias("_floor"))
+    )
+    kept = pieces.join(floors, "_g", "left").where(F.col("_floor").isNull() | (F.col(value) >= F.col("_floor")))
+    counts = kept.select(key, F.explode(F.sequence(F.col("_lo"), F.col("_hi") - 1)).alias("tick"), value)
     w = Window.partitionBy("tick").orderBy(F.col(value).desc(), F.col(key).asc())
     ranked = counts.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
     return ranked.select(

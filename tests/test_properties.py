@@ -28,6 +28,35 @@ def test_sliding_counts_match_brute_force(spark, panes):
     assert got == want
 
 
+@SETTINGS
+@given(st.integers(0, 10_000))
+def test_top_k_sliding_matches_brute_force(spark, seed):
+    # Dense panes with many tied counts, so the span floors prune pieces.
+    rng = random.Random(seed)
+    window, k, span = 20, 3, 7
+    panes = [
+        (key, s, rng.randint(1, 2))
+        for key in "abcdefgh"
+        for s in range(0, 120)
+        if rng.random() < (0.9 if key < "e" else 0.15)
+    ]
+    df = spark.createDataFrame(panes, "k string, s bigint, n bigint")
+    got = {
+        (int(r.tick.replace(tzinfo=UTC).timestamp()), r.rank): (r.k, r["count"])
+        for r in windows.top_k_sliding(df, "k", window, k, span=span).collect()
+    }
+    totals = {}
+    for key, s, n in panes:
+        for t in range(s + 1, s + window + 1):
+            totals[(t, key)] = totals.get((t, key), 0) + n
+    want = {}
+    for t in sorted({t for t, _ in totals}):
+        ranked = sorted(((-c, key) for (tt, key), c in totals.items() if tt == t))[:k]
+        for i, (c, key) in enumerate(ranked, start=1):
+            want[(t, i)] = (key, -c)
+    assert got == want
+
+
 @SETTINGS
 @given(st.sets(st.integers(0, 300), min_size=1, max_size=80))
 def test_cooldown_matches_loop(spark, ticks):
