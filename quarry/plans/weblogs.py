@@ -124,6 +124,15 @@ def top_urls_sliding_batch(spark: SparkSession, root: str, window_seconds: int =
     return windows.top_k_sliding(panes, "url", window_seconds, k, count_name="hits")
 
 
+def top_referers_sliding(spark: SparkSession, root: str, window_seconds: int = 300, k: int = 10) -> DataFrame:
+    """Every second, the ``k`` referers of parsed lines (without the '-'
+    placeholder or an empty one) most common over the trailing five minutes
+    of arrivals: where traffic is coming from right now."""
+    rows = parsed_log(spark, root).where(F.col("parsed") & ~F.col("referer").isin("-", ""))
+    panes = windows.key_panes(rows, F.col("referer"), "arrived_at", "referer")
+    return windows.top_k_sliding(panes, "referer", window_seconds, k, count_name="requests")
+
+
 def ip_sessions_batch(spark: SparkSession, root: str) -> DataFrame:
     return sessions.sessionize(sessions.session_input(parsed_log(spark, root)))
 
@@ -321,6 +330,16 @@ SELECT make_timestamp(t * 1000000) AS tick, CAST(rk AS INTEGER) AS rank, url, CA
 FROM r WHERE rk <= 10
 """
 
+TOP_REFERERS_SLIDING_SQL = f"""
+WITH {_PARSED_CTE},
+pane AS (SELECT referer, s, count(*) AS n FROM l WHERE parsed AND referer NOT IN ('-', '') GROUP BY 1, 2),
+spread AS (SELECT referer, unnest(range(s + 1, s + 301)) AS t, n FROM pane),
+cnt AS (SELECT referer, t, sum(n) AS requests FROM spread GROUP BY 1, 2),
+r AS (SELECT *, row_number() OVER (PARTITION BY t ORDER BY requests DESC, referer) AS rk FROM cnt)
+SELECT make_timestamp(t * 1000000) AS tick, CAST(rk AS INTEGER) AS rank, referer, CAST(requests AS BIGINT) AS requests
+FROM r WHERE rk <= 10
+"""
+
 _SESSION_CTE = f"""{_PARSED_CTE},
 k AS (SELECT CASE WHEN parsed THEN ip ELSE '[ERROR]' END AS ip, arrived_at, seq, url_lenient AS url,
              epoch_us(arrived_at) AS us FROM l),
