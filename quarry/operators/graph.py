@@ -134,39 +134,62 @@ def separation_degrees(edges: DataFrame, start: int, max_rounds: int = 10_000) -
     return visited
 
 
+def _lowest_below(links: DataFrame) -> DataFrame:
+    """Per node, its smallest neighbour below it (nodes with one)."""
+    return links.groupBy(F.col("hi").alias("_node")).agg(F.min("lo").alias("_m"))
+
+
+def _large_star(links: DataFrame) -> DataFrame:
+    """Link every neighbour above a node to the smallest node of its closed
+    neighbourhood (the node itself or its lowest neighbour)."""
+    lows = _lowest_below(links)
+    return (
+        links.join(lows, links.lo == lows._node, "left")
+        .select("hi", F.coalesce("_m", "lo").alias("lo"))
+        .distinct()
+    )
+
+
+def _small_star(links: DataFrame) -> DataFrame:
+    """Link a node and all its neighbours below it to the lowest of them."""
+    lows = _lowest_below(links)
+    moved = links.join(lows, links.hi == lows._node).select(F.col("lo").alias("hi"), F.col("_m").alias("lo"))
+    own = lows.select(F.col("_node").alias("hi"), F.col("_m").alias("lo"))
+    return moved.where(F.col("hi") != F.col("lo")).unionByName(own).distinct()
+
+
 def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 10_000) -> DataFrame:
     """Smallest node id of each node's connected component.
 
-    Min-label propagation that only sends from nodes whose label changed in
-    the previous round; the per-destination minimum is combined map-side, so
-    a hub receiving many messages stays cheap.
+    Alternating large-star and small-star rounds (Kiveris et al., 2014)
+    rewire the links, each kept once as ``(hi, lo)`` with ``hi > lo``, until
+    every component is a star around its smallest node; each round is a
+    grouped minimum and a join, the number of links never grows, and the
+    number of rounds is O(log^2 n) whatever the diameter, where label
+    propagation needs one round per hop of the longest shortest path.  The
+    per-node minimum is combined map-side, so a hub stays cheap.  Links are
+    checkpointed every round; the loop ends when a round changes no link.
     """
     spark = edges.sparkSession
     ensure_checkpoint_dir(spark)
-    edges = edges.select("src", "dst").checkpoint()
-    labels = nodes.select("node_id", F.col("node_id").alias("component")).checkpoint()
-    changed = labels
+    links = (
+        edges.select(F.greatest("src", "dst").alias("hi"), F.least("src", "dst").alias("lo"))
+        .where(F.col("hi") != F.col("lo"))
+        .distinct()
+        .checkpoint()
+    )
     for _ in range(max_rounds):
-        offers = (
-            changed.join(edges, changed.node_id == edges.src)
-            .groupBy(F.col("dst").alias("node_id"))
-            .agg(F.min("component").alias("offer"))
+        rewired = _small_star(_large_star(links)).checkpoint()
+        differs = rewired.join(links, ["hi", "lo"], "left_anti").union(
+            links.join(rewired, ["hi", "lo"], "left_anti")
         )
-        improved = (
-            offers.join(labels, "node_id")
-            .where(F.col("offer") < F.col("component"))
-            .select("node_id", F.col("offer").alias("component"))
-            .checkpoint()
-        )
-        if improved.isEmpty():
+        links = rewired
+        if differs.isEmpty():
             break
-        labels = (
-            labels.join(improved.withColumnRenamed("component", "better"), "node_id", "left")
-            .select("node_id", F.coalesce("better", "component").alias("component"))
-            .checkpoint()
-        )
-        changed = improved
-    return labels
+    centre = _lowest_below(links)
+    return nodes.join(centre, nodes.node_id == centre._node, "left").select(
+        "node_id", F.coalesce("_m", "node_id").alias("component")
+    )
 
 
 def pagerank(

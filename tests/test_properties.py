@@ -104,3 +104,41 @@ def test_sessions_match_brute_force(spark, seed):
         for s in want
     )
     assert got == want
+
+
+def _union_find_components(nodes, pairs):
+    parent = {v: v for v in nodes}
+
+    def find(x):
+        while parent[x] != x:
+            parent[x] = parent[parent[x]]
+            x = parent[x]
+        return x
+
+    for a, b in pairs:
+        ra, rb = find(a), find(b)
+        if ra != rb:
+            parent[max(ra, rb)] = min(ra, rb)
+    members = {}
+    for v in nodes:
+        members.setdefault(find(v), []).append(v)
+    return {v: min(group) for group in members.values() for v in group}
+
+
+@SETTINGS
+@given(st.integers(0, 10_000))
+def test_connected_components_match_union_find(spark, seed):
+    from quarry.operators import graph
+
+    # Random links plus a long chain in shuffled order (a large diameter),
+    # isolated nodes and repeated links.
+    rng = random.Random(seed)
+    n = rng.choice([12, 40, 90])
+    nodes = list(range(1, n + 1))
+    pairs = [(rng.randint(1, n), rng.randint(1, n)) for _ in range(rng.randint(0, n // 2))]
+    chain = rng.sample(nodes, rng.randint(2, n))
+    pairs += list(zip(chain, chain[1:])) + pairs[:3]
+    edges = spark.createDataFrame(pairs + [(b, a) for a, b in pairs], "src bigint, dst bigint")
+    node_df = spark.createDataFrame([(v,) for v in nodes], "node_id bigint")
+    got = {r.node_id: r.component for r in graph.connected_components(node_df, edges).collect()}
+    assert got == _union_find_components(nodes, pairs)
