@@ -77,8 +77,13 @@ def alerts_with_cooldown(breaches: DataFrame, cooldown: int = 10, bucket: int =
     rows = rows.withColumn(
         "_episode", F.coalesce(F.max(F.when(is_start, F.col("_t"))).over(upto), F.col("_carried"))
     )
+    # Episodes are spread with an explicit partition count: adaptive execution
+    # sizes partitions by bytes and would pack these few, CPU-bound Python
+    # groups into one task.  The grouping reuses this partitioning.
+    parts = int(breaches.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     return (
         rows.select("_episode", "_t", "tick", "success", "error", "ratio")
+        .repartition(parts, "_episode")
         .groupBy("_episode")
         .applyInPandas(_scan_alerts(cooldown), "tick timestamp, success bigint, error bigint, ratio double")
     )
