@@ -63,7 +63,8 @@ def degree_extremes(degrees: DataFrame, names: DataFrame) -> DataFrame:
     """The most and the least connected node (ties to the smaller id), named.
 
     One global aggregate of two ``min(struct)`` values, partial per task; the
-    two winners are then looked up by a two-row broadcast semi join.
+    two winners are checkpointed and then looked up by a two-row broadcast
+    semi join, so only their name lines are shuffled.
     """
     ext = degrees.agg(
         F.min(F.struct((-F.col("degree")).alias("k"), F.col("node_id"), F.col("degree"))).alias("most"),
@@ -77,6 +78,10 @@ def degree_extremes(degrees: DataFrame, names: DataFrame) -> DataFrame:
             )
         ).alias("r")
     ).select("r.*").where(F.col("node_id").isNotNull())
+    # The two winners feed both the name filter and the result; writing them
+    # once keeps the degree aggregation from running for each branch.
+    ensure_checkpoint_dir(degrees.sparkSession)
+    rows = rows.checkpoint()
     wanted = names.join(F.broadcast(rows.select("node_id")), "node_id", "left_semi")
     return rows.join(F.broadcast(wanted), "node_id", "left").select("extreme", "node_id", "name", "degree")
 
@@ -85,14 +90,20 @@ def undirected_edges(adjacency: DataFrame) -> DataFrame:
     """Distinct undirected links ``(src, dst)`` in both directions.
 
     Further tokens that are 64-bit integers link to the head; self links are
-    dropped and repeated links kept once.
+    dropped and repeated links kept once.  Both directions come out of one
+    pass over the lines.
     """
     one_way = adjacency.select(
         F.col("node_id").alias("a"), F.explode(F.transform("tokens", lambda t: parse_long(t))).alias("b")
     ).where(F.col("b").isNotNull() & (F.col("a") != F.col("b")))
-    both = one_way.select(F.col("a").alias("src"), F.col("b").alias("dst")).union(
-        one_way.select(F.col("b").alias("src"), F.col("a").alias("dst"))
-    )
+    both = one_way.select(
+        F.explode(
+            F.array(
+                F.struct(F.col("a").alias("src"), F.col("b").alias("dst")),
+                F.struct(F.col("b").alias("src"), F.col("a").alias("dst")),
+            )
+        ).alias("_e")
+    ).select("_e.src", "_e.dst")
     return both.distinct()
 
 
@@ -101,9 +112,10 @@ def distinct_neighbour_degrees(adjacency: DataFrame) -> DataFrame:
     return undirected_edges(adjacency).groupBy(F.col("src").alias("node_id")).agg(F.count(F.lit(1)).alias("degree"))
 
 
-def all_nodes(adjacency: DataFrame, edges: DataFrame) -> DataFrame:
-    """Heads of valid lines plus every linked node."""
-    return adjacency.select("node_id").union(edges.select(F.col("src").alias("node_id"))).distinct()
+def all_nodes(adjacency: DataFrame) -> DataFrame:
+    """Heads of valid lines plus every linked node, from one pass over the lines."""
+    linked = F.filter(F.transform("tokens", lambda t: parse_long(t)), lambda v: v.isNotNull())
+    return adjacency.select(F.explode(F.array_union(F.array(F.col("node_id")), linked)).alias("node_id")).distinct()
 
 
 def separation_degrees(edges: DataFrame, start: int, max_rounds: int = 10_000) -> DataFrame:

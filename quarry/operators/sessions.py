@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from quarry.operators.weblogs import ERROR_MARK, url_of
+from quarry.session import ensure_checkpoint_dir
 
 SESSION_BUCKET = 3600
 
@@ -42,7 +43,11 @@ def sessionize(rows: DataFrame, gap: int = 300, max_urls: int = 10, bucket: int
     ).withColumn("_b", F.floor(F.col("_t") / F.lit(bucket * 1_000_000)).cast("long"))
     keys = ["_kn", "_k"]
     in_bucket = Window.partitionBy(*keys, "_b").orderBy("_t", "seq")
-    df = df.withColumn("_prev", F.lag("_t").over(in_bucket))
+    # The narrow rows feed both the per-bucket table and the join back to it;
+    # writing them once avoids parsing the input twice, and the checkpoint
+    # keeps its (key, bucket) partitioning, so neither branch shuffles it again.
+    ensure_checkpoint_dir(rows.sparkSession)
+    df = df.withColumn("_prev", F.lag("_t").over(in_bucket)).checkpoint()
     per_bucket = df.groupBy(*keys, "_b").agg(
         F.min("_t").alias("_first"),
         F.max("_t").alias("_last"),

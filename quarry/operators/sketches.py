@@ -39,11 +39,13 @@ def heavy_hitters(df: DataFrame, item: str, support: float = 0.01) -> DataFrame:
 
     The per-item count is a partial aggregate combined map-side, so a hot
     item never gathers its rows in one task, and the threshold is compared
-    with the grand total through a scalar subquery.  Counts are exact,
+    with the grand total (the sum of the counts) through a scalar subquery.  Counts are exact,
     which satisfies any error bound on the estimate.
     """
     counts = df.groupBy(item).agg(F.count(F.lit(1)).alias("uses"))
-    total = df.agg(F.count(F.lit(1))).scalar()
+    # The total is summed from the per-item counts, so the subquery reuses the
+    # counts' shuffle instead of scanning the input again.
+    total = counts.agg(F.sum("uses")).scalar()
     return counts.where(F.col("uses") > F.lit(support) * total).select(
         item, F.col("uses").cast("double").alias("uses_estimate")
     )

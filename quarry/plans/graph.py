@@ -49,7 +49,7 @@ def hero_separation_degrees(spark: SparkSession, root: str, start: int = DEFAULT
 def hero_connected_components(spark: SparkSession, root: str) -> DataFrame:
     adjacency = _adjacency(spark, root)
     edges = graph.undirected_edges(adjacency)
-    return graph.connected_components(graph.all_nodes(adjacency, edges), edges)
+    return graph.connected_components(graph.all_nodes(adjacency), edges)
 
 
 def hero_pagerank(spark: SparkSession, root: str) -> DataFrame:
