@@ -154,7 +154,9 @@ def top_k_sliding(
     them and cannot rank.  Only the remaining pieces are expanded to ticks.
     The floor is a proven bound, so no key that can rank is dropped.
     """
-    segments = count_segments(panes, key, window, value)
+    # The runs feed both the floors and the kept pieces; they are written once.
+    ensure_checkpoint_dir(panes.sparkSession)
+    segments = count_segments(panes, key, window, value).checkpoint()
     first = F.floor(F.col("tick") / F.lit(span)).cast("long")
     last = F.floor((F.col("_end") - 1) / F.lit(span)).cast("long")
     pieces = segments.select(key, value, "tick", "_end", F.explode(F.sequence(first, last)).alias("_g")).select(
