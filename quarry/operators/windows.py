@@ -99,6 +99,17 @@ def sliding_status_totals(panes: DataFrame, window: int = 3600, bucket: int = DE
     return sliding_totals_filled(panes, ["success", "error"], window, bucket)
 
 
+def panes_since(panes: DataFrame, window: int, since: int | None) -> DataFrame:
+    """Panes that count at some tick after ``since`` (all panes when ``None``):
+    a pane at second ``s`` counts at ticks ``s + 1`` to ``s + window``."""
+    return panes if since is None else panes.where(F.col("s") > F.lit(since - window))
+
+
+def ticks_after(report: DataFrame, since: int | None) -> DataFrame:
+    """Rows of a per-tick report whose tick is after ``since`` epoch seconds."""
+    return report if since is None else report.where(F.col("tick") > F.timestamp_seconds(F.lit(since)))
+
+
 def count_segments(
     panes: DataFrame, key: str, window: int, value: str = "n", bucket: int = DEFAULT_BUCKET
 ) -> DataFrame:

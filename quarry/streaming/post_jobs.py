@@ -33,9 +33,15 @@ def hashtag_panes(posts: DataFrame, panes_root: str, checkpoint: str, trigger: d
     return for_each_batch(posts, panes, checkpoint, trigger)
 
 
-def trending_from_panes(spark: SparkSession, panes_root: str, window: int = 300, k: int = 10) -> DataFrame:
-    panes = read_batches(spark, panes_root, TAG_PANES).groupBy("hashtag", "s").agg(F.sum("n").alias("n"))
-    return windows.top_k_sliding(panes, "hashtag", window, k, count_name="uses")
+def trending_from_panes(
+    spark: SparkSession, panes_root: str, window: int = 300, k: int = 10, since: int | None = None
+) -> DataFrame:
+    """Top hashtags of the trailing window at each tick, from the stored
+    panes; ``since`` (epoch seconds) limits the report to later ticks and the
+    read to the panes that still count at them."""
+    panes = windows.panes_since(read_batches(spark, panes_root, TAG_PANES), window, since)
+    panes = panes.groupBy("hashtag", "s").agg(F.sum("n").alias("n"))
+    return windows.ticks_after(windows.top_k_sliding(panes, "hashtag", window, k, count_name="uses"), since)
 
 
 def length_panes(posts: DataFrame, panes_root: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:

@@ -105,11 +105,18 @@ def url_panes(lines: DataFrame, panes_root: str, checkpoint: str, trigger: dict
     return for_each_batch(lines, panes, checkpoint, trigger)
 
 
-def top_urls_from_panes(spark: SparkSession, panes_root: str, window: int = 300, k: int = 10) -> DataFrame:
+def top_urls_from_panes(
+    spark: SparkSession, panes_root: str, window: int = 300, k: int = 10, since: int | None = None
+) -> DataFrame:
     """Top URLs of the trailing window at each tick, from the stored panes
-    (a second split across batches is merged first)."""
-    panes = read_batches(spark, panes_root, URL_PANES).groupBy("url", "s").agg(F.sum("n").alias("n"))
-    return windows.top_k_sliding(panes, "url", window, k, count_name="hits")
+    (a second split across batches is merged first).
+
+    With ``since`` (epoch seconds) only ticks after it are reported and only
+    panes that still count at those ticks are read, so a live report costs
+    one window of panes, not the stream's whole history."""
+    panes = windows.panes_since(read_batches(spark, panes_root, URL_PANES), window, since)
+    panes = panes.groupBy("url", "s").agg(F.sum("n").alias("n"))
+    return windows.ticks_after(windows.top_k_sliding(panes, "url", window, k, count_name="hits"), since)
 
 
 def _merged_status_panes(spark: SparkSession, panes_root: str, before: int | None = None) -> DataFrame:

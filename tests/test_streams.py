@@ -149,3 +149,17 @@ def test_archive_stops_after_the_batch_that_crosses_the_cap(spark, scratch):
     run()
     assert post_jobs.read_archive(spark, out).count() == 105
     assert post_jobs.archive_exceeded(spark, out)
+
+
+def test_top_urls_since_equals_later_ticks_of_full_report(spark, scratch):
+    folder = f"{scratch}/in"
+    _write_files(spark, folder, _log_batches(), LOG_SCHEMA)
+    lines = sources.stream_files(spark, folder, sources.ACCESS_LOG_SCHEMA, max_files_per_trigger=1)
+    query = weblog_jobs.url_panes(lines, f"{scratch}/panes", f"{scratch}/ckpt", REPLAY)
+    query.awaitTermination()
+    since = int((BASE + dt.timedelta(seconds=400)).timestamp())
+    full = weblog_jobs.top_urls_from_panes(spark, f"{scratch}/panes", window=300, k=3)
+    later = full.where(F.col("tick") > F.timestamp_seconds(F.lit(since)))
+    got = weblog_jobs.top_urls_from_panes(spark, f"{scratch}/panes", window=300, k=3, since=since)
+    assert got.count() > 0
+    assert normalized(got.collect()) == normalized(later.collect())
