@@ -60,8 +60,10 @@ def hourly_status_counts_watermarked(
     lines: DataFrame, table_path: str, checkpoint: str, lateness: str = "15 minutes", trigger: dict | None = None
 ) -> StreamingQuery:
     """Hourly status counts that emit each hour once, when the event-time
-    watermark (latest logged time minus ``lateness``) passes its end.  Lines
-    later than the bound are dropped; the state holds only open hours."""
+    watermark (latest logged time minus ``lateness``) passes its end.  A line
+    is dropped when its hour already ended at the watermark of the previous
+    micro-batch (Structured Streaming judges a window's rows by the window's
+    end); the state holds only open hours."""
     parsed = weblogs.parse_access_log(lines, on_error="drop").withColumn("_et", weblogs.event_time("date_time"))
     counts = (
         parsed.where(F.col("_et").isNotNull())

@@ -163,3 +163,60 @@ def test_top_urls_since_equals_later_ticks_of_full_report(spark, scratch):
     got = weblog_jobs.top_urls_from_panes(spark, f"{scratch}/panes", window=300, k=3, since=since)
     assert got.count() > 0
     assert normalized(got.collect()) == normalized(later.collect())
+
+
+def test_watermarked_hourly_counts_emit_closed_hours_once(spark, scratch):
+    lateness = dt.timedelta(minutes=15)
+    # Logged times per batch (minutes after BASE, plus 7 s so no time sits on
+    # a watermark or an hour edge); batch 4 holds a line whose hour closed
+    # before the bound.
+    minutes = [[10, 20, 50, 65], [55, 90, 140], [100, 150, 190, 30], [200, 80]]
+    batches, seq = [], 0
+    for b, group in enumerate(minutes):
+        rows = []
+        for m in group:
+            when = BASE + dt.timedelta(minutes=m, seconds=7)
+            status = 200 if seq % 3 else 404
+            rows.append((seq, BASE + dt.timedelta(hours=5, seconds=b), _line(seq, status, when=when)))
+            seq += 1
+        batches.append(rows)
+    folder = f"{scratch}/in"
+    _write_files(spark, folder, batches, LOG_SCHEMA)
+    lines = sources.stream_files(spark, folder, sources.ACCESS_LOG_SCHEMA, max_files_per_trigger=1)
+    query = weblog_jobs.hourly_status_counts_watermarked(
+        lines, f"{scratch}/out", f"{scratch}/ckpt", lateness="15 minutes", trigger=REPLAY
+    )
+    query.awaitTermination()
+    rows = spark.read.parquet(f"{scratch}/out").collect()
+    got = {(r.window_start.replace(tzinfo=UTC), r.status): r["count"] for r in rows}
+    assert len(got) == len(rows)  # each hour and status emitted once
+    # Model of the watermark rules: batch b emits hours whose end the
+    # watermark left by batch b-1 has passed, and drops lines whose hour ended
+    # at or before the watermark of the batch before that (late rows are
+    # judged by their window's end, one batch behind eviction); after the last
+    # batch a no-data batch emits with the final watermark.
+    marks, latest, open_counts, want = [], None, {}, {}
+
+    def emit(mark):
+        for key in [k for k in open_counts if k[0] + dt.timedelta(hours=1) <= mark]:
+            want[key] = open_counts.pop(key)
+
+    seq = 0
+    for b, group in enumerate(minutes):
+        late_mark = marks[b - 2] if b >= 2 else None
+        for m in group:
+            when = BASE + dt.timedelta(minutes=m, seconds=7)
+            status = "200" if seq % 3 else "404"
+            seq += 1
+            latest = when if latest is None else max(latest, when)
+            hour = when.replace(minute=0, second=0)
+            if late_mark is not None and hour + dt.timedelta(hours=1) <= late_mark:
+                continue
+            open_counts[(hour, status)] = open_counts.get((hour, status), 0) + 1
+        if b >= 1:
+            emit(marks[b - 1])
+        marks.append(latest - lateness)
+    emit(marks[-1])
+    assert open_counts  # some hours stay open and are not reported
+    assert sum(want.values()) + sum(open_counts.values()) < seq  # a line was dropped as late
+    assert got == want
