@@ -192,3 +192,32 @@ def test_allow_list_strips_end_characters(spark):
     )
     allowed = spark.createDataFrame([("12345",)], "account string")
     assert sorted(r.offset for r in accounts.filter_allowlist(recs, allowed).collect()) == [0, 1]
+
+
+def test_co_rating_pairs_with_split_users_match_brute_force(spark):
+    import itertools
+    import random
+
+    from quarry.operators import recommend as model
+
+    # Users with up to 12 movies and a pair block of 3, so most users are split.
+    rng = random.Random(7)
+    rows = [
+        (u, m, float(rng.randint(1, 5)))
+        for u in range(1, 30)
+        for m in rng.sample(range(1, 16), rng.randint(1, 12))
+    ]
+    got = {
+        (r.movie_a, r.movie_b): (r.co_raters, r.dot, r.norm_a, r.norm_b)
+        for r in model.co_rating_pairs(spark.createDataFrame(rows, "user_id bigint, movie_id bigint, rating double"), block=3).collect()
+    }
+    by_user = {}
+    for u, m, r in rows:
+        by_user.setdefault(u, {})[m] = r
+    want = {}
+    for movies in by_user.values():
+        for a, b in itertools.combinations(sorted(movies), 2):
+            n, dot, na, nb = want.get((a, b), (0, 0.0, 0.0, 0.0))
+            ra, rb = movies[a], movies[b]
+            want[(a, b)] = (n + 1, dot + ra * rb, na + ra * ra, nb + rb * rb)
+    assert got == want
