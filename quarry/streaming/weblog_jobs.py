@@ -183,7 +183,10 @@ def error_ratio_alarm(
     def step(batch: DataFrame, batch_id: int) -> None:
         classified = weblogs.classify_status(weblogs.parse_access_log(batch))
         write_batch(windows.status_panes(classified), f"{state_root}/panes", batch_id)
-        newest = _merged_status_panes(spark, f"{state_root}/panes", before=batch_id + 1).agg(F.max("s")).first()[0]
+        # The newest second of this batch's own panes (one partition, pruned by
+        # batch id); earlier batches' newest seconds are in the progress table.
+        mine = read_batches(spark, f"{state_root}/panes", STATUS_PANES).where(F.col(BATCH_COL) == batch_id)
+        newest = mine.agg(F.max("s")).first()[0]
         if newest is not None:
             _alarm_step(
                 spark, f"{state_root}/panes", f"{state_root}/alerts", f"{state_root}/progress",
