@@ -19,7 +19,7 @@ from quarry.operators.weblogs import arrival_second
 from quarry.session import ensure_checkpoint_dir
 
 DEFAULT_BUCKET = 3600
-# Span of the count floors used to prune sliding top-k candidates; divides the bucket.
+# Seconds per span over which sliding top-k computes its count floors.
 PRUNE_SPAN = 60
 
 
