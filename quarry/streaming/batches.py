@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 BATCH_COL = "batch_id"
+_BATCH_DIR = re.compile(r"/batch_id=(\d+)/")
 
 
 def write_batch(df: DataFrame, root: str, batch_id: int, fmt: str = "parquet", coalesce: int | None = None) -> None:
@@ -38,3 +41,15 @@ def read_batches(spark: SparkSession, root: str, schema: str, fmt: str = "parque
     if before is not None:
         df = df.where(F.col(BATCH_COL) < before)
     return df
+
+
+def batch_ids(spark: SparkSession, root: str, schema: str, fmt: str = "parquet") -> list[int]:
+    """The batch ids that wrote rows under ``root``, ascending, taken from the
+    file listing alone (no data is read)."""
+    files = read_batches(spark, root, schema, fmt).inputFiles()
+    return sorted({int(m.group(1)) for f in files if (m := _BATCH_DIR.search(f))})
+
+
+def read_batch(spark: SparkSession, root: str, schema: str, batch_id: int, fmt: str = "parquet") -> DataFrame:
+    """The rows one batch wrote; the batch-id filter prunes every other folder."""
+    return read_batches(spark, root, schema, fmt).where(F.col(BATCH_COL) == batch_id)

@@ -9,13 +9,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from quarry.operators import alerts, weblogs, windows
-from quarry.streaming.batches import BATCH_COL, read_batches, write_batch
+from quarry.streaming.batches import BATCH_COL, batch_ids, read_batch, read_batches, write_batch
 from quarry.streaming.common import append_to_table, for_each_batch
 
 URL_PANES = "url string, s bigint, n bigint"
 STATUS_PANES = "s bigint, success bigint, error bigint"
 ALERTS = "tick timestamp, success bigint, error bigint, ratio double"
-PROGRESS = "final_tick bigint"
+PROGRESS = "final_tick bigint, last_alert timestamp"
 
 
 def ingest_log(lines: DataFrame, table_path: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
@@ -138,12 +138,20 @@ def _alarm_step(
 ) -> None:
     """Emit alerts for ticks in (previous final tick, ``final_tick``].
 
-    Earlier progress and the last alert come from tables written by smaller
-    batch ids, so a replay of this batch recomputes the same rows."""
-    prior = read_batches(spark, progress_root, PROGRESS, before=batch_id).agg(F.max("final_tick")).first()[0]
-    lo = prior if prior is not None else None
+    The previous final tick and the last alert come from the progress row of
+    the newest smaller batch id (every step writes one), so a batch reads one
+    small row, not the history, and a replay of this batch recomputes the
+    same rows."""
+    earlier = [i for i in batch_ids(spark, progress_root, PROGRESS) if i < batch_id]
+    prior = read_batch(spark, progress_root, PROGRESS, earlier[-1]).first() if earlier else None
+    lo = prior.final_tick if prior is not None else None
+    last_alert = prior.last_alert if prior is not None else None
+
+    def progress(tick: int, alert) -> None:
+        write_batch(spark.createDataFrame([(int(tick), alert)], PROGRESS), progress_root, batch_id)
+
     if lo is not None and final_tick <= lo:
-        write_batch(spark.createDataFrame([(int(lo),)], PROGRESS), progress_root, batch_id)
+        progress(lo, last_alert)
         return
     panes = _merged_status_panes(spark, panes_root, before=batch_id + 1)
     if lo is not None:
@@ -153,14 +161,14 @@ def _alarm_step(
     if lo is not None:
         in_range = in_range & (F.unix_seconds("tick") > lo)
     breaches = alerts.error_ratio_breaches(totals.where(in_range))
-    last_alert = read_batches(spark, alerts_root, ALERTS, before=batch_id).agg(F.max("tick")).first()[0]
     if last_alert is not None:
         seed = spark.createDataFrame([(last_alert, 0, 0, None)], ALERTS)
         fired = alerts.alerts_with_cooldown(breaches.unionByName(seed), cooldown).where(F.col("tick") != F.lit(last_alert))
     else:
         fired = alerts.alerts_with_cooldown(breaches, cooldown)
     write_batch(fired, alerts_root, batch_id)
-    write_batch(spark.createDataFrame([(int(final_tick),)], PROGRESS), progress_root, batch_id)
+    newest_alert = read_batch(spark, alerts_root, ALERTS, batch_id).agg(F.max("tick")).first()[0]
+    progress(final_tick, newest_alert if newest_alert is not None else last_alert)
 
 
 def error_ratio_alarm(
@@ -185,8 +193,7 @@ def error_ratio_alarm(
         write_batch(windows.status_panes(classified), f"{state_root}/panes", batch_id)
         # The newest second of this batch's own panes (one partition, pruned by
         # batch id); earlier batches' newest seconds are in the progress table.
-        mine = read_batches(spark, f"{state_root}/panes", STATUS_PANES).where(F.col(BATCH_COL) == batch_id)
-        newest = mine.agg(F.max("s")).first()[0]
+        newest = read_batch(spark, f"{state_root}/panes", STATUS_PANES, batch_id).agg(F.max("s")).first()[0]
         if newest is not None:
             _alarm_step(
                 spark, f"{state_root}/panes", f"{state_root}/alerts", f"{state_root}/progress",
@@ -202,8 +209,8 @@ def flush_alarm(spark: SparkSession, state_root: str, window: int = 3600, cooldo
     newest = panes.agg(F.max("s")).first()[0]
     if newest is None:
         return
-    last_batch = read_batches(spark, f"{state_root}/progress", PROGRESS).agg(F.max(BATCH_COL)).first()[0]
-    batch_id = (last_batch if last_batch is not None else -1) + 1
+    done = batch_ids(spark, f"{state_root}/progress", PROGRESS)
+    batch_id = (done[-1] if done else -1) + 1
     _alarm_step(
         spark, f"{state_root}/panes", f"{state_root}/alerts", f"{state_root}/progress",
         batch_id, int(newest) + window, window, cooldown,
