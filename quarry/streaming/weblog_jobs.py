@@ -47,10 +47,12 @@ def hourly_status_counts(
 
 
 def latest_result(spark: SparkSession, result_root: str, schema: str) -> DataFrame:
-    """The table published by the newest batch."""
-    df = read_batches(spark, result_root, schema)
-    newest = df.agg(F.max(BATCH_COL)).scalar()
-    return df.where(F.col(BATCH_COL) == newest).drop(BATCH_COL)
+    """The table published by the newest batch; its id comes from the file
+    listing, so only that batch's folder is read."""
+    ids = batch_ids(spark, result_root, schema)
+    if not ids:
+        return spark.createDataFrame([], schema)
+    return read_batch(spark, result_root, schema, ids[-1]).drop(BATCH_COL)
 
 
 HOURLY_COUNTS = "window_start timestamp, window_end timestamp, status string, count bigint"
