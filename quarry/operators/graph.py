@@ -9,6 +9,8 @@ lost executor only repeats the current round.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -121,29 +123,32 @@ def all_nodes(adjacency: DataFrame) -> DataFrame:
 def separation_degrees(edges: DataFrame, start: int, max_rounds: int = 10_000) -> DataFrame:
     """Breadth-first hop counts from ``start`` to every reachable node.
 
-    Each round joins only the newest frontier with the edges and removes
-    already-visited nodes with an anti join; the visited set is checkpointed
-    per round.  Stops when the frontier is empty.
+    Links are hash-partitioned by source and checkpointed once, so a round
+    shuffles only its frontier (or broadcasts it while it is small).  Each
+    round joins only the newest frontier with the links and removes nodes
+    already reached with an anti join against the earlier frontiers; every
+    frontier is checkpointed once and never rewritten, so the rounds write
+    each reached node once in all.  Stops when the frontier is empty.
     """
     spark = edges.sparkSession
     ensure_checkpoint_dir(spark)
-    edges = edges.select("src", "dst").checkpoint()
-    visited = spark.createDataFrame([(int(start), 0)], "node_id bigint, hops int").checkpoint()
-    frontier = visited
-    hops = 0
-    while hops < max_rounds:
-        reached = (
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    edges = edges.select("src", "dst").repartition(parts, "src").checkpoint()
+    frontier = spark.createDataFrame([(int(start), 0)], "node_id bigint, hops int").checkpoint()
+    reached = [frontier]
+    for hops in range(1, max_rounds + 1):
+        seen = reduce(DataFrame.unionByName, [r.select("node_id") for r in reached])
+        nxt = (
             frontier.join(edges, frontier.node_id == edges.src)
             .select(F.col("dst").alias("node_id"))
             .distinct()
-            .join(visited.select("node_id"), "node_id", "left_anti")
+            .join(seen, "node_id", "left_anti")
         )
-        frontier = reached.select("node_id", F.lit(hops + 1).cast("int").alias("hops")).checkpoint()
+        frontier = nxt.select("node_id", F.lit(hops).cast("int").alias("hops")).checkpoint()
         if frontier.isEmpty():
             break
-        visited = visited.union(frontier).checkpoint()
-        hops += 1
-    return visited
+        reached.append(frontier)
+    return reduce(DataFrame.unionByName, reached)
 
 
 def _lowest_below(links: DataFrame) -> DataFrame:

@@ -142,3 +142,32 @@ def test_connected_components_match_union_find(spark, seed):
     node_df = spark.createDataFrame([(v,) for v in nodes], "node_id bigint")
     got = {r.node_id: r.component for r in graph.connected_components(node_df, edges).collect()}
     assert got == _union_find_components(nodes, pairs)
+
+
+@SETTINGS
+@given(st.integers(0, 10_000))
+def test_separation_degrees_match_breadth_first_search(spark, seed):
+    from collections import deque
+
+    from quarry.operators import graph
+
+    rng = random.Random(seed)
+    n = rng.choice([10, 40])
+    pairs = [(rng.randint(1, n), rng.randint(1, n)) for _ in range(rng.randint(0, n))]
+    chain = rng.sample(range(1, n + 1), rng.randint(2, n))
+    pairs = [(a, b) for a, b in pairs + list(zip(chain, chain[1:])) if a != b]
+    start = chain[0]
+    links = {}
+    for a, b in pairs:
+        links.setdefault(a, set()).add(b)
+        links.setdefault(b, set()).add(a)
+    want, queue = {start: 0}, deque([start])
+    while queue:
+        v = queue.popleft()
+        for w in links.get(v, ()):
+            if w not in want:
+                want[w] = want[v] + 1
+                queue.append(w)
+    edges = spark.createDataFrame(pairs + [(b, a) for a, b in pairs], "src bigint, dst bigint").distinct()
+    got = {r.node_id: r.hops for r in graph.separation_degrees(edges, start).collect()}
+    assert got == want
