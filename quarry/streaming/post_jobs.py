@@ -10,12 +10,12 @@ from quarry.functions.strings import utf16_length
 from quarry.operators import text, windows
 from quarry.sources.files import JSON_OPTIONS
 from quarry.operators.weblogs import arrival_second
-from quarry.streaming.batches import BATCH_COL, read_batches, write_batch
+from quarry.streaming.batches import BATCH_COL, batch_ids, read_batch, read_batches, write_batch
 from quarry.streaming.common import append_to_table, for_each_batch
 
 TAG_PANES = "hashtag string, s bigint, n bigint"
 LENGTH_PANES = "s bigint, posts bigint, total_chars bigint, max_chars bigint"
-ARCHIVE_COUNTS = "rows bigint, exceeded boolean"
+ARCHIVE_COUNTS = "rows bigint, exceeded boolean, total bigint"
 
 
 def ingest_posts(posts: DataFrame, table_path: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
@@ -76,18 +76,19 @@ def capped_archive(
 
     Rows go to ``archive_root/batch=<epoch second>`` as JSON text lines (post
     texts can hold newlines).  The running total is kept per batch id under
-    ``archive_root/_counts`` and read back from earlier ids, so it survives
-    restarts and a replayed batch rewrites the same folders.  The caller
-    stops the query once :func:`archive_exceeded` is true.
+    ``archive_root/_counts`` and read back from the newest earlier id, so it
+    survives restarts and a replayed batch rewrites the same folders.  The
+    caller stops the query once :func:`archive_exceeded` is true.
     """
     spark = posts.sparkSession
     counts_root = f"{archive_root}/_counts"
 
     def archive(batch: DataFrame, batch_id: int) -> None:
-        earlier = read_batches(spark, counts_root, ARCHIVE_COUNTS, before=batch_id)
-        done, exceeded = earlier.agg(F.sum("rows"), F.max("exceeded")).first()
-        done = done or 0
-        if exceeded:
+        # The newest earlier counts row carries the running total and whether
+        # the cap was crossed, so a batch reads one small row, not the history.
+        prior = _newest_counts(spark, counts_root, before=batch_id)
+        done = prior.total if prior is not None else 0
+        if prior is not None and prior.exceeded:
             return
         rows = batch.withColumn("batch", arrival_second("posted_at"))
         # One small row per second of this batch decides where the cap falls.
@@ -108,13 +109,21 @@ def capped_archive(
                 .text(archive_root)
             )
         archived = total - done if cut is not None else sum(n for _, n in per_second)
-        write_batch(spark.createDataFrame([(archived, cut is not None)], ARCHIVE_COUNTS), counts_root, batch_id)
+        row = (archived, cut is not None, done + archived)
+        write_batch(spark.createDataFrame([row], ARCHIVE_COUNTS), counts_root, batch_id)
 
     return for_each_batch(posts, archive, checkpoint, trigger)
 
 
+def _newest_counts(spark: SparkSession, counts_root: str, before: int | None = None):
+    """The counts row of the newest batch id (below ``before``), or ``None``."""
+    ids = [i for i in batch_ids(spark, counts_root, ARCHIVE_COUNTS) if before is None or i < before]
+    return read_batch(spark, counts_root, ARCHIVE_COUNTS, ids[-1]).first() if ids else None
+
+
 def archive_exceeded(spark: SparkSession, archive_root: str) -> bool:
-    return bool(read_batches(spark, f"{archive_root}/_counts", ARCHIVE_COUNTS).agg(F.max("exceeded")).first()[0])
+    prior = _newest_counts(spark, f"{archive_root}/_counts")
+    return bool(prior is not None and prior.exceeded)
 
 
 def read_archive(spark: SparkSession, archive_root: str) -> DataFrame:
