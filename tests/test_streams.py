@@ -220,3 +220,17 @@ def test_watermarked_hourly_counts_emit_closed_hours_once(spark, scratch):
     assert open_counts  # some hours stay open and are not reported
     assert sum(want.values()) + sum(open_counts.values()) < seq  # a line was dropped as late
     assert got == want
+
+
+def test_batch_helpers_on_missing_and_gapped_roots(spark, scratch):
+    from quarry.streaming.batches import batch_ids, read_batch, write_batch
+
+    schema = "n bigint"
+    root = f"{scratch}/batches"
+    assert batch_ids(spark, root, schema) == []
+    assert weblog_jobs.latest_result(spark, root, weblog_jobs.HOURLY_COUNTS).count() == 0
+    for batch_id in (0, 2, 10):
+        write_batch(spark.createDataFrame([(batch_id,)], schema), root, batch_id)
+    write_batch(spark.createDataFrame([(99,)], schema), root, 2)  # a replayed batch replaces its folder
+    assert batch_ids(spark, root, schema) == [0, 2, 10]
+    assert [r.n for r in read_batch(spark, root, schema, 2).collect()] == [99]
