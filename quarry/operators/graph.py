@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from quarry.functions.strings import nonblank_tokens, parse_long, split_keep_leading, strip_low, utf16_length
@@ -232,7 +232,8 @@ def pagerank(
     round's ranks come out of an aggregation partitioned the same way, so
     the round's join needs no shuffle; new and old ranks come from one
     aggregation over contributions and the previous ranks.  Each round is
-    checkpointed, which also materializes it for the convergence test.
+    checkpointed, and the figures for the stopping test are observed while it
+    is written.
     """
     spark = edges.sparkSession
     ensure_checkpoint_dir(spark)
@@ -270,14 +271,21 @@ def pagerank(
             .agg(F.sum("flow").alias("flow"), F.sum("old").alias("old"), F.sum("deg").alias("deg"))
         )
         new_rank = F.lit(base) + F.lit(damping) * F.col("flow")
-        step = summed.select(
-            "node_id",
-            new_rank.alias("rank"),
-            "deg",
-            (F.abs(new_rank - F.col("old")) / F.col("deg")).alias("change"),
-        ).checkpoint()
-        change, floor = step.agg(F.max("change"), F.min(F.col("rank") / F.col("deg"))).first()
-        ranks = step.select("node_id", "rank", "deg")
+        # The convergence figures are observed while the round is written, so
+        # no extra pass reads the round back; a maximum and a minimum are
+        # unaffected by retried tasks.
+        seen = Observation()
+        ranks = (
+            summed.select("node_id", new_rank.alias("rank"), "deg", F.abs(new_rank - F.col("old")).alias("_d"))
+            .observe(
+                seen,
+                F.max(F.col("_d") / F.col("deg")).alias("change"),
+                F.min(F.col("rank") / F.col("deg")).alias("floor"),
+            )
+            .select("node_id", "rank", "deg")
+            .checkpoint()
+        )
+        change, floor = seen.get["change"], seen.get["floor"]
         if (change or 0.0) * damping / base * (1.0 + 1.0 / tolerance) <= floor:
             break
     return ranks.select("node_id", "rank")
