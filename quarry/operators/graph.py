@@ -144,8 +144,13 @@ def separation_degrees(edges: DataFrame, start: int, max_rounds: int = 10_000) -
             .distinct()
             .join(seen, "node_id", "left_anti")
         )
-        frontier = nxt.select("node_id", F.lit(hops).cast("int").alias("hops")).checkpoint()
-        if frontier.isEmpty():
+        size = Observation()
+        frontier = (
+            nxt.select("node_id", F.lit(hops).cast("int").alias("hops"))
+            .observe(size, F.count(F.lit(1)).alias("n"))
+            .checkpoint()
+        )
+        if not size.get["n"]:
             break
         reached.append(frontier)
     return reduce(DataFrame.unionByName, reached)

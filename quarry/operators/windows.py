@@ -12,7 +12,7 @@ table, so no single task sees the whole time line.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
 from quarry.operators.weblogs import arrival_second
@@ -76,11 +76,12 @@ def sliding_totals_filled(
     quiet ticks carry zeros.
     """
     spark = panes.sparkSession
-    # Panes hold one row per second; writing them once lets the bounds and
-    # the totals share one scan of the input.
+    # Panes hold one row per second; they are written once, and their first
+    # and last second are observed while they are written.
     ensure_checkpoint_dir(spark)
-    panes = panes.checkpoint()
-    lo, hi = panes.agg(F.min("s"), F.max("s")).first()
+    bounds = Observation()
+    panes = panes.observe(bounds, F.min("s").alias("lo"), F.max("s").alias("hi")).checkpoint()
+    lo, hi = bounds.get["lo"], bounds.get["hi"]
     if lo is None:
         return spark.createDataFrame([], "tick timestamp, " + ", ".join(f"{v} bigint" for v in values))
     deltas = _deltas(panes, [], values, window)
