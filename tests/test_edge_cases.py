@@ -221,3 +221,14 @@ def test_co_rating_pairs_with_split_users_match_brute_force(spark):
             ra, rb = movies[a], movies[b]
             want[(a, b)] = (n + 1, dot + ra * rb, na + ra * ra, nb + rb * rb)
     assert got == want
+
+
+def test_separation_from_a_node_without_links(spark):
+    edges = spark.createDataFrame([(1, 2), (2, 1)], "src bigint, dst bigint")
+    got = {r.node_id: r.hops for r in graph.separation_degrees(edges, 7).collect()}
+    assert got == {7: 0}
+
+
+def test_pagerank_of_a_graph_without_links_is_empty(spark):
+    edges = spark.createDataFrame([], "src bigint, dst bigint")
+    assert graph.pagerank(edges).count() == 0
