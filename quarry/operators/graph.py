@@ -180,6 +180,22 @@ def _small_star(links: DataFrame) -> DataFrame:
     return moved.where(F.col("hi") != F.col("lo")).unionByName(own).distinct()
 
 
+def _is_star_forest(links: DataFrame) -> bool:
+    """Whether every link joins a leaf (an upper end with one link) to a
+    centre that is never an upper end: each component is then a star around
+    its smallest node.  One grouped count per node."""
+    ends = links.select(
+        F.explode(
+            F.array(
+                F.struct(F.col("hi").alias("node"), F.lit(1).alias("up"), F.lit(0).alias("down")),
+                F.struct(F.col("lo").alias("node"), F.lit(0).alias("up"), F.lit(1).alias("down")),
+            )
+        ).alias("_e")
+    ).select("_e.*")
+    per_node = ends.groupBy("node").agg(F.sum("up").alias("up"), F.sum("down").alias("down"))
+    return per_node.where((F.col("up") > 1) | ((F.col("up") > 0) & (F.col("down") > 0))).isEmpty()
+
+
 def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 10_000) -> DataFrame:
     """Smallest node id of each node's connected component.
 
@@ -190,7 +206,8 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 1
     number of rounds is O(log^2 n) whatever the diameter, where label
     propagation needs one round per hop of the longest shortest path.  The
     per-node minimum is combined map-side, so a hub stays cheap.  Links are
-    checkpointed every round; the loop ends when a round changes no link.
+    checkpointed every round; the loop ends as soon as the links form stars
+    around their smallest nodes, a test of one grouped count per node.
     """
     spark = edges.sparkSession
     ensure_checkpoint_dir(spark)
@@ -201,13 +218,9 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 1
         .checkpoint()
     )
     for _ in range(max_rounds):
-        rewired = _small_star(_large_star(links)).checkpoint()
-        differs = rewired.join(links, ["hi", "lo"], "left_anti").union(
-            links.join(rewired, ["hi", "lo"], "left_anti")
-        )
-        links = rewired
-        if differs.isEmpty():
+        if _is_star_forest(links):
             break
+        links = _small_star(_large_star(links)).checkpoint()
     centre = _lowest_below(links)
     return nodes.join(centre, nodes.node_id == centre._node, "left").select(
         "node_id", F.coalesce("_m", "node_id").alias("component")
