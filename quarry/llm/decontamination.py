@@ -88,8 +88,9 @@ def _shingle_filter(windows: DataFrame, width: int) -> Column | None:
 def shingle_hits(docs: DataFrame, windows: DataFrame) -> DataFrame:
     """One row per document: its number of words and the shingles that may be the benchmark's.
 
-    The only pass over all texts.  The filter passes every benchmark shingle
-    and few others.
+    The only pass over the texts: the shingles listed here are all that later
+    steps need to compare windows word by word.  The filter passes every
+    benchmark shingle and few others.
     """
     words = docs.select("doc_id", F.xxhash64("text").alias("text_key"), words_of(F.col("text")).alias("w"))
     hits = [F.array().cast("array<struct<pos:int,shingle:string>>")]
@@ -164,11 +165,25 @@ def contaminated(docs: DataFrame, items: DataFrame, window: int = WINDOW_WORDS)
     )
     places = stored(places, "benchmark-candidates")
     same_row = F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("text_key") == F.col("_key"))
+
+    def needed(place: Column) -> Column:
+        """Where each shingle of a window has to stand: position and words, in one string."""
+        width, w = F.least(place.n, F.lit(SHINGLE_WORDS)), F.split(place.words, " ")
+        return F.transform(
+            _starts(place.n, width), lambda i: F.concat_ws(" ", place.start + i, _shingle(w, i, width))
+        )
+
+    missing = F.array_except(
+        F.flatten(F.transform("places", needed)), F.transform("hits", lambda h: F.concat_ws(" ", h.pos, h.shingle))
+    )
+    # The one-element array has what is missing worked out once for all places.
+    whole = F.transform(
+        F.array(missing), lambda m: F.filter("places", lambda p: ~F.arrays_overlap(needed(p), m))
+    )[0]
     matched = (
-        docs.select("doc_id", F.xxhash64("text").alias("text_key"), "text")
+        documents.select("doc_id", "text_key", "hits")
         .join(places, same_row)
-        .select("_id", "_key", words_of(F.col("text")).alias("w"), "places")
-        .select("_id", "_key", F.filter("places", lambda p: _shingle(F.col("w"), p.start, p.n) == p.words).alias("p"))
+        .select("_id", "_key", whole.alias("p"))
         .where(F.size("p") > 0)
     )
     covered = F.array_distinct(F.flatten(F.transform("p", lambda p: F.sequence(p.start, p.start + p.n - 1))))
