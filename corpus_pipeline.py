@@ -6,9 +6,11 @@ and read again, so a failed run can start over at its last finished stage.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 
-from quarry.llm import decontamination, near_copies, quality
+from quarry.llm import decontamination, near_copies, personal_data, pieces, quality
 from quarry.llm.tables import stored
 from quarry.sources.tables import read_table
 
@@ -28,10 +30,22 @@ def drop_benchmark_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     return decontamination.drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
 
 
+def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """All documents, with personal data replaced by its kind."""
+    return personal_data.masked(docs)
+
+
+def encode_pieces(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Piece ids of each document: ``doc_id, ids, n_ids, restored``."""
+    return pieces.encoded(docs, os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
+
+
 STAGES = [
     ("quality rules", keep_good_quality),
     ("near copies", drop_near_copies),
     ("benchmark decontamination", drop_benchmark_texts),
+    ("personal data", mask_personal_data),
+    ("SentencePiece ids", encode_pieces),
 ]
 
 
