@@ -42,24 +42,81 @@ BLOCK_SCHEMA = (
 
 #: Encoded words that a Python worker remembers; it forgets all of them beyond that.
 _REMEMBERED = 1_000_000
-_encoded: dict[tuple[int, bytes], bytes] = {}
 
 
-def encode_texts(texts: list, tokenizer, key: int) -> list[bytes]:
-    """Ids of each text as little-endian unsigned 32-bit integers, without an end id.
+class WordEncoder:
+    """Encodes texts word by word, each distinct word once.
 
-    For tokenizers that drop white space, so that a text has the ids of its
-    words; each distinct word is encoded once per worker.  ``key`` tells
-    tokenizers apart.
+    For tokenizers that lower-case texts, drop white space, part letters from
+    other characters and mark the last token of each part with ``</w>``; a text
+    then has the ids of its words.
     """
-    split = [(text or "").encode().split() for text in texts]
-    if len(_encoded) > _REMEMBERED:
-        _encoded.clear()
-    new = list({word for words in split for word in words if (key, word) not in _encoded})
-    codes = tokenizer.encode_batch_fast([word.decode() for word in new], add_special_tokens=False)
-    for word, code in zip(new, codes, strict=True):
-        _encoded[key, word] = np.array(code.ids, "<u4").tobytes()
-    return [b"".join([_encoded[key, word] for word in words]) for words in split]
+
+    def __init__(self, definition: str) -> None:
+        from tokenizers import Tokenizer
+
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
+        self.tokenizer = Tokenizer.from_str(definition)
+        vocabulary = self.tokenizer.get_vocab()
+        if len(vocabulary) > 1 << 16:
+            raise ValueError("ids are stored in 16 bits")
+        self.last = np.zeros(1 << 16, bool)
+        self.last[[i for token, i in vocabulary.items() if token.endswith("</w>")]] = True
+        self.known: dict[bytes, bytes] = {}
+
+    def encode(self, texts: list) -> list[bytes]:
+        """Ids of each text as little-endian unsigned 16-bit integers."""
+        raws = [(text or "").encode() for text in texts]
+        # Names of special tokens are the only ones whose case matters.
+        split = [(raw if b"<|" in raw else raw.lower()).split() for raw in raws]
+        if len(self.known) > _REMEMBERED:
+            self.known.clear()
+        codes = [list(map(self.known.get, words)) for words in split]
+        unknown = [i for i, found in enumerate(codes) if None in found]
+        self._learn({word for i in unknown for word, code in zip(split[i], codes[i], strict=True) if code is None})
+        for i in unknown:
+            codes[i] = map(self.known.__getitem__, split[i])
+        return [b"".join(found) for found in codes]
+
+    def _learn(self, new: set[bytes]) -> None:
+        ended = {}
+        for word in new:
+            bare = word.rstrip(b".,;:!?")
+            if len(bare) < len(word) and bare[-1:].isalnum():
+                ended[word] = bare, word[len(bare) :]
+        new = (new - ended.keys()).union(*ended.values()).difference(self.known)
+        words = [word.decode() for word in new]
+        self._encode_letters([word for word in words if word.isalpha()])
+        self._encode_each([word for word in words if not word.isalpha()])
+        for word, (bare, marks) in ended.items():
+            self.known[word] = self.known[bare] + self.known[marks]
+
+    def _encode_each(self, words: list[str]) -> None:
+        for word, code in zip(words, self.tokenizer.encode_batch_fast(words, add_special_tokens=False), strict=True):
+            self.known[word.encode()] = np.array(code.ids, "<u2").tobytes()
+
+    def _encode_letters(self, words: list[str], at_once: int = 500) -> None:
+        """Words of letters only have one last token each, which tells them apart in one text."""
+        for start in range(0, len(words), at_once):
+            some = words[start : start + at_once]
+            ids = np.array(self.tokenizer.encode(" ".join(some), add_special_tokens=False).ids, "<u2")
+            ends = np.flatnonzero(self.last[ids]) + 1
+            if len(ends) != len(some):  # a letter that the tokenizer takes apart
+                self._encode_each(some)
+                continue
+            raw = ids.tobytes()
+            for word, a, b in zip(some, [0, *ends.tolist()], ends.tolist(), strict=False):
+                self.known[word.encode()] = raw[2 * a : 2 * b]
+
+
+_encoders: dict[str, WordEncoder] = {}
+
+
+def _encoder(definition: str) -> WordEncoder:
+    """One encoder per Python worker, with all words it has seen."""
+    if definition not in _encoders:
+        _encoders[definition] = WordEncoder(definition)
+    return _encoders[definition]
 
 
 def tokenized(docs: DataFrame, tokenizer_file: str) -> DataFrame:
@@ -70,19 +127,11 @@ def tokenized(docs: DataFrame, tokenizer_file: str) -> DataFrame:
     with open(tokenizer_file, encoding="utf-8") as file:
         definition = file.read()
 
-    def make():
-        from tokenizers import Tokenizer
+    end = END_OF_DOCUMENT.to_bytes(2, "little")
 
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        tokenizer, key, end = Tokenizer.from_str(definition), zlib.crc32(definition.encode()), [END_OF_DOCUMENT]
-        if tokenizer.get_vocab_size() > 1 << 16:
-            raise ValueError("ids are stored in 16 bits")
-
-        def run(doc_id, text):
-            ids = (np.r_[np.frombuffer(raw, "<u4"), end] for raw in encode_texts(text, tokenizer, key))
-            return {"doc_id": doc_id, "ids": [i.astype("<u2").tobytes() for i in ids]}
-
-        return run
+    def make():
+        encoder = _encoder(definition)
+        return lambda doc_id, text: {"doc_id": doc_id, "ids": [ids + end for ids in encoder.encode(text)]}
 
     return map_columns(docs.select("doc_id", "text"), "doc_id long, ids binary", make)
 
@@ -93,8 +142,8 @@ def count_ids(tokens: DataFrame) -> DataFrame:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(1 << 16, np.int64)
         for batch in batches:
-            for ids in batch.column(0):
-                total += np.bincount(np.frombuffer(ids.as_buffer(), "<u2"), minlength=1 << 16)
+            ids = np.frombuffer(b"".join(batch.column(0).to_pylist()), "<u2")
+            total += np.bincount(ids, minlength=1 << 16)
         used = np.flatnonzero(total)
         yield pa.RecordBatch.from_arrays([pa.array(used.astype(np.int32)), pa.array(total[used])], ["token", "n"])
 
@@ -121,7 +170,7 @@ class Coder:
         self.filler = int(frequencies.argmax())
         self.token_at = np.repeat(np.arange(len(frequencies), dtype=np.uint16), frequencies)
 
-    def encode(self, ids: np.ndarray, lanes: int = 1024, rows_apart: int = 256) -> dict:
+    def encode(self, ids: np.ndarray, lanes: int = 2048, rows_apart: int = 256) -> dict:
         """One block: its words, and per checkpoint the lane states, place in the words and checksum."""
         lanes = max(1, min(lanes, len(ids) // 64))
         table = np.full((-(-len(ids) // lanes), lanes), self.filler, np.uint16)
@@ -130,7 +179,7 @@ class Coder:
         high, low = np.uint64(32), np.uint64(0xFFFFFFFF)
         for row in range(len(table) - 1, -1, -1):
             frequency = self.frequency[table[row]]
-            full = state >= frequency << np.uint64(63 - SCALE_BITS)
+            full = np.flatnonzero(state >= frequency << np.uint64(63 - SCALE_BITS))
             words.append((state[full] & low).astype("<u4"))
             state[full] >>= high
             quotient = state // frequency
