@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.llm.tables import stored
+from quarry.llm.tables import stored, without
 from quarry.sources.tables import read_table
 
 WINDOW_WORDS = 10
@@ -206,8 +206,7 @@ def contaminated(docs: DataFrame, items: DataFrame, window: int = WINDOW_WORDS)
 
 def drop_contaminated(docs: DataFrame, items: DataFrame) -> DataFrame:
     """``docs`` without the documents that contain a window of a benchmark item."""
-    hit = contaminated(docs, items).where("n_hit > 0").select(F.col("doc_id").alias("_hit"))
-    return docs.join(stored(hit, "contaminated"), F.col("doc_id").eqNullSafe(F.col("_hit")), "left_anti")
+    return without(docs, contaminated(docs, items).where("n_hit > 0").select("doc_id"))
 
 
 def document_contamination(spark: SparkSession, root: str) -> DataFrame:

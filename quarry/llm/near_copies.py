@@ -25,7 +25,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.llm.tables import map_columns, stored
+from quarry.llm.tables import map_columns, stored, without
 from quarry.operators.graph import connected_components
 from quarry.sources.tables import read_table
 
@@ -129,13 +129,18 @@ def _keyed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             )
 
 
+def bits_apart(a: np.ndarray, b: np.ndarray | np.int64) -> np.ndarray:
+    """Number of differing bits; unsigned, as numpy counts those of the absolute value."""
+    return np.bitwise_count((a ^ b).view(np.uint64))
+
+
 def _linked_run(fps: np.ndarray, ids: np.ndarray, max_bits: int) -> tuple[np.ndarray, np.ndarray]:
     """Links of one run of equal keys that connect what is linked in it, one per row at most."""
     ends, roots, rest = [], [], np.arange(len(fps))
     while len(rest):
         queue, members, rest = [rest[0]], [rest[:1]], rest[1:]
         while queue and len(rest):
-            near = np.bitwise_count(fps[rest] ^ fps[queue.pop()]) <= max_bits
+            near = bits_apart(fps[rest], fps[queue.pop()]) <= max_bits
             found, rest = rest[near], rest[~near]
             queue.extend(found)
             members.append(found)
@@ -153,7 +158,7 @@ def _links(keys: np.ndarray, fps: np.ndarray, ids: np.ndarray, max_bits: int) ->
     short = np.repeat(lengths <= _SHORT_RUN, lengths)
     for apart in range(1, min(_SHORT_RUN, int(lengths.max(initial=0)))):
         at = np.flatnonzero((keys[apart:] == keys[:-apart]) & short[apart:])
-        at = at[np.bitwise_count(fps[at] ^ fps[at + apart]) <= max_bits]
+        at = at[bits_apart(fps[at], fps[at + apart]) <= max_bits]
         found.append((ids[at], ids[at + apart]))
     for start, length in zip(starts[lengths > _SHORT_RUN], lengths[lengths > _SHORT_RUN], strict=True):
         run = slice(start, start + length)
@@ -217,9 +222,8 @@ def keep_one_of_each(docs: DataFrame) -> DataFrame:
 
     Rows that repeat an id stay or go together; rows without an id stay.
     """
-    groups = near_copy_groups(docs)
-    copies = groups.where(F.col("doc_id") != F.col("component_id")).select(F.col("doc_id").alias("_copy"))
-    return docs.join(stored(copies, "near-copies"), F.col("doc_id") == F.col("_copy"), "left_anti")
+    copies = near_copy_groups(docs).where(F.col("doc_id") != F.col("component_id")).select("doc_id")
+    return without(docs, copies, null_safe=False)
 
 
 def document_near_copies(spark: SparkSession, root: str) -> DataFrame:

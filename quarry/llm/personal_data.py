@@ -243,18 +243,22 @@ def masked(docs: DataFrame) -> DataFrame:
     spans = stored(spans.where(F.size("_spans") > 0).dropDuplicates(["_id"]), "identifier-spans")
     start = F.struct(F.lit("").alias("text"), F.lit(0).alias("at"))
 
+    # Columns of ``docs`` stay in a struct, where no name can clash.
+    joined = docs.select(F.struct(*docs.columns).alias("row")).join(spans, F.col("row.doc_id").eqNullSafe(F.col("_id")), "left")
+    text = F.col("row.text")
+
     def add(done: Column, span: Column) -> Column:
-        between = F.col("text").substr(done.at + 1, F.greatest(span.start - done.at, F.lit(0)))
+        between = text.substr(done.at + 1, F.greatest(span.start - done.at, F.lit(0)))
         mark = F.when(span.start >= done.at, F.concat(done.text, between, F.lit("<"), span.kind, F.lit(">")))
         return F.struct(F.coalesce(mark, done.text).alias("text"), F.greatest(span.end, done.at).alias("at"))
 
-    clean = F.aggregate("_spans", start, add, lambda d: F.concat(d.text, F.col("text").substr(d.at + 1, F.length("text"))))
-    joined = docs.join(spans, F.col("doc_id").eqNullSafe(F.col("_id")), "left")
-    joined = joined.withColumn("text", F.when(F.col("_spans").isNull(), F.col("text")).otherwise(clean))
+    clean = F.aggregate("_spans", start, add, lambda d: F.concat(d.text, text.substr(d.at + 1, F.length(text))))
+    clean = F.when(F.col("_spans").isNull(), text).otherwise(clean)
+    changed = {"text": clean}
     if "n_chars" in docs.columns:
-        count = F.when(F.col("_spans").isNull(), F.col("n_chars")).otherwise(F.length("text"))
-        joined = joined.withColumn("n_chars", count.cast(docs.schema["n_chars"].dataType))
-    return joined.select(*docs.columns)
+        count = F.when(F.col("_spans").isNull(), F.col("row.n_chars")).otherwise(F.length(clean))
+        changed["n_chars"] = count.cast(docs.schema["n_chars"].dataType)
+    return joined.select(*(changed.get(c, F.col("row").getField(c)).alias(c) for c in docs.columns))
 
 
 def document_personal_data(spark: SparkSession, root: str) -> DataFrame:

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from quarry.llm.tables import map_columns, stored
+from quarry.llm.tables import map_columns, stored, without
 from quarry.sources.tables import read_table
 
 WHITE = b" \t\n\x0b\x0c\r"
@@ -161,18 +161,14 @@ def group_limits(
             )
         )
     own, by_lang, overall = levels
-    # The overall limits are one row; a constant key joins them without a cross join.
-    joined = (
-        own.join(by_lang, own.lang0.eqNullSafe(by_lang.lang1))
-        .withColumn("one", F.lit(1))
-        .join(overall.withColumn("one", F.lit(1)), "one")
-    )
+    whole = overall.first()  # one row
+    joined = own.join(by_lang, own.lang0.eqNullSafe(by_lang.lang1))
 
     def pick(name):
         return (
             F.when(F.col("total0") >= min_rows, F.col(f"{name}0"))
             .when(F.col("total1") >= min_rows, F.col(f"{name}1"))
-            .otherwise(F.col(f"{name}2"))
+            .otherwise(F.lit(whole[f"{name}2"] if whole else None).cast("double"))
         )
 
     return joined.select(
@@ -220,8 +216,7 @@ def judged(docs: DataFrame) -> DataFrame:
 
 def keep_good(docs: DataFrame) -> DataFrame:
     """The documents that pass the quality rules, with their own columns."""
-    rejected = judged(docs).where(~F.col("kept")).select(F.col("doc_id").alias("_rejected"))
-    return docs.join(rejected, F.col("doc_id").eqNullSafe(F.col("_rejected")), "left_anti")
+    return without(docs, judged(docs).where(~F.col("kept")).select("doc_id"))
 
 
 def document_quality(spark: SparkSession, root: str) -> DataFrame:

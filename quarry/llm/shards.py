@@ -62,10 +62,11 @@ def minimax_cuts(
     round looks only there, with finer steps, until all ends in question are
     known.  So the driver sees a bounded number of ends, whatever their total.
     """
-    windows = [(0, total)]
+    windows, step = [(0, total)], 2 * total
+    most = max(MOST_ENDS, 4 * (shards + 1) ** 2)  # windows span up to (shards + 1)^2 steps: each round has finer ones
     while True:
         width = sum(b - a for a, b in windows)
-        step = max(1, -(-width // MOST_ENDS))
+        step = max(1, min(-(-width // most), step // 2))  # windows may keep the width of a large group
         ends, complete = ends_within(windows, step)
         ends = np.union1d(ends, [total])
         capacity = smallest_capacity(ends, shards)

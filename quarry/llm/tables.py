@@ -24,6 +24,13 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def without(docs: DataFrame, ids: DataFrame, null_safe: bool = True) -> DataFrame:
+    """``docs`` less the rows whose ``doc_id`` is in the only column of ``ids``, whatever other columns are called."""
+    ids = stored(ids.toDF("id"), "left-out")
+    same = docs["doc_id"].eqNullSafe(ids["id"]) if null_safe else docs["doc_id"] == ids["id"]
+    return docs.join(ids, same, "left_anti")
+
+
 def map_columns(
     df: DataFrame, schema: str | StructType, make: Callable[[], Callable[..., dict]], rows: int = 256
 ) -> DataFrame:
