@@ -28,15 +28,16 @@ def _col(c: Column | str) -> Column:
 
 
 def split_keep_leading(c: Column | str, delimiter: str) -> Column:
-    """``String.split(delimiter)``: split on a regex, drop trailing empty pieces.
+    """``String.split(delimiter)`` for one character: drop trailing empty pieces.
 
-    ``F.split`` keeps trailing empties, so trailing delimiters are removed
-    first; a non-empty string that strips to nothing yields an empty array.
+    ``F.split`` keeps trailing empties, so trailing delimiters are trimmed
+    first, in time that grows with the length of the text; a non-empty string
+    that strips to nothing yields an empty array.
     """
     c = _col(c)
-    stripped = F.regexp_replace(c, f"(?:{delimiter})+\\z", "")
+    stripped = F.rtrim(c, F.lit(delimiter))
     return F.when((stripped == F.lit("")) & (c != F.lit("")), F.array().cast("array<string>")).otherwise(
-        F.split(stripped, delimiter, -1)
+        F.split(stripped, rf"\Q{delimiter}\E", -1)
     )
 
 
@@ -70,10 +71,10 @@ def word_tokens(c: Column | str) -> Column:
     """Lower-case word tokens of a line: split on runs of non-word characters.
 
     ``café`` gives ``caf``; an empty line gives one empty token; a line of
-    only punctuation gives none.  Tokens are pure ASCII, so lower-casing
-    after the split is exact.
+    only punctuation gives none.  Only ASCII is left when lower-casing.
     """
-    return F.transform(split_keep_leading(c, NON_WORD + "+"), lambda t: F.lower(t))
+    spaced = F.regexp_replace(_col(c), NON_WORD + "+", " ")
+    return split_keep_leading(F.lower(spaced), " ")
 
 
 def nonblank_tokens(c: Column | str) -> Column:

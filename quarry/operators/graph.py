@@ -10,6 +10,7 @@ lost executor only repeats the current round.
 from __future__ import annotations
 
 from functools import reduce
+from itertools import count
 
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
@@ -120,15 +121,15 @@ def all_nodes(adjacency: DataFrame) -> DataFrame:
     return adjacency.select(F.explode(F.array_union(F.array(F.col("node_id")), linked)).alias("node_id")).distinct()
 
 
-def separation_degrees(edges: DataFrame, start: int, max_rounds: int = 10_000) -> DataFrame:
+def separation_degrees(edges: DataFrame, start: int) -> DataFrame:
     """Breadth-first hop counts from ``start`` to every reachable node.
 
     Links are hash-partitioned by source and checkpointed once, so a round
-    shuffles only its frontier (or broadcasts it while it is small).  Each
-    round joins only the newest frontier with the links and removes nodes
-    already reached with an anti join against the earlier frontiers; every
-    frontier is checkpointed once and never rewritten, so the rounds write
-    each reached node once in all.  Stops when the frontier is empty.
+    shuffles only its frontier (or broadcasts it while it is small).  Links go
+    both ways, so a neighbour of the newest frontier that was reached before
+    lies in that frontier or the one before it; an anti join with these two
+    leaves the new nodes.  Every frontier is checkpointed once and never
+    rewritten.  Stops when the frontier is empty.
     """
     spark = edges.sparkSession
     ensure_checkpoint_dir(spark)
@@ -136,8 +137,8 @@ def separation_degrees(edges: DataFrame, start: int, max_rounds: int = 10_000) -
     edges = edges.select("src", "dst").repartition(parts, "src").checkpoint()
     frontier = spark.createDataFrame([(int(start), 0)], "node_id bigint, hops int").checkpoint()
     reached = [frontier]
-    for hops in range(1, max_rounds + 1):
-        seen = reduce(DataFrame.unionByName, [r.select("node_id") for r in reached])
+    for hops in count(1):
+        seen = reduce(DataFrame.unionByName, [r.select("node_id") for r in reached[-2:]])
         nxt = (
             frontier.join(edges, frontier.node_id == edges.src)
             .select(F.col("dst").alias("node_id"))
@@ -196,7 +197,7 @@ def _is_star_forest(links: DataFrame) -> bool:
     return per_node.where((F.col("up") > 1) | ((F.col("up") > 0) & (F.col("down") > 0))).isEmpty()
 
 
-def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 10_000) -> DataFrame:
+def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """Smallest node id of each node's connected component.
 
     Alternating large-star and small-star rounds (Kiveris et al., 2014)
@@ -217,9 +218,7 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 1
         .distinct()
         .checkpoint()
     )
-    for _ in range(max_rounds):
-        if _is_star_forest(links):
-            break
+    while not _is_star_forest(links):
         links = _small_star(_large_star(links)).checkpoint()
     centre = _lowest_below(links)
     return nodes.join(centre, nodes.node_id == centre._node, "left").select(
@@ -231,7 +230,6 @@ def pagerank(
     edges: DataFrame,
     damping: float = 0.85,
     tolerance: float = 5e-4,
-    max_rounds: int = 500,
 ) -> DataFrame:
     """Undirected random-walk rank: ``rank(v) = (1-d) + d * sum rank(u)/deg(u)``.
 
@@ -275,7 +273,7 @@ def pagerank(
         .checkpoint()
     )
     base = 1.0 - damping
-    for _ in range(max_rounds):
+    while True:
         sent = links.join(ranks.select(F.col("node_id").alias("src"), "rank"), "src").select(
             F.col("dst").alias("node_id"),
             (F.col("rank") * F.col("share")).alias("flow"),

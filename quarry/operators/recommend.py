@@ -82,11 +82,13 @@ def global_rank(df: DataFrame, order: list, name: str = "rank", partitions: int
 
     Rows are range-partitioned by the order; each partition numbers its rows
     and adds the row count of all earlier partitions, taken from a table
-    with one row per partition.
+    with one row per partition.  The partitions are checkpointed, so that
+    both uses see the same ones.
     """
     spark = df.sparkSession
+    ensure_checkpoint_dir(spark)
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ranged = df.repartitionByRange(n, *order).withColumn("_pid", F.spark_partition_id())
+    ranged = df.repartitionByRange(n, *order).withColumn("_pid", F.spark_partition_id()).checkpoint()
     local = ranged.withColumn("_local", F.row_number().over(Window.partitionBy("_pid").orderBy(*order)))
     counts = local.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"))
     offsets = counts.select(
@@ -169,6 +171,7 @@ def similar_movies(ratings: DataFrame, min_co_raters: int = 10) -> DataFrame:
     co-raters than either movie has raters, so movies rated by fewer than
     ``min_co_raters`` users are dropped before pairing: an exact cut of the
     long tail, which removes a third of the user pairs on the sample tables.
+    The similarity is null when all common raters gave one of them zero.
     """
     raters = ratings.groupBy("movie_id").agg(F.count(F.lit(1)).alias("_raters"))
     popular = raters.where(F.col("_raters") >= min_co_raters).select("movie_id")
@@ -178,5 +181,5 @@ def similar_movies(ratings: DataFrame, min_co_raters: int = 10) -> DataFrame:
         "movie_a",
         "movie_b",
         "co_raters",
-        (F.col("dot") / (F.sqrt("norm_a") * F.sqrt("norm_b"))).alias("similarity"),
+        F.try_divide("dot", F.sqrt("norm_a") * F.sqrt("norm_b")).alias("similarity"),
     )

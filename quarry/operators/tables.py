@@ -143,3 +143,12 @@ def filter_ignore_case(df: DataFrame, col: str, value: str) -> DataFrame:
 def group_counts(df: DataFrame, keys: list[str], name: str = "count") -> DataFrame:
     """Rows per distinct combination of ``keys``, NULL being a value."""
     return df.groupBy(*keys).agg(F.count(F.lit(1)).alias(name))
+
+
+def genres_of(movies: DataFrame) -> DataFrame:
+    """Distinct ``movie_id, genre`` over all listing rows of a movie."""
+    return (
+        movies.select("movie_id", F.explode(F.split("genres", r"\|")).alias("genre"))
+        .where(F.col("genre").isNotNull() & (F.col("genre") != "") & (F.col("genre") != "(no genres listed)"))
+        .distinct()
+    )

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from quarry.operators import tables as ops
 from quarry.sources import files
@@ -144,6 +145,40 @@ SELECT user_id, movie_id, rating, rated_at FROM ratings
 """
 
 
+def best_movies_by_genre(spark: SparkSession, root: str, k: int = 10, min_votes: int = 10) -> DataFrame:
+    """The ``k`` best-rated movies of each genre among those with ``min_votes`` votes.
+
+    A vote is a user's latest rating of the movie.  Ties go to more votes,
+    then to the smaller id.
+    """
+    listing = read_table(spark, root, "movies")
+    votes = latest_user_movie_ratings(spark, root).where(F.col("rating").isNotNull())
+    means = votes.groupBy("movie_id").agg(F.count("rating").alias("votes"), F.avg("rating").alias("mean_rating"))
+    competing = means.where(F.col("votes") >= min_votes).join(ops.genres_of(listing), "movie_id")
+    order = Window.partitionBy("genre").orderBy(F.desc("mean_rating"), F.desc("votes"), "movie_id")
+    best = competing.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
+    return best.join(ops.title_lookup(listing.select("movie_id", "title")), "movie_id", "left").select(
+        "genre", "rank", "movie_id", "title", "votes", "mean_rating"
+    )
+
+
+BEST_MOVIES_BY_GENRE_SQL = """
+WITH votes AS (
+    SELECT movie_id, count(rating) AS votes, avg(rating) AS mean_rating
+    FROM (LATEST)
+    GROUP BY movie_id HAVING count(rating) >= 10
+), genres AS (
+    SELECT DISTINCT movie_id, unnest(string_split(genres, '|')) AS genre FROM movies
+), ranked AS (
+    SELECT genre, CAST(row_number() OVER (PARTITION BY genre ORDER BY mean_rating DESC, votes DESC, movie_id) AS INTEGER)
+           AS rank, movie_id, votes, mean_rating
+    FROM votes JOIN genres USING (movie_id) WHERE genre NOT IN ('', '(no genres listed)')
+)
+SELECT genre, rank, movie_id, title, votes, mean_rating
+FROM ranked LEFT JOIN (TITLES) AS titles USING (movie_id) WHERE rank <= 10
+""".replace("TITLES", TITLE_LOOKUP_SQL.strip()).replace("LATEST", LATEST_USER_MOVIE_RATINGS_SQL.strip())
+
+
 def genre_rating_summary(spark: SparkSession, root: str) -> DataFrame:
     """Per listed genre: rated movies, scores, mean score and distinct raters.
 
@@ -152,12 +187,7 @@ def genre_rating_summary(spark: SparkSession, root: str) -> DataFrame:
     joined to the (movie, genre) pairs, so a rating counts once for each
     genre of its movie.
     """
-    genres = (
-        read_table(spark, root, "movies")
-        .select("movie_id", F.explode(F.split("genres", r"\|")).alias("genre"))
-        .where(F.col("genre").isNotNull() & (F.col("genre") != "") & (F.col("genre") != "(no genres listed)"))
-        .distinct()
-    )
+    genres = ops.genres_of(read_table(spark, root, "movies"))
     ratings = read_table(spark, root, "ratings").select("movie_id", "user_id", "rating")
     return (
         ratings.join(genres, "movie_id")

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.operators import alerts, sessions, sketches, weblogs, windows
-from quarry.sources.tables import read_table
+from quarry.sources.tables import read_table, set_aside
 
 LOG_FIELDS = weblogs.LOG_FIELDS
 
@@ -48,8 +48,10 @@ def agent_counts(spark: SparkSession, root: str) -> DataFrame:
     return weblogs.agent_counts(parsed_log(spark, root))
 
 
-def bad_log_lines(spark: SparkSession, root: str) -> DataFrame:
-    return weblogs.bad_lines(read_table(spark, root, "access_log")).select("seq", "arrived_at", "line")
+def bad_log_lines(spark: SparkSession, root: str, quarantine: str | None = None) -> DataFrame:
+    """Lines that do not parse, written to a quarantine table."""
+    bad = weblogs.bad_lines(read_table(spark, root, "access_log")).select("seq", "arrived_at", "line")
+    return set_aside(bad, "bad-log-lines", quarantine)
 
 
 def late_log_lines(spark: SparkSession, root: str) -> DataFrame:

@@ -3,57 +3,49 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from quarry.operators import accounts
-from quarry.streaming.common import LIVE, append_to_table
+from quarry.streaming.common import append_new_rows, for_each_batch, landed_rows, write_new_rows
 
 
 def ingest_records(
-    records: DataFrame, table_path: str, checkpoint: str, delay: str = "10 minutes", trigger: dict | None = None
+    records: DataFrame, table_path: str, checkpoint: str, trigger: dict | None = None
 ) -> StreamingQuery:
-    """Store each (topic, partition, offset) once.  A record read twice is an
-    exact copy, timestamp included, so the timestamp joins the key and the
-    watermark on it bounds the de-duplication state."""
-    deduped = records.withWatermark("timestamp", delay).dropDuplicates(accounts.RECORD_ID + ["timestamp"])
-    return append_to_table(deduped.select(*accounts.RECORD_COLUMNS), table_path, checkpoint, trigger)
+    """Store each (topic, partition, offset) once, however late it is read.  A
+    record read twice is an exact copy, timestamp included."""
+    rows = records.select(*accounts.RECORD_COLUMNS)
+    return append_new_rows(rows, accounts.RECORD_ID, "timestamp", table_path, checkpoint, trigger)
 
 
 def route_accounts(
     records: DataFrame,
     allowed: DataFrame,
     checkpoint: str,
-    out_path: str | None = None,
+    out_path: str,
     kafka_options: dict[str, str] | None = None,
     out_topic: str = "second-topic",
-    delay: str = "10 minutes",
     trigger: dict | None = None,
 ) -> StreamingQuery:
     """Forward distinct records whose stripped key is an allowed account.
 
-    The forwarded value is a JSON envelope of the source record.  Input
-    offsets are committed to the checkpoint only after the sink has written
-    the batch, so delivery is at least once to a topic and exactly once to
-    the file sink used when no broker is configured.
+    Every forwarded record is stored under ``out_path``, which tells copies
+    however late they come.  With ``kafka_options`` the batch also goes to
+    ``out_topic``, each value a JSON envelope of the source record.  Input
+    offsets are committed to the checkpoint only after both, so delivery to
+    the topic is at least once: a replayed batch is sent again.
     """
-    deduped = records.withWatermark("timestamp", delay).dropDuplicates(accounts.RECORD_ID + ["timestamp"])
-    forwarded = accounts.filter_allowlist(deduped, allowed)
-    envelopes = accounts.envelope(forwarded)
-    if kafka_options is not None:
-        return (
-            envelopes.writeStream.format("kafka")
-            .options(**kafka_options)
-            .option("topic", out_topic)
-            .option("kafka.retries", "10")
-            .option("checkpointLocation", checkpoint)
-            .trigger(**(trigger or {"processingTime": "5 seconds"}))
-            .start()
-        )
-    return append_to_table(envelopes, out_path, checkpoint, trigger or LIVE)
+
+    def forward(batch: DataFrame, batch_id: int) -> None:
+        chosen = accounts.filter_allowlist(batch.select(*accounts.RECORD_COLUMNS), allowed)
+        new = write_new_rows(chosen, accounts.RECORD_ID, "timestamp", out_path, batch_id)
+        if kafka_options is not None:
+            sink = accounts.envelope(new).write.format("kafka").options(**kafka_options)
+            sink.option("topic", out_topic).option("kafka.retries", "10").save()
+
+    return for_each_batch(records, forward, checkpoint, trigger or {"processingTime": "5 seconds"})
 
 
 def read_forwarded(spark: SparkSession, out_path: str) -> DataFrame:
-    """Decode forwarded envelopes back into record columns."""
-    raw = spark.read.parquet(out_path)
-    return raw.select(accounts.open_envelope("value").alias("r")).select("r.*")
+    """The forwarded records."""
+    return landed_rows(spark, out_path)

@@ -11,16 +11,19 @@ BATCH_COL = "batch_id"
 _BATCH_DIR = re.compile(r"/batch_id=(\d+)/")
 
 
-def write_batch(df: DataFrame, root: str, batch_id: int, fmt: str = "parquet", coalesce: int | None = None) -> None:
+def write_batch(
+    df: DataFrame, root: str, batch_id: int, fmt: str = "parquet", coalesce: int | None = None, within: list[str] = ()
+) -> None:
     """Write one micro-batch's rows under ``root/batch_id=<id>``, replacing
-    only that folder, so a replayed batch leaves one copy."""
+    only that folder, so a replayed batch leaves one copy.  ``within`` names
+    columns whose values are folders around it."""
     out = df.withColumn(BATCH_COL, F.lit(batch_id).cast("long"))
     if coalesce:
         out = out.coalesce(coalesce)
     (
         out.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(BATCH_COL)
+        .partitionBy(*within, BATCH_COL)
         .format(fmt)
         .save(root)
     )

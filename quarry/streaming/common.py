@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from quarry.streaming.batches import BATCH_COL, read_batches, write_batch
+
 # Live jobs fire every second; replays of a finished folder use availableNow.
 LIVE = {"processingTime": "1 second"}
 REPLAY = {"availableNow": True}
@@ -23,6 +26,39 @@ def append_to_table(stream: DataFrame, table_path: str, checkpoint: str, trigger
     )
 
 
+def append_new_rows(
+    stream: DataFrame, key: list[str], time_col: str, table_path: str, checkpoint: str, trigger: dict | None = None
+) -> StreamingQuery:
+    """Land one row per ``key``, however late a row or a copy of it arrives.
+
+    Copies share ``time_col``, so a batch is compared only with what other
+    batches stored for the same days.  A replayed batch rewrites its own rows.
+    Read the table with :func:`landed_rows`.
+    """
+
+    def land(batch: DataFrame, batch_id: int) -> None:
+        write_new_rows(batch, key, time_col, table_path, batch_id)
+
+    return for_each_batch(stream, land, checkpoint, trigger)
+
+
+def write_new_rows(batch: DataFrame, key: list[str], time_col: str, table_path: str, batch_id: int) -> DataFrame:
+    """Store the rows of a batch whose key no other batch has stored, and return them."""
+    spark, schema = batch.sparkSession, ", ".join(f"`{name}` {kind}" for name, kind in batch.dtypes)
+    rows = batch.dropDuplicates(key).withColumn("day", F.to_date(time_col).cast("string"))
+    days = [row["day"] for row in rows.select("day").distinct().collect()]  # few, whatever the number of rows
+    earlier = read_batches(spark, table_path, f"{schema}, day string").where(F.col("day").isin(days))
+    earlier = earlier.where(F.col(BATCH_COL) != batch_id).select(*key)
+    write_batch(rows.join(earlier, key, "left_anti"), table_path, batch_id, within=["day"])
+    stored = read_batches(spark, table_path, f"{schema}, day string").where(F.col(BATCH_COL) == batch_id)
+    return stored.select(*batch.columns)
+
+
+def landed_rows(spark: SparkSession, table_path: str) -> DataFrame:
+    """The rows that :func:`append_new_rows` stored."""
+    return spark.read.parquet(table_path).drop("day", BATCH_COL)
+
+
 def for_each_batch(stream: DataFrame, fn, checkpoint: str, trigger: dict | None = None, mode: str = "append") -> StreamingQuery:
     """Run ``fn(batch_df, batch_id)`` per micro-batch under a checkpoint."""
     return (

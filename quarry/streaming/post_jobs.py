@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.window import Window
 
 from quarry.functions.strings import utf16_length
 from quarry.operators import text, windows
@@ -15,7 +16,7 @@ from quarry.streaming.common import append_to_table, for_each_batch
 
 TAG_PANES = "hashtag string, s bigint, n bigint"
 LENGTH_PANES = "s bigint, posts bigint, total_chars bigint, max_chars bigint"
-ARCHIVE_COUNTS = "rows bigint, exceeded boolean, total bigint"
+ARCHIVE_COUNTS = "rows bigint, exceeded boolean, total bigint, cut bigint"
 
 
 def ingest_posts(posts: DataFrame, table_path: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
@@ -72,44 +73,33 @@ def capped_archive(
     posts: DataFrame, archive_root: str, checkpoint: str, max_rows: int = 100, trigger: dict | None = None
 ) -> StreamingQuery:
     """Archive whole arrival seconds, in order, until more than ``max_rows``
-    rows are archived; the second that crosses the cap is archived whole.
-
-    Rows go to ``archive_root/batch=<epoch second>`` as JSON text lines (post
-    texts can hold newlines).  The running total is kept per batch id under
-    ``archive_root/_counts`` and read back from the newest earlier id, so it
-    survives restarts and a replayed batch rewrites the same folders.  The
-    caller stops the query once :func:`archive_exceeded` is true.
+    rows are archived; the second that crosses the cap is archived whole, also
+    where some of its posts only come in later batches.
+
+    Rows go to ``archive_root/batch=<epoch second>/batch_id=<id>`` as JSON text
+    lines (post texts can hold newlines), so batches never replace each other's
+    rows and a replayed batch replaces its own.  The running total and the
+    second of the cut are kept per batch id under ``archive_root/_counts`` and
+    read back from the newest earlier id.  The caller stops the query once
+    :func:`archive_exceeded` is true.
     """
     spark = posts.sparkSession
     counts_root = f"{archive_root}/_counts"
 
     def archive(batch: DataFrame, batch_id: int) -> None:
-        # The newest earlier counts row carries the running total and whether
-        # the cap was crossed, so a batch reads one small row, not the history.
         prior = _newest_counts(spark, counts_root, before=batch_id)
-        done = prior.total if prior is not None else 0
-        if prior is not None and prior.exceeded:
-            return
+        done, cut = (prior.total, prior.cut) if prior is not None else (0, None)
         rows = batch.withColumn("batch", arrival_second("posted_at"))
-        # One small row per second of this batch decides where the cap falls.
-        per_second = sorted(rows.groupBy("batch").count().collect())
-        total, cut = done, None
-        for second, n in per_second:
-            total += n
-            if total > max_rows:
-                cut = second
-                break
+        if cut is None:
+            # A running sum over the seconds of this batch tells where the cap falls.
+            upto = F.sum("count").over(Window.orderBy("batch"))
+            per_second = rows.groupBy("batch").count().withColumn("upto", upto + done)
+            cut = per_second.where(F.col("upto") > max_rows).agg(F.min("batch")).first()[0]
         keep = rows if cut is None else rows.where(F.col("batch") <= cut)
-        if per_second:
-            lines = keep.select(F.to_json(F.struct("seq", "posted_at", "text"), JSON_OPTIONS).alias("value"), "batch")
-            (
-                lines.write.mode("overwrite")
-                .option("partitionOverwriteMode", "dynamic")
-                .partitionBy("batch")
-                .text(archive_root)
-            )
-        archived = total - done if cut is not None else sum(n for _, n in per_second)
-        row = (archived, cut is not None, done + archived)
+        lines = keep.select(F.to_json(F.struct("seq", "posted_at", "text"), JSON_OPTIONS).alias("value"), "batch")
+        write_batch(lines, archive_root, batch_id, fmt="text", within=["batch"])
+        archived = keep.count()
+        row = (archived, cut is not None, done + archived, cut)
         write_batch(spark.createDataFrame([row], ARCHIVE_COUNTS), counts_root, batch_id)
 
     return for_each_batch(posts, archive, checkpoint, trigger)

@@ -10,7 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from quarry.operators import alerts, weblogs, windows
 from quarry.streaming.batches import BATCH_COL, batch_ids, read_batch, read_batches, write_batch
-from quarry.streaming.common import append_to_table, for_each_batch
+from quarry.streaming.common import append_new_rows, append_to_table, for_each_batch
 
 URL_PANES = "url string, s bigint, n bigint"
 STATUS_PANES = "s bigint, success bigint, error bigint"
@@ -23,13 +23,11 @@ def ingest_log(lines: DataFrame, table_path: str, checkpoint: str, trigger: dict
     return append_to_table(lines.select("seq", "arrived_at", "line"), table_path, checkpoint, trigger)
 
 
-def dedupe_log(
-    lines: DataFrame, table_path: str, checkpoint: str, delay: str = "10 minutes", trigger: dict | None = None
-) -> StreamingQuery:
-    """Land each ``seq`` once.  Re-deliveries repeat the arrival time, so the
-    de-duplication key includes it and the watermark bounds the state."""
-    deduped = lines.withWatermark("arrived_at", delay).dropDuplicates(["seq", "arrived_at"])
-    return append_to_table(deduped.select("seq", "arrived_at", "line"), table_path, checkpoint, trigger)
+def dedupe_log(lines: DataFrame, table_path: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
+    """Land each ``seq`` once, however late it arrives.  Re-deliveries repeat
+    the arrival time."""
+    rows = lines.select("seq", "arrived_at", "line")
+    return append_new_rows(rows, ["seq"], "arrived_at", table_path, checkpoint, trigger)
 
 
 def hourly_status_counts(
@@ -96,6 +94,13 @@ def agent_report(lines: DataFrame, report_root: str, checkpoint: str, trigger: d
 AGENT_REPORT = "second timestamp, agent string, count bigint"
 
 
+def read_agent_report(spark: SparkSession, report_root: str) -> DataFrame:
+    """Requests per second and agent over all batches; a second whose lines
+    came in several batches is one row per agent."""
+    parts = read_batches(spark, report_root, AGENT_REPORT, fmt="json")
+    return parts.groupBy("second", "agent").agg(F.sum("count").alias("count"))
+
+
 def url_panes(lines: DataFrame, panes_root: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
     """Requests per strict URL and arrival second, one pane table per batch.
 

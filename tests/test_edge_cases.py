@@ -6,11 +6,12 @@ Log lines, keys and posts below are made up for the tests.
 from __future__ import annotations
 
 import datetime as dt
+import time
 
 from pyspark.sql import functions as F
 
 from quarry.functions.strings import split_keep_leading, strip_low, utf16_length, word_tokens
-from quarry.operators import accounts, alerts, graph, sessions, tables, text, weblogs, windows
+from quarry.operators import accounts, alerts, graph, recommend, sessions, tables, text, weblogs, windows
 from quarry.sources import files
 
 UTC = dt.timezone.utc
@@ -232,3 +233,28 @@ def test_separation_from_a_node_without_links(spark):
 def test_pagerank_of_a_graph_without_links_is_empty(spark):
     edges = spark.createDataFrame([], "src bigint, dst bigint")
     assert graph.pagerank(edges).count() == 0
+
+
+def test_long_runs_of_separators_split_fast(spark):
+    lines = spark.createDataFrame([("-" * 100_000 + "a",), ("b" + "-" * 100_000,)], "value string")
+    start = time.perf_counter()
+    assert [r[0] for r in lines.select(word_tokens("value")).collect()] == [["", "a"], ["b"]]
+    assert time.perf_counter() - start < 5
+
+
+def test_movie_that_all_rated_zero_has_no_similarity(spark):
+    ratings = spark.createDataFrame(
+        [(u, m, 0.0 if m == 1 else 3.0) for u in range(3) for m in (1, 2)], "user_id long, movie_id long, rating double"
+    )
+    pairs = recommend.similar_movies(ratings, min_co_raters=2).collect()
+    assert [(r["co_raters"], r["similarity"]) for r in pairs] == [(3, None)]
+
+
+def test_global_rank_without_exchange_reuse(spark):
+    rows = spark.range(5000).select("id", F.rand(1).alias("x"), F.rand(2).alias("other"))
+    spark.conf.set("spark.sql.exchange.reuse", "false")
+    try:
+        ranked = recommend.global_rank(rows, [F.col("x")], partitions=7)
+        assert ranked.select("rank").distinct().count() == 5000
+    finally:
+        spark.conf.unset("spark.sql.exchange.reuse")

@@ -14,8 +14,8 @@ import shutil
 from pyspark.sql import functions as F
 
 from quarry.operators import sessions, weblogs, windows
-from quarry.streaming import post_jobs, session_jobs, sources, weblog_jobs
-from quarry.streaming.common import REPLAY
+from quarry.streaming import account_jobs, post_jobs, session_jobs, sources, weblog_jobs
+from quarry.streaming.common import REPLAY, landed_rows
 from tests.compare import normalized
 
 UTC = dt.timezone.utc
@@ -234,3 +234,55 @@ def test_batch_helpers_on_missing_and_gapped_roots(spark, scratch):
     write_batch(spark.createDataFrame([(99,)], schema), root, 2)  # a replayed batch replaces its folder
     assert batch_ids(spark, root, schema) == [0, 2, 10]
     assert [r.n for r in read_batch(spark, root, schema, 2).collect()] == [99]
+
+
+def _posts(seconds: list[int]) -> list[tuple]:
+    return [(i, BASE + dt.timedelta(seconds=s, microseconds=i), f"post {i}") for i, s in enumerate(seconds)]
+
+
+def _archive(spark, folder: str, batches: list[list[tuple]]) -> set:
+    _write_files(spark, f"{folder}/in", batches, "seq bigint, posted_at timestamp, text string")
+    stream = sources.stream_files(spark, f"{folder}/in", sources.POST_SCHEMA, max_files_per_trigger=1)
+    post_jobs.capped_archive(stream, f"{folder}/out", f"{folder}/ckpt", max_rows=6, trigger=REPLAY).awaitTermination()
+    return {row["seq"] for row in post_jobs.read_archive(spark, f"{folder}/out").collect()}
+
+
+def test_archive_keeps_seconds_that_span_batches(spark, scratch):
+    rows = _posts([0, 0, 0, 1, 1, 2, 2, 2, 3, 3])
+    whole = _archive(spark, f"{scratch}/one", [rows])
+    assert whole == set(range(8))
+    assert _archive(spark, f"{scratch}/two", [rows[:2], rows[2:]]) == whole
+    assert _archive(spark, f"{scratch}/three", [rows[:4], rows[4:7], rows[7:]]) == whole
+
+
+def test_agent_report_merges_a_second_that_spans_batches(spark, scratch):
+    rows = [(i, BASE, _line(i, 200)) for i in range(5)]
+    _write_files(spark, f"{scratch}/in", [rows[:2], rows[2:]], LOG_SCHEMA)
+    stream = sources.stream_files(spark, f"{scratch}/in", sources.ACCESS_LOG_SCHEMA, max_files_per_trigger=1)
+    weblog_jobs.agent_report(stream, f"{scratch}/out", f"{scratch}/ckpt", REPLAY).awaitTermination()
+    assert [r["count"] for r in weblog_jobs.read_agent_report(spark, f"{scratch}/out").collect()] == [5]
+
+
+def test_late_lines_land_and_late_copies_do_not(spark, scratch):
+    hours = [dt.timedelta(hours=h) for h in (5, 9, 1)]
+    rows = [(i, BASE + h, _line(i, 200)) for i, h in enumerate(hours)]
+    _write_files(spark, f"{scratch}/in", [[rows[0], rows[0]], [rows[1]], [rows[2], rows[0]]], LOG_SCHEMA)
+    stream = sources.stream_files(spark, f"{scratch}/in", sources.ACCESS_LOG_SCHEMA, max_files_per_trigger=1)
+    weblog_jobs.dedupe_log(stream, f"{scratch}/out", f"{scratch}/ckpt", trigger=REPLAY).awaitTermination()
+    assert sorted(r["seq"] for r in landed_rows(spark, f"{scratch}/out").collect()) == [0, 1, 2]
+
+
+def test_routing_forwards_lagging_partitions_once(spark, scratch):
+    # Made-up accounts.
+    schema = "key binary, value binary, topic string, partition int, offset bigint, timestamp timestamp"
+    rows = [
+        (b'"12345"', b"{}", "t", p, o, BASE + dt.timedelta(hours=h))
+        for p, o, h in [(0, 1, 9), (0, 2, 10), (1, 1, 2), (0, 1, 9)]
+    ]
+    _write_files(spark, f"{scratch}/in", [rows[:2], rows[2:]], schema)
+    records = sources.stream_keyed_records(spark, f"{scratch}/in", max_files_per_trigger=1)
+    allowed = spark.createDataFrame([("12345",)], "account string")
+    query = account_jobs.route_accounts(records, allowed, f"{scratch}/ckpt", f"{scratch}/out", trigger=REPLAY)
+    query.awaitTermination()
+    found = account_jobs.read_forwarded(spark, f"{scratch}/out").collect()
+    assert sorted((r["partition"], r["offset"]) for r in found) == [(0, 1), (0, 2), (1, 1)]
