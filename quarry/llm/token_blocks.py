@@ -41,7 +41,7 @@ BLOCK_SCHEMA = (
 )
 
 #: Encoded words that a Python worker remembers; it forgets all of them beyond that.
-_REMEMBERED = 1_000_000
+_REMEMBERED = 600_000
 
 
 class WordEncoder:
