@@ -48,4 +48,4 @@ def route_accounts(
 
 def read_forwarded(spark: SparkSession, out_path: str) -> DataFrame:
     """The forwarded records."""
-    return landed_rows(spark, out_path)
+    return landed_rows(spark, out_path, accounts.ENVELOPE_SCHEMA)

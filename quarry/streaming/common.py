@@ -54,9 +54,9 @@ def write_new_rows(batch: DataFrame, key: list[str], time_col: str, table_path:
     return stored.select(*batch.columns)
 
 
-def landed_rows(spark: SparkSession, table_path: str) -> DataFrame:
-    """The rows that :func:`append_new_rows` stored."""
-    return spark.read.parquet(table_path).drop("day", BATCH_COL)
+def landed_rows(spark: SparkSession, table_path: str, schema: str) -> DataFrame:
+    """The rows of ``schema`` that :func:`append_new_rows` stored; none before the first."""
+    return read_batches(spark, table_path, f"{schema}, day string").drop("day", BATCH_COL)
 
 
 def for_each_batch(stream: DataFrame, fn, checkpoint: str, trigger: dict | None = None, mode: str = "append") -> StreamingQuery:

@@ -269,14 +269,14 @@ def test_late_lines_land_and_late_copies_do_not(spark, scratch):
     _write_files(spark, f"{scratch}/in", [[rows[0], rows[0]], [rows[1]], [rows[2], rows[0]]], LOG_SCHEMA)
     stream = sources.stream_files(spark, f"{scratch}/in", sources.ACCESS_LOG_SCHEMA, max_files_per_trigger=1)
     weblog_jobs.dedupe_log(stream, f"{scratch}/out", f"{scratch}/ckpt", trigger=REPLAY).awaitTermination()
-    assert sorted(r["seq"] for r in landed_rows(spark, f"{scratch}/out").collect()) == [0, 1, 2]
+    assert sorted(r["seq"] for r in landed_rows(spark, f"{scratch}/out", LOG_SCHEMA).collect()) == [0, 1, 2]
 
 
 def test_routing_forwards_lagging_partitions_once(spark, scratch):
     # Made-up accounts.
     schema = "key binary, value binary, topic string, partition int, offset bigint, timestamp timestamp"
     rows = [
-        (b'"12345"', b"{}", "t", p, o, BASE + dt.timedelta(hours=h))
+        (b'"12345"', b"{}", "first_topic", p, o, BASE + dt.timedelta(hours=h))
         for p, o, h in [(0, 1, 9), (0, 2, 10), (1, 1, 2), (0, 1, 9)]
     ]
     _write_files(spark, f"{scratch}/in", [rows[:2], rows[2:]], schema)
