@@ -12,6 +12,7 @@ from quarry.operators import alerts, weblogs, windows
 from quarry.streaming.batches import BATCH_COL, batch_ids, read_batch, read_batches, write_batch
 from quarry.streaming.common import append_new_rows, append_to_table, for_each_batch
 
+LOG_LINES = "seq bigint, arrived_at timestamp, line string"
 URL_PANES = "url string, s bigint, n bigint"
 STATUS_PANES = "s bigint, success bigint, error bigint"
 ALERTS = "tick timestamp, success bigint, error bigint, ratio double"
