@@ -9,7 +9,8 @@ states and a checksum, so that reading can start or be verified at each of them.
 
 A folder of this format holds three Parquet tables: ``frequencies`` (``token,
 frequency``, which sum to 2^20), ``blocks`` and ``parts`` (``part, tokens_before``).
-Blocks are in ascending document order by ``part`` and ``block``.
+Blocks are in ascending document order by ``part`` and ``block``; ``inside`` counts
+the ids of earlier blocks of the same part.
 """
 
 from __future__ import annotations
@@ -36,12 +37,12 @@ SCALE_BITS = 20
 LOWEST_STATE = 1 << 31
 
 BLOCK_SCHEMA = (
-    "part int, block int, doc_ids array<long>, lengths array<int>, n_tokens int, lanes int, rows_apart int, "
+    "part int, block int, inside long, doc_ids array<long>, lengths array<int>, n_tokens int, lanes int, rows_apart int, "
     "words binary, states binary, word_at array<int>, crc32 array<long>"
 )
 
 #: Encoded words that a Python worker remembers; it forgets all of them beyond that.
-_REMEMBERED = 600_000
+_REMEMBERED = 1_000_000
 
 
 class WordEncoder:
@@ -252,11 +253,11 @@ def write_token_blocks(docs: DataFrame, tokenizer_file: str, path: str, block_to
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         coder, part, number = Coder(frequencies), TaskContext.get().partitionId(), 0
-        doc_ids, texts, size = [], [], 0
+        doc_ids, texts, size, inside = [], [], 0, 0
 
         def block() -> pa.RecordBatch:
             made = coder.encode(np.concatenate(texts))
-            made |= {"part": part, "block": number, "doc_ids": doc_ids, "lengths": [len(t) for t in texts]}
+            made |= {"part": part, "block": number, "inside": inside, "doc_ids": doc_ids, "lengths": [len(t) for t in texts]}
             return pa.RecordBatch.from_pylist([made], schema=arrow)
 
         for batch in batches:
@@ -266,7 +267,7 @@ def write_token_blocks(docs: DataFrame, tokenizer_file: str, path: str, block_to
                 size += len(texts[-1])
                 if size >= block_tokens:
                     yield block()
-                    doc_ids, texts, size, number = [], [], 0, number + 1
+                    doc_ids, texts, size, number, inside = [], [], 0, number + 1, inside + size
         if texts:
             yield block()
 
@@ -305,14 +306,12 @@ def read_token_blocks(spark: SparkSession, path: str) -> DataFrame:
         return run
 
     blocks = spark.read.schema(BLOCK_SCHEMA).parquet(f"{path}/blocks")
-    earlier = Window.partitionBy("part").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
-    starts = (
-        blocks.select("part", "block", F.coalesce(F.sum("n_tokens").over(earlier), F.lit(0)).alias("inside"))
-        .join(spark.read.parquet(f"{path}/parts"), "part")
-        .select("part", "block", (F.col("tokens_before") + F.col("inside")).alias("before"))
+    placed = blocks.join(spark.read.parquet(f"{path}/parts"), "part").select(
+        "part",
+        "block",
+        (F.col("tokens_before") + F.col("inside")).alias("before"),
+        *(c for c in blocks.columns if c not in ("part", "block", "inside")),
     )
-    rest = [c for c in blocks.columns if c not in ("part", "block")]
-    placed = blocks.join(starts, ["part", "block"]).select("part", "block", "before", *rest)
     return map_columns(placed, "doc_id long, start long, n_tokens long, ids_crc32 long", make, rows=1)
 
 
