@@ -134,7 +134,7 @@ def test_long_runs_link_what_is_connected():
 def test_contamination_word_by_word(spark, docs, none):
     texts = made_up_texts()
     items = [(0, " ".join(texts[20].split()[:14]) if len(texts[20].split()) > 14 else texts[20]), (1, texts[30]), (2, "Bridge"),
-             (3, "quiet, garden"), (4, None), (5, ""), (None, "river"), (10, texts[30])]
+             (3, "quiet, garden"), (4, None), (5, ""), (None, "river"), (10, texts[30])]
     benchmark = spark.createDataFrame(items, "item_id long, text string")
     found = by_id(decontamination.contaminated(docs, benchmark))
 
@@ -291,7 +291,7 @@ def test_licences(spark):
     found = licenses.licensed(docs, licenses.train(spark)).collect()
     assert sorted((r["doc_id"], r["licences"]) for r in found) == [
         (1, ["BSD"]), (2, []), (3, []), (4, []), (5, ["MIT"]), (5, ["MIT"]), (7, []),
-    ]
+    ]
 
 
 def test_digest_of_items_is_that_of_their_ids(spark, sf0001):
