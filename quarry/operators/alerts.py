@@ -40,12 +40,29 @@ def alerts_with_cooldown(breaches: DataFrame, cooldown: int = 10, bucket: int =
     """Alert on the first breach, then on each breach more than ``cooldown``
     seconds after the last *alert*.
 
-    Breach ticks separated by more than ``cooldown`` seconds start an
-    *episode*; the first tick of an episode always alerts, so episodes are
-    independent and are scanned in parallel, one ``applyInPandas`` group per
-    episode.  Episode starts are found per hour bucket with ``lag`` and
-    stitched across buckets through a per-bucket table, so no task orders
-    the whole time line.  An episode holds at most one row per second.
+    The first tick of an episode (see :func:`episodes`) always alerts, so
+    episodes are independent and are scanned in parallel, one
+    ``applyInPandas`` group per episode of at most one row per second.
+    """
+    rows = episodes(breaches, cooldown, bucket)
+    # Episodes are spread with an explicit partition count: adaptive execution
+    # sizes partitions by bytes and would pack these few, CPU-bound Python
+    # groups into one task.  The grouping reuses this partitioning.
+    parts = int(breaches.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return (
+        rows.select("_episode", "_t", "tick", "success", "error", "ratio")
+        .repartition(parts, "_episode")
+        .groupBy("_episode")
+        .applyInPandas(_scan_alerts(cooldown), "tick timestamp, success bigint, error bigint, ratio double")
+    )
+
+
+def episodes(breaches: DataFrame, cooldown: int = 10, bucket: int = EPISODE_BUCKET) -> DataFrame:
+    """Add the epoch second ``_t`` of each breach and the first one of its
+    ``_episode``: a series of breaches at most ``cooldown`` seconds apart.
+
+    Episode starts are found per hour bucket with ``lag`` and stitched across
+    buckets through a per-bucket table, so no task orders the whole time line.
     """
     rows = breaches.withColumn("_t", F.unix_seconds("tick")).withColumn(
         "_b", F.floor(F.col("_t") / F.lit(bucket)).cast("long")
@@ -74,16 +91,36 @@ def alerts_with_cooldown(breaches: DataFrame, cooldown: int = 10, bucket: int =
         F.col("_t") - F.col("_prev") > cooldown
     )
     upto = in_bucket.rowsBetween(Window.unboundedPreceding, 0)
-    rows = rows.withColumn(
+    return rows.withColumn(
         "_episode", F.coalesce(F.max(F.when(is_start, F.col("_t"))).over(upto), F.col("_carried"))
     )
-    # Episodes are spread with an explicit partition count: adaptive execution
-    # sizes partitions by bytes and would pack these few, CPU-bound Python
-    # groups into one task.  The grouping reuses this partitioning.
-    parts = int(breaches.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
+def incident_report(breaches: DataFrame, errors: DataFrame, window: int = 3600, quiet: int = 10) -> DataFrame:
+    """One row per incident, a series of breaches at most ``quiet`` seconds apart.
+
+    ``errors`` counts the errors per second and URL (``s, url, error``).  An
+    incident has all that any of its ticks counted, those of the ``window``
+    seconds before its start included; they are found by the hours it covers.
+    """
+    incidents = episodes(breaches, quiet).groupBy(F.col("_episode").alias("start")).agg(F.max("_t").alias("end"))
+    covered = F.sequence(F.expr(f"(start - {window}) div 3600"), F.expr("(end - 1) div 3600"))
+    per_url = (
+        incidents.withColumn("hour", F.explode(covered))
+        .join(errors.withColumn("hour", F.expr("s div 3600")), "hour")
+        .where((F.col("s") >= F.col("start") - window) & (F.col("s") < F.col("end")))
+        .groupBy("start", "end", "url")
+        .agg(F.sum("error").alias("n"))
+    )
+    worst = F.min(F.struct((-F.col("n")).alias("less"), "url"))
     return (
-        rows.select("_episode", "_t", "tick", "success", "error", "ratio")
-        .repartition(parts, "_episode")
-        .groupBy("_episode")
-        .applyInPandas(_scan_alerts(cooldown), "tick timestamp, success bigint, error bigint, ratio double")
+        per_url.groupBy("start", "end")
+        .agg(F.sum("n").alias("errors"), worst.alias("worst"))
+        .select(
+            F.timestamp_seconds("start").alias("started_at"),
+            F.timestamp_seconds("end").alias("ended_at"),
+            "errors",
+            F.col("worst.url").alias("worst_url"),
+            (-F.col("worst.less")).alias("worst_url_errors"),
+        )
     )

@@ -29,9 +29,50 @@ def session_input(parsed_logs: DataFrame) -> DataFrame:
     return parsed_logs.select(key.alias("ip"), "arrived_at", "seq", url.alias("url"))
 
 
+#: A session, or the part of it that some of its rows make up.  Times are epoch microseconds.
+FRAGMENT = "ip string, start bigint, end bigint, requests bigint, firsts array<struct<t:bigint,seq:bigint,url:string>>"
+
+
 def sessionize(rows: DataFrame, gap: int = 300, max_urls: int = 10, bucket: int = SESSION_BUCKET) -> DataFrame:
     """One row per session: ``ip, session_start, session_end, requests, urls``
     where ``urls`` are the first ``max_urls`` URLs in order, repeats kept."""
+    return as_sessions(session_fragments(rows, gap, max_urls, bucket))
+
+
+def as_sessions(fragments: DataFrame) -> DataFrame:
+    return fragments.select(
+        "ip",
+        F.timestamp_micros("start").alias("session_start"),
+        F.timestamp_micros("end").alias("session_end"),
+        "requests",
+        F.transform("firsts", lambda x: x["url"]).alias("urls"),
+    )
+
+
+def merge_fragments(fragments: DataFrame, gap: int = 300, max_urls: int = 10) -> DataFrame:
+    """Join a key's :data:`FRAGMENT` rows that overlap or lie at most ``gap`` apart.
+
+    Fragments of any split of the rows merge to the sessions of all rows: the
+    end of one is always a row within ``gap`` of the next.
+    """
+    order = Window.partitionBy("ip").orderBy("start", "end")
+    reached = F.max("end").over(order.rowsBetween(Window.unboundedPreceding, -1))
+    opened = F.when(reached.isNull() | (F.col("start") - reached > gap * 1_000_000), F.col("start"))
+    session = F.max("_opened").over(order.rowsBetween(Window.unboundedPreceding, 0))
+    return (
+        fragments.withColumn("_opened", opened)
+        .withColumn("_session", session)
+        .groupBy("ip", F.col("_session").alias("start"))
+        .agg(
+            F.max("end").alias("end"),
+            F.sum("requests").alias("requests"),
+            F.slice(F.array_sort(F.flatten(F.collect_list("firsts"))), 1, max_urls).alias("firsts"),
+        )
+    )
+
+
+def session_fragments(rows: DataFrame, gap: int = 300, max_urls: int = 10, bucket: int = SESSION_BUCKET) -> DataFrame:
+    """The sessions of ``rows`` as :data:`FRAGMENT` rows."""
     gap_us = gap * 1_000_000
     df = rows.select(
         F.col("ip").isNull().alias("_kn"),
@@ -79,7 +120,7 @@ def sessionize(rows: DataFrame, gap: int = 300, max_urls: int = 10, bucket: int
     # can be among the session's first max_urls overall.
     pos = Window.partitionBy(*keys, "_b", "_start").orderBy("_t", "seq")
     df = df.withColumn("_pos", F.row_number().over(pos))
-    first = F.when(F.col("_pos") <= max_urls, F.struct(F.col("_t"), F.col("seq"), F.col("url")))
+    first = F.when(F.col("_pos") <= max_urls, F.struct(F.col("_t").alias("t"), F.col("seq"), F.col("url")))
     parts = df.groupBy(*keys, "_start", "_b").agg(
         F.first("ip", ignorenulls=True).alias("ip"),
         F.count(F.lit(1)).alias("_n"),
@@ -98,10 +139,10 @@ def sessionize(rows: DataFrame, gap: int = 300, max_urls: int = 10, bucket: int
     )
     return sessions.select(
         "ip",
-        F.timestamp_micros("_start").alias("session_start"),
-        F.timestamp_micros("_end").alias("session_end"),
+        F.col("_start").alias("start"),
+        F.col("_end").alias("end"),
         F.col("requests").cast("long"),
-        F.transform("_firsts", lambda x: x["url"]).alias("urls"),
+        F.col("_firsts").alias("firsts"),
     )
 
 
@@ -109,10 +150,52 @@ def active_sessions(rows: DataFrame, as_of: dt.datetime, gap: int = 300, max_url
     """Sessions built from rows arriving before ``as_of`` that are still open
     then: their last arrival is at or after ``as_of - gap``."""
     before = rows.where(F.col("arrived_at") < F.lit(as_of))
+    recent = before.where(F.col("arrived_at") >= F.lit(as_of - dt.timedelta(seconds=gap))).select("ip").distinct()
+    # Keys without a recent row have no open session, so their history need not be ordered.
+    before = before.join(recent.withColumnRenamed("ip", "_ip"), F.col("ip").eqNullSafe(F.col("_ip")), "left_semi")
     done = sessionize(before, gap, max_urls)
     return done.where(F.col("session_end") >= F.lit(as_of - dt.timedelta(seconds=gap)))
 
 
+def page_steps(requests: DataFrame, gap: int = 300, bucket: int = SESSION_BUCKET) -> DataFrame:
+    """How often visitors request ``to_page`` right after ``from_page``.
+
+    ``requests`` has ``ip, arrived_at, seq, page``.  The first page of a visit
+    follows NULL, and NULL follows its last.  Neighbours are found per key and
+    hour; only the first and last request of each hour are compared across hours.
+    """
+    ensure_checkpoint_dir(requests.sparkSession)
+    at = F.unix_micros("arrived_at")
+    rows = requests.select(
+        "ip",
+        F.floor(at / F.lit(bucket * 1_000_000)).alias("hour"),
+        F.struct(at.alias("t"), "seq", "page").alias("now"),
+    )
+    in_hour = Window.partitionBy("ip", "hour").orderBy("now")
+    rows = rows.withColumn("before", F.lag("now").over(in_hour)).checkpoint()
+    hours = rows.groupBy("ip", "hour").agg(F.min("now").alias("first"), F.max("now").alias("last"))
+    by_hour = Window.partitionBy("ip").orderBy("hour")
+    pairs = (
+        rows.where("before is not null")
+        .select("before", "now")
+        .union(hours.select(F.lag("last").over(by_hour), "first"))
+        .union(hours.groupBy("ip").agg(F.max("last").alias("last")).select("last", F.lit(None)))
+    )
+    earlier, later, none = F.col("before.page"), F.col("now.page"), F.lit(None).cast("string")
+
+    def step(a, b):
+        return F.struct(a.alias("from_page"), b.alias("to_page"))
+
+    same_visit = F.col("now.t") - F.col("before.t") <= gap * 1_000_000
+    steps = F.when(same_visit, F.array(step(earlier, later))).otherwise(F.array(step(earlier, none), step(none, later)))
+    return (
+        pairs.select(F.inline(steps))
+        .where("from_page is not null or to_page is not null")
+        .groupBy("from_page", "to_page")
+        .agg(F.count(F.lit(1)).alias("steps"))
+    )
+
+
 def length_histogram(sessions: DataFrame) -> DataFrame:
     """Number of sessions per request count."""
     return sessions.groupBy("requests").agg(F.count(F.lit(1)).alias("sessions"))

@@ -147,6 +147,23 @@ def digits_bytes(col: str = "bytes") -> Column:
     return F.when(F.col(col).rlike(r"\A[0-9]+\z"), F.col(col).try_cast("long"))
 
 
+def typed_fields(parsed_logs: DataFrame) -> DataFrame:
+    """Parsed fields with their types.  A field of just '-' has no value and is
+    NULL, as are bytes that are no 64-bit number; nothing is trimmed."""
+    given = {name: F.nullif(F.col(name), F.lit("-")).alias(name) for name in ("remote_user", "referer", "agent")}
+    return parsed_logs.select(
+        "ip",
+        given["remote_user"],
+        event_time("date_time").alias("event_time"),
+        event_time("date_time", use_offset=True).alias("event_time_utc"),
+        url_of("request").alias("url"),
+        parse_int("status").cast("int").alias("status"),
+        digits_bytes().alias("bytes"),
+        given["referer"],
+        given["agent"],
+    )
+
+
 def arrival_hour(col: str = "arrived_at") -> Column:
     return F.date_trunc("hour", F.col(col))
 

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.operators import alerts, sessions, sketches, weblogs, windows
+from quarry.session import ensure_checkpoint_dir
 from quarry.sources.tables import read_table, set_aside
 
 LOG_FIELDS = weblogs.LOG_FIELDS
@@ -120,6 +121,24 @@ def error_ratio_alarm_batch(spark: SparkSession, root: str) -> DataFrame:
     return alerts.alerts_with_cooldown(error_ratio_breaches(spark, root))
 
 
+def error_incident_report(spark: SparkSession, root: str) -> DataFrame:
+    """Each period of excessive server errors, with its start, end and worst URL."""
+    ensure_checkpoint_dir(spark)
+    rows = weblogs.request_urls(weblogs.classify_status(parsed_log(spark, root)))
+    second = weblogs.arrival_second("arrived_at")
+    panes = weblogs.status_totals(rows, [second.alias("s"), F.col("url_strict").alias("url")]).checkpoint()
+    totals = panes.groupBy("s").agg(F.sum("success").alias("success"), F.sum("error").alias("error"))
+    breaches = alerts.error_ratio_breaches(windows.sliding_status_totals(totals))
+    return alerts.incident_report(breaches, panes.where("error > 0").select("s", "url", "error"))
+
+
+def page_click_paths(spark: SparkSession, root: str) -> DataFrame:
+    """Which page visitors request after which, re-delivered lines counted once."""
+    rows = weblogs.parse_access_log(dedupe_access_log(spark, root), on_error="drop").where("ip is not null")
+    page = weblogs.url_of("request", strict=False)
+    return sessions.page_steps(rows.select("ip", "arrived_at", "seq", page.alias("page")))
+
+
 def top_urls_sliding_batch(spark: SparkSession, root: str, window_seconds: int = 300, k: int = 10) -> DataFrame:
     urls = weblogs.request_urls(parsed_log(spark, root))
     panes = windows.key_panes(urls, F.col("url_strict"), "arrived_at", "url")
@@ -322,6 +341,18 @@ alerts(t) AS (
 SELECT tick, success, error, ratio FROM breaches WHERE t IN (SELECT t FROM alerts WHERE t IS NOT NULL)
 """
 
+ERROR_INCIDENT_REPORT_SQL = f"""
+WITH {_BREACH_CTE},
+marked AS (SELECT t, CASE WHEN t - lag(t) OVER (ORDER BY t) <= 10 THEN 0 ELSE 1 END AS opens FROM breaches),
+numbered AS (SELECT t, sum(opens) OVER (ORDER BY t) AS n FROM marked),
+incidents AS (SELECT min(t) AS a, max(t) AS b FROM numbered GROUP BY n),
+per_url AS (SELECT a, b, url_strict AS url, count(*) AS n FROM incidents
+            JOIN l ON l.class = 'ERROR' AND l.s >= a - 3600 AND l.s < b GROUP BY 1, 2, 3)
+SELECT make_timestamp(a * 1000000) AS started_at, make_timestamp(b * 1000000) AS ended_at,
+       CAST(sum(n) AS BIGINT) AS errors, first(url ORDER BY n DESC, url) AS worst_url, max(n) AS worst_url_errors
+FROM per_url GROUP BY a, b
+"""
+
 TOP_URLS_SLIDING_BATCH_SQL = f"""
 WITH {_PARSED_CTE},
 pane AS (SELECT url_strict AS url, s, count(*) AS n FROM l GROUP BY 1, 2),
@@ -357,6 +388,16 @@ sessions AS (
 
 IP_SESSIONS_BATCH_SQL = f"WITH {_SESSION_CTE} SELECT * FROM sessions"
 
+PAGE_CLICK_PATHS_SQL = f"""
+WITH {_PARSED_CTE},
+r AS (SELECT DISTINCT ip, seq, epoch_us(arrived_at) AS us, url_lenient AS page FROM l WHERE parsed AND ip IS NOT NULL),
+g AS (SELECT page, us, lag(us) OVER w AS us0, lag(page) OVER w AS page0, lead(us) OVER w AS us1
+      FROM r WINDOW w AS (PARTITION BY ip ORDER BY us, seq)),
+steps AS (SELECT CASE WHEN us - us0 <= 300000000 THEN page0 END AS from_page, page AS to_page FROM g
+          UNION ALL SELECT page, NULL FROM g WHERE us1 IS NULL OR us1 - us > 300000000)
+SELECT from_page, to_page, count(*) AS steps FROM steps GROUP BY 1, 2
+"""
+
 SESSION_LENGTH_HISTOGRAM_SQL = f"WITH {_SESSION_CTE} SELECT requests, count(*) AS sessions FROM sessions GROUP BY 1"
 
 ACTIVE_SESSIONS_AT_SQL = (

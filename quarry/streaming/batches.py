@@ -54,5 +54,17 @@ def batch_ids(spark: SparkSession, root: str, schema: str, fmt: str = "parquet")
 
 
 def read_batch(spark: SparkSession, root: str, schema: str, batch_id: int, fmt: str = "parquet") -> DataFrame:
-    """The rows one batch wrote; the batch-id filter prunes every other folder."""
-    return read_batches(spark, root, schema, fmt).where(F.col(BATCH_COL) == batch_id)
+    """The rows one batch wrote.  Only its own folder is listed and read."""
+    rows = read_batches(spark, f"{root}/{BATCH_COL}={batch_id}", schema, fmt)
+    return rows.withColumn(BATCH_COL, F.lit(batch_id).cast("long"))
+
+
+def newest_batch(spark: SparkSession, root: str, schema: str, before: int | None = None) -> int | None:
+    """The newest batch id that wrote rows under ``root``, or ``None``.
+
+    With ``before`` only smaller ids count.  Batches follow each other, so the
+    one just before is looked up first; all folders are listed only without it.
+    """
+    if before and read_batch(spark, root, schema, before - 1).inputFiles():
+        return before - 1
+    return max((i for i in batch_ids(spark, root, schema) if before is None or i < before), default=None)

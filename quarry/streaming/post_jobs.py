@@ -11,7 +11,7 @@ from quarry.functions.strings import utf16_length
 from quarry.operators import text, windows
 from quarry.sources.files import JSON_OPTIONS
 from quarry.operators.weblogs import arrival_second
-from quarry.streaming.batches import BATCH_COL, batch_ids, read_batch, read_batches, write_batch
+from quarry.streaming.batches import newest_batch, read_batch, read_batches, write_batch
 from quarry.streaming.common import append_to_table, for_each_batch
 
 TAG_PANES = "hashtag string, s bigint, n bigint"
@@ -107,8 +107,8 @@ def capped_archive(
 
 def _newest_counts(spark: SparkSession, counts_root: str, before: int | None = None):
     """The counts row of the newest batch id (below ``before``), or ``None``."""
-    ids = [i for i in batch_ids(spark, counts_root, ARCHIVE_COUNTS) if before is None or i < before]
-    return read_batch(spark, counts_root, ARCHIVE_COUNTS, ids[-1]).first() if ids else None
+    newest = newest_batch(spark, counts_root, ARCHIVE_COUNTS, before)
+    return None if newest is None else read_batch(spark, counts_root, ARCHIVE_COUNTS, newest).first()
 
 
 def archive_exceeded(spark: SparkSession, archive_root: str) -> bool:

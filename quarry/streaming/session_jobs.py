@@ -1,154 +1,72 @@
-"""Live browsing sessions per client key with bounded keyed state."""
+"""Live browsing sessions, kept as session fragments that merge in any order."""
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from quarry.operators import sessions, weblogs
-from quarry.streaming.batches import read_batches, write_batch
+from quarry.streaming.batches import BATCH_COL, newest_batch, read_batch, read_batches, write_batch
 from quarry.streaming.common import for_each_batch
 
-SNAPSHOT = (
-    "kn boolean, k string, session_start_us bigint, session_end_us bigint, requests bigint, "
-    "urls array<string>, closed boolean"
-)
-STATE = "start_us bigint, last_us bigint, requests bigint, urls array<string>"
-
-
-def _snapshot_frame(kn, k, starts, ends, counts, url_lists, closed) -> pd.DataFrame:
-    """Snapshot rows of one key, built from plain arrays (the cheapest frame
-    construction, which matters with one call per key and micro-batch)."""
-    m = len(starts)
-    urls = np.empty(m, dtype=object)
-    for i, u in enumerate(url_lists):
-        urls[i] = u
-    keys = np.empty(m, dtype=object)
-    keys[:] = k
-    return pd.DataFrame(
-        {
-            "kn": np.full(m, kn, dtype=bool),
-            "k": keys,
-            "session_start_us": np.asarray(starts, dtype=np.int64),
-            "session_end_us": np.asarray(ends, dtype=np.int64),
-            "requests": np.asarray(counts, dtype=np.int64),
-            "urls": urls,
-            "closed": np.asarray(closed, dtype=bool),
-        },
-        copy=False,
-    )
-
-
-def _session_updater(gap_us: int, max_urls: int):
-    def update(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        kn, k = key
-        if state.hasTimedOut:
-            start, last, n, urls = state.get
-            state.remove()
-            yield _snapshot_frame(kn, k, [start], [last], [n], [list(urls)], [True])
-            return
-        parts = list(batches)
-        rows = parts[0] if len(parts) == 1 else pd.concat(parts, ignore_index=True)
-        t_in = rows["t"].to_numpy(dtype=np.int64)
-        order = np.lexsort((rows["seq"].to_numpy(dtype=np.int64), t_in))
-        t = t_in[order]
-        url = rows["url"].to_numpy(dtype=object)[order]
-        # A row opens a session when it follows the previous arrival by more than the gap.
-        opens = np.empty(len(t), dtype=bool)
-        opens[1:] = np.diff(t) > gap_us
-        starts, ends, counts, url_lists, closed = [], [], [], [], []
-        carried = None
-        if state.exists:
-            start, last, n, urls = state.get
-            opens[0] = t[0] - last > gap_us
-            if opens[0]:
-                # The stored session ended before this batch: emit it closed.
-                starts, ends, counts, url_lists, closed = [start], [last], [n], [list(urls)], [True]
-            else:
-                carried = (start, n, list(urls))
-        else:
-            opens[0] = True
-        heads = np.flatnonzero(opens)
-        bounds = np.append(heads, len(t))
-        if carried is not None:
-            start, n, urls = carried
-            stop = int(bounds[0])
-            starts.append(start)
-            ends.append(int(t[stop - 1]))
-            counts.append(n + stop)
-            url_lists.append(urls + url[: max(0, min(stop, max_urls - len(urls)))].tolist())
-            closed.append(stop < len(t))
-        lo, hi = bounds[:-1], bounds[1:]
-        starts.extend(t[lo].tolist())
-        ends.extend(t[hi - 1].tolist())
-        counts.extend((hi - lo).tolist())
-        url_lists.extend(url[a : min(b, a + max_urls)].tolist() for a, b in zip(lo.tolist(), hi.tolist()))
-        closed.extend((hi < len(t)).tolist())
-        state.update((starts[-1], ends[-1], counts[-1], url_lists[-1]))
-        state.setTimeoutTimestamp(ends[-1] // 1000 + gap_us // 1000 + 1)
-        yield _snapshot_frame(kn, k, starts, ends, counts, url_lists, closed)
-
-    return update
+OPEN_SESSIONS = "ip string, session_start timestamp, session_end timestamp, requests bigint, urls array<string>"
 
 
-def session_snapshots(
+def live_sessions(
     lines: DataFrame,
-    snapshots_root: str,
+    root: str,
     checkpoint: str,
     gap: int = 300,
     max_urls: int = 10,
-    delay: str = "10 seconds",
     trigger: dict | None = None,
 ) -> StreamingQuery:
-    """Keep per-key session state (start, last arrival, count, first URLs).
-
-    Each batch writes a snapshot of every session it touched; a session whose
-    key is idle for more than ``gap`` seconds of event time is closed, written
-    once more with ``closed`` set, and its state removed.  The state per key
-    is bounded: four scalars and at most ``max_urls`` URLs.
+    """Keep the sessions of all keys, and publish those now open after each batch.
+
+    A batch's own sessions are merged with those still open before it and
+    stored under ``root/sessions``.  The open ones among them, whose last row is
+    at most ``gap`` seconds before the newest row so far, are published under
+    ``root/open`` and carried to the next batch; the others are closed.  A row
+    that comes late, by however much, is stored as a session of its own and
+    joined to its neighbours by :func:`all_sessions`.
     """
-    rows = sessions.session_input(weblogs.parse_access_log(lines)).select(
-        F.col("ip").isNull().alias("kn"),
-        F.coalesce(F.col("ip"), F.lit("")).alias("k"),
-        F.col("arrived_at"),
-        F.unix_micros("arrived_at").alias("t"),
-        "seq",
-        "url",
-    )
-    snaps = (
-        rows.withWatermark("arrived_at", delay)
-        .groupBy("kn", "k")
-        .applyInPandasWithState(
-            _session_updater(gap * 1_000_000, max_urls),
-            SNAPSHOT,
-            STATE,
-            "update",
-            GroupStateTimeout.EventTimeTimeout,
-        )
-    )
-
-    def store(batch: DataFrame, batch_id: int) -> None:
-        write_batch(batch, snapshots_root, batch_id)
-
-    return for_each_batch(snaps, store, checkpoint, trigger, mode="update")
-
-
-def sessions_from_snapshots(spark: SparkSession, snapshots_root: str) -> DataFrame:
-    """Latest snapshot of every session (closed or still open)."""
-    snaps = read_batches(spark, snapshots_root, SNAPSHOT)
-    latest = snaps.groupBy("kn", "k", "session_start_us").agg(
-        F.max(F.struct("requests", "session_end_us", "urls")).alias("x")
-    )
-    return latest.select(
-        F.when(~F.col("kn"), F.col("k")).alias("ip"),
-        F.timestamp_micros("session_start_us").alias("session_start"),
-        F.timestamp_micros("x.session_end_us").alias("session_end"),
-        F.col("x.requests").alias("requests"),
-        F.col("x.urls").alias("urls"),
-    )
+    stored = f"{root}/sessions"
+
+    def step(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        rows = sessions.session_input(weblogs.parse_access_log(batch))
+        parts = sessions.session_fragments(rows, gap, max_urls)
+        earlier = newest_batch(spark, stored, sessions.FRAGMENT, before=batch_id)
+        if earlier is not None:
+            parts = parts.unionByName(_still_open(read_batch(spark, stored, sessions.FRAGMENT, earlier), gap))
+        write_batch(sessions.merge_fragments(parts, gap, max_urls), stored, batch_id)
+        now_open = _still_open(read_batch(spark, stored, sessions.FRAGMENT, batch_id), gap)
+        write_batch(sessions.as_sessions(now_open), f"{root}/open", batch_id)
+
+    return for_each_batch(lines, step, checkpoint, trigger)
+
+
+def _still_open(stored: DataFrame, gap: int) -> DataFrame:
+    """Sessions of one batch that were open after it.  The session of the newest
+    row is always among them, so the latest end is the time of that row."""
+    newest = stored.agg(F.max("end")).first()[0]
+    return stored.drop(BATCH_COL).where(F.col("end") >= F.lit(newest) - gap * 1_000_000)
+
+
+def open_sessions(spark: SparkSession, root: str) -> DataFrame:
+    """The list of open sessions that the newest batch published."""
+    newest = newest_batch(spark, f"{root}/open", OPEN_SESSIONS)
+    if newest is None:
+        return spark.createDataFrame([], OPEN_SESSIONS)
+    return read_batch(spark, f"{root}/open", OPEN_SESSIONS, newest).drop(BATCH_COL)
+
+
+def all_sessions(spark: SparkSession, root: str, gap: int = 300, max_urls: int = 10) -> DataFrame:
+    """Every session so far, closed or open, with late rows in their place."""
+    parts = read_batches(spark, f"{root}/sessions", sessions.FRAGMENT)
+    ends = parts.groupBy(BATCH_COL).agg(F.max("end").alias("_newest"))
+    last = newest_batch(spark, f"{root}/sessions", sessions.FRAGMENT)
+    # What was open after a batch is part of the next one.
+    closed = F.col("end") < F.col("_newest") - gap * 1_000_000
+    parts = parts.join(ends, BATCH_COL).where(closed | (F.col(BATCH_COL) == F.lit(last)))
+    return sessions.as_sessions(sessions.merge_fragments(parts, gap, max_urls))

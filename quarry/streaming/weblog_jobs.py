@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from quarry.operators import alerts, weblogs, windows
-from quarry.streaming.batches import BATCH_COL, batch_ids, read_batch, read_batches, write_batch
+from quarry.streaming.batches import BATCH_COL, newest_batch, read_batch, read_batches, write_batch
 from quarry.streaming.common import append_new_rows, append_to_table, for_each_batch
 
 LOG_LINES = "seq bigint, arrived_at timestamp, line string"
@@ -24,6 +24,31 @@ def ingest_log(lines: DataFrame, table_path: str, checkpoint: str, trigger: dict
     return append_to_table(lines.select("seq", "arrived_at", "line"), table_path, checkpoint, trigger)
 
 
+LOADED_LOG = (
+    "ip string, remote_user string, event_time timestamp, event_time_utc timestamp, url string, status int, "
+    "bytes bigint, referer string, agent string"
+)
+
+
+def load_log_files(
+    lines: DataFrame, table_root: str, quarantine_root: str, checkpoint: str, trigger: dict | None = None
+) -> StreamingQuery:
+    """Load text lines (``line``) into a typed table, and those that do not
+    parse into a quarantine table.  Both are keyed by batch id, so a batch that
+    runs again after a failure replaces its own rows."""
+
+    def load(batch: DataFrame, batch_id: int) -> None:
+        write_batch(weblogs.typed_fields(weblogs.parse_access_log(batch, on_error="drop")), table_root, batch_id)
+        write_batch(weblogs.bad_lines(batch).select("arrived_at", "line"), quarantine_root, batch_id)
+
+    return for_each_batch(lines, load, checkpoint, trigger)
+
+
+def loaded_log(spark: SparkSession, table_root: str) -> DataFrame:
+    """The typed table that :func:`load_log_files` fills."""
+    return read_batches(spark, table_root, LOADED_LOG).drop(BATCH_COL)
+
+
 def dedupe_log(lines: DataFrame, table_path: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
     """Land each ``seq`` once, however late it arrives.  Re-deliveries repeat
     the arrival time."""
@@ -46,12 +71,13 @@ def hourly_status_counts(
 
 
 def latest_result(spark: SparkSession, result_root: str, schema: str) -> DataFrame:
-    """The table published by the newest batch; its id comes from the file
-    listing, so only that batch's folder is read."""
-    ids = batch_ids(spark, result_root, schema)
-    if not ids:
+    """The table published by the newest batch, ordered by its first columns;
+    the id comes from the file listing, so only that batch's folder is read."""
+    newest = newest_batch(spark, result_root, schema)
+    if newest is None:
         return spark.createDataFrame([], schema)
-    return read_batch(spark, result_root, schema, ids[-1]).drop(BATCH_COL)
+    rows = read_batch(spark, result_root, schema, newest).drop(BATCH_COL)
+    return rows.orderBy(*rows.columns[:3])
 
 
 HOURLY_COUNTS = "window_start timestamp, window_end timestamp, status string, count bigint"
@@ -150,8 +176,8 @@ def _alarm_step(
     the newest smaller batch id (every step writes one), so a batch reads one
     small row, not the history, and a replay of this batch recomputes the
     same rows."""
-    earlier = [i for i in batch_ids(spark, progress_root, PROGRESS) if i < batch_id]
-    prior = read_batch(spark, progress_root, PROGRESS, earlier[-1]).first() if earlier else None
+    earlier = newest_batch(spark, progress_root, PROGRESS, before=batch_id)
+    prior = None if earlier is None else read_batch(spark, progress_root, PROGRESS, earlier).first()
     lo = prior.final_tick if prior is not None else None
     last_alert = prior.last_alert if prior is not None else None
 
@@ -217,8 +243,8 @@ def flush_alarm(spark: SparkSession, state_root: str, window: int = 3600, cooldo
     newest = panes.agg(F.max("s")).first()[0]
     if newest is None:
         return
-    done = batch_ids(spark, f"{state_root}/progress", PROGRESS)
-    batch_id = (done[-1] if done else -1) + 1
+    done = newest_batch(spark, f"{state_root}/progress", PROGRESS)
+    batch_id = 0 if done is None else done + 1
     _alarm_step(
         spark, f"{state_root}/panes", f"{state_root}/alerts", f"{state_root}/progress",
         batch_id, int(newest) + window, window, cooldown,

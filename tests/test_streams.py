@@ -11,6 +11,7 @@ import glob
 import os
 import shutil
 
+import pytest
 from pyspark.sql import functions as F
 
 from quarry.operators import sessions, weblogs, windows
@@ -117,11 +118,64 @@ def test_session_stream_equals_batch(spark, scratch):
     watched, out = f"{scratch}/in", f"{scratch}/sessions"
     _write_files(spark, watched, batches, LOG_SCHEMA)
     stream = sources.stream_files(spark, watched, sources.ACCESS_LOG_SCHEMA, max_files_per_trigger=1)
-    session_jobs.session_snapshots(stream, out, f"{scratch}/ckpt", gap=60, trigger=REPLAY).awaitTermination()
-    streamed = session_jobs.sessions_from_snapshots(spark, out)
+    session_jobs.live_sessions(stream, out, f"{scratch}/ckpt", gap=60, trigger=REPLAY).awaitTermination()
+    streamed = session_jobs.all_sessions(spark, out, gap=60)
     every = spark.createDataFrame([r for b in batches for r in b], LOG_SCHEMA)
     batch = sessions.sessionize(sessions.session_input(weblogs.parse_access_log(every)), gap=60)
     assert normalized(streamed.collect()) == normalized(batch.collect())
+    newest = max(r[1] for b in batches for r in b)
+    still_open = batch.where(F.col("session_end") >= F.lit(newest - dt.timedelta(seconds=60)))
+    assert normalized(session_jobs.open_sessions(spark, out).collect()) == normalized(still_open.collect())
+
+
+def test_sessions_join_rows_that_come_late(spark, scratch):
+    seconds = [0, 900, 250, 3000, 500, 700, 2800, 5000, 4000]
+    rows = [(i, BASE + dt.timedelta(seconds=s), _line(i, 200)) for i, s in enumerate(seconds)]
+    _write_files(spark, f"{scratch}/in", [rows[:2], rows[2:4], rows[4:6], rows[6:]], LOG_SCHEMA)
+    stream = sources.stream_files(spark, f"{scratch}/in", sources.ACCESS_LOG_SCHEMA, max_files_per_trigger=1)
+    session_jobs.live_sessions(stream, f"{scratch}/out", f"{scratch}/ckpt", trigger=REPLAY).awaitTermination()
+    streamed = session_jobs.all_sessions(spark, f"{scratch}/out")
+    every = spark.createDataFrame(rows, LOG_SCHEMA)
+    batch = sessions.sessionize(sessions.session_input(weblogs.parse_access_log(every)))
+    assert normalized(streamed.collect()) == normalized(batch.collect())
+    assert sorted(r.requests for r in batch.collect()) == [1, 1, 2, 5]
+
+
+def test_sessions_recover_from_a_failure_inside_a_batch(spark, scratch, monkeypatch):
+    batches = _log_batches(3, 30)
+    _write_files(spark, f"{scratch}/in", batches, LOG_SCHEMA)
+
+    def run():
+        stream = sources.stream_files(spark, f"{scratch}/in", sources.ACCESS_LOG_SCHEMA, max_files_per_trigger=1)
+        session_jobs.live_sessions(stream, f"{scratch}/out", f"{scratch}/ckpt", gap=60, trigger=REPLAY).awaitTermination()
+
+    write, calls = session_jobs.write_batch, []
+
+    def failing(df, root, batch_id):
+        calls.append(batch_id)
+        if len(calls) == 4:  # the second batch has stored its sessions but not its open list
+            raise OSError("disk gone")
+        write(df, root, batch_id)
+
+    monkeypatch.setattr(session_jobs, "write_batch", failing)
+    with pytest.raises(Exception, match="disk gone"):
+        run()
+    run()
+    every = spark.createDataFrame([r for b in batches for r in b], LOG_SCHEMA)
+    batch = sessions.sessionize(sessions.session_input(weblogs.parse_access_log(every)), gap=60)
+    assert normalized(session_jobs.all_sessions(spark, f"{scratch}/out", gap=60).collect()) == normalized(batch.collect())
+
+
+def test_log_files_load_into_typed_and_quarantine_tables(spark, scratch):
+    os.makedirs(f"{scratch}/in")
+    with open(f"{scratch}/in/a.log", "w", newline="") as f:
+        f.write(_line(1, 200) + "\r\n" + "not a log line\n" + _line(2, 500) + "\n" + _line(2, 500) + "\n")
+    lines = sources.stream_lines(spark, f"{scratch}/in")
+    out, bad = f"{scratch}/out", f"{scratch}/bad"
+    weblog_jobs.load_log_files(lines, out, bad, f"{scratch}/ckpt", REPLAY).awaitTermination()
+    rows = sorted(weblog_jobs.loaded_log(spark, out).collect(), key=lambda r: r.status)
+    assert [(r.url, r.status, r.bytes, r.referer) for r in rows] == [("/p1", 200, 1, None)] + 2 * [("/p2", 500, 2, None)]
+    assert [r.line for r in spark.read.parquet(bad).collect()] == ["not a log line"]
 
 
 def test_archive_stops_after_the_batch_that_crosses_the_cap(spark, scratch):
