@@ -25,7 +25,7 @@ SPACE = "▁"
 #: Pieces hold spaces only at their start and no line ends, so texts are cut there.
 CHUNKS = re.compile(f"{SPACE}+[^{SPACE}\n]*|\n|[^{SPACE}\n]+")
 
-_REMEMBERED = 600_000
+_REMEMBERED = 150_000
 _UNKNOWN = -1
 
 
