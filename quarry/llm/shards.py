@@ -2,7 +2,8 @@
 
 Groups of equal texts are atomic and lie in the order of their hash.  The
 smallest capacity with which greedily filled shards hold all groups is found by
-binary search, and the shards are cut there.
+binary search, and the shards are cut there.  A group that fills a shard alone
+does not set the size of the others: they share the rest evenly.
 """
 
 from __future__ import annotations
@@ -25,24 +26,32 @@ MOST_ENDS = 100_000
 _PART_BITS = 33  # monotonically_increasing_id() has the partition above these bits
 
 
-def greedy_cuts(ends: np.ndarray, capacity: int) -> list[int]:
-    """Ends of shards that each take all groups that fit; stops at a group that fits into none."""
+def greedy_cuts(ends: np.ndarray, capacity: int, alone: dict[int, int] | None = None) -> list[int]:
+    """Ends of shards that each take all groups that fit; stops at a group that fits into none.
+
+    The groups ``alone`` (end by start) have shards of their own, whatever the capacity.
+    """
+    alone = alone or {}
     cuts, at = [], 0
     while at < ends[-1]:
-        last = int(np.searchsorted(ends, at + capacity, "right")) - 1
-        if last < 0 or ends[last] <= at:
-            break
-        at = int(ends[last])
+        if at in alone:
+            at = alone[at]
+        else:
+            most = min([at + capacity, *(start for start in alone if start > at)])
+            last = int(np.searchsorted(ends, most, "right")) - 1
+            if last < 0 or ends[last] <= at:
+                break
+            at = int(ends[last])
         cuts.append(at)
     return cuts
 
 
-def smallest_capacity(ends: np.ndarray, shards: int, low: int = 1) -> int:
-    """Smallest capacity of at least ``low`` with which ``shards`` greedy shards reach the last end."""
-    high = int(ends[-1])
+def smallest_capacity(ends: np.ndarray, shards: int, alone: dict[int, int] | None = None) -> int:
+    """Smallest capacity with which ``shards`` greedy shards reach the last end."""
+    low, high = 1, int(ends[-1])
     while low < high:
         middle = (low + high) // 2
-        cuts = greedy_cuts(ends, middle)
+        cuts = greedy_cuts(ends, middle, alone)
         if cuts and cuts[-1] == ends[-1] and len(cuts) <= shards:
             high = middle
         else:
@@ -50,15 +59,17 @@ def smallest_capacity(ends: np.ndarray, shards: int, low: int = 1) -> int:
     return low
 
 
-def minimax_cuts(
-    total: int, shards: int, ends_within: Callable[[list[tuple[int, int]], int], tuple[np.ndarray, bool]]
-) -> list[int]:
-    """Ends of at most ``shards`` contiguous shards whose largest is as small as possible.
+#: Returns the last group end in each ``step`` bytes of the windows ``(from, to]``, and whether no end was left out.
+EndsWithin = Callable[[list[tuple[int, int]], int], tuple[np.ndarray, bool]]
 
-    ``ends_within(windows, step)`` returns the last group end in each ``step``
-    bytes of the windows ``(from, to]``, and whether no end was left out.  With
-    ends at most ``step`` apart from any left out, the capacity found is at
-    most ``step`` too large, which leaves one window for each cut; the next
+
+def smallest_cuts(
+    total: int, shards: int, ends_within: EndsWithin, alone: dict[int, int]
+) -> tuple[list[int], tuple[int, int] | None]:
+    """Greedy cuts at the smallest capacity, and a group that fills a whole shard of it, if there is one.
+
+    With ends at most ``step`` apart from any left out, the capacity found is
+    at most ``step`` too large, which leaves one window for each cut; the next
     round looks only there, with finer steps, until all ends in question are
     known.  So the driver sees a bounded number of ends, whatever their total.
     """
@@ -68,11 +79,14 @@ def minimax_cuts(
         width = sum(b - a for a, b in windows)
         step = max(1, min(-(-width // most), step // 2))  # windows may keep the width of a large group
         ends, complete = ends_within(windows, step)
-        ends = np.union1d(ends, [total])
-        capacity = smallest_capacity(ends, shards)
+        ends = np.union1d(ends, [total, *alone, *alone.values()]).astype(np.int64)
+        capacity = smallest_capacity(ends, shards, alone)
         if complete or step == 1:
-            return greedy_cuts(ends, capacity)
-        lower, upper = greedy_cuts(ends, capacity - step), greedy_cuts(ends, capacity + step)
+            tighter = [0, *greedy_cuts(ends, capacity - 1, alone)]
+            full = None if tighter[-1] == total else (tighter[-1], tighter[-1] + capacity)
+            return greedy_cuts(ends, capacity, alone), full
+        # One byte less than the step, as the last round also tries one byte less than the capacity.
+        lower, upper = greedy_cuts(ends, capacity - step - 1, alone), greedy_cuts(ends, capacity + step, alone)
         lower += [lower[-1] if lower else 0] * (len(upper) - len(lower))
         spans = sorted((max(0, a - step), min(total, b)) for a, b in zip(lower, upper, strict=False))
         windows = []
@@ -83,12 +97,54 @@ def minimax_cuts(
                 windows.append((a, b))
 
 
+def minimax_cuts(total: int, shards: int, ends_within: EndsWithin) -> list[int]:
+    """Ends of ``shards`` contiguous shards whose largest is as small as possible; fewer only if there are fewer groups.
+
+    A group as large as the capacity has a shard to itself in any solution.
+    The stretches between such groups share the other shards, and the same
+    search spreads each of them over its share.  Shards that are still unused
+    halve the largest ones.
+    """
+
+    def spread(first: int, last: int, count: int) -> list[int]:
+        def inside(windows, step):
+            ends, complete = ends_within([(first + a, first + b) for a, b in windows], step)
+            return ends - first, complete
+
+        return [first + end for end in minimax_cuts(last - first, count, inside)]
+
+    alone: dict[int, int] = {}
+    cuts, full = smallest_cuts(total, shards, ends_within, alone)
+    while full:
+        alone[full[0]] = full[1]
+        cuts, full = smallest_cuts(total, shards, ends_within, alone)
+
+    if alone:
+        stretches = zip([0, *sorted(alone.values())], [*sorted(alone), total], strict=True)
+        share = {(a, b): sum(a < cut <= b for cut in cuts) for a, b in stretches if a < b}
+        for _ in range(shards - len(cuts) if share else 0):
+            share[max(share, key=lambda part: (part[1] - part[0]) / share[part])] += 1
+        cuts = sorted([*alone.values(), *(end for (a, b), count in share.items() for end in spread(a, b, count))])
+
+    whole = set(alone.items())
+    while len(cuts) < shards:
+        parts = [part for part in zip([0, *cuts], cuts, strict=False) if part not in whole]
+        if not parts:
+            break
+        first, last = max(parts, key=lambda part: part[1] - part[0])
+        halves = spread(first, last, 2)
+        if len(halves) == 1:
+            whole.add((first, last))
+        cuts = sorted({*cuts, *halves})
+    return cuts
+
+
 def sharded(docs: DataFrame, shards: int = SHARDS) -> DataFrame:
     """``doc_id, size, text_crc32, shard, slot`` of every document.
 
     ``size`` is the UTF-8 length of the text plus 1.  Shards are near equal in
-    bytes, as far as groups of equal texts allow; there may be fewer than
-    ``shards`` if a few groups hold most bytes.  ``slot`` numbers the rows of a
+    bytes, as far as groups of equal texts allow; there are fewer than
+    ``shards`` only if there are fewer groups.  ``slot`` numbers the rows of a
     shard from 0.  Null and empty texts are equal; repeated rows keep places of
     their own.
     """

@@ -222,6 +222,30 @@ def test_minimax_search_in_rounds_is_exact(monkeypatch):
         assert np.diff([0, *cuts]).max() == shards.smallest_capacity(ends, 8)
 
 
+def test_large_groups_leave_no_shard_unused(spark):
+    def sizes(groups):
+        ends = np.cumsum(groups)
+
+        def ends_within(windows, step):
+            inside = np.concatenate([ends[(ends > a) & (ends <= b)] for a, b in windows])
+            last = {int(e) // step: int(e) for e in inside}
+            return np.array(sorted(last.values()), np.int64), len(last) == len(inside)
+
+        return np.diff([0, *shards.minimax_cuts(int(ends[-1]), 8, ends_within)])
+
+    small = [10] * 300
+    for groups in (small + [3000] + small, [3000] + small * 2, small * 2 + [3000], small + [3000, 9000] + small):
+        rest = [n for n in sizes(groups) if n not in (3000, 9000)]
+        assert len(sizes(groups)) == 8
+        assert max(rest) <= 1.4 * min(rest)
+    assert sorted(sizes([10] * 9)) == [10] * 7 + [20]
+    assert list(sizes([5, 1, 7])) == [5, 1, 7]
+
+    rows = [(i, "the same text" * 3 if i % 3 == 0 else f"text {i} " * 4) for i in range(600)]
+    found = shards.sharded(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r["shard"] for r in found} == set(range(8))
+
+
 def test_languages_on_held_out_texts(spark):
     parts = {"aa": ["ba", "ko", "mi", "ra"], "bb": ["sch", "ung", "ei", "tz"], "cc": ["ção", "ão", "lh", "os"]}
     rng = random.Random(4)
