@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.llm.tables import stored, without
+from quarry.llm.tables import stored, text_key, without
 from quarry.sources.tables import read_table
 
 WINDOW_WORDS = 10
@@ -92,7 +92,7 @@ def shingle_hits(docs: DataFrame, windows: DataFrame) -> DataFrame:
     steps need to compare windows word by word.  The filter passes every
     benchmark shingle and few others.
     """
-    words = docs.select("doc_id", F.xxhash64("text").alias("text_key"), words_of(F.col("text")).alias("w"))
+    words = docs.select("doc_id", text_key().alias("text_key"), words_of(F.col("text")).alias("w"))
     hits = [F.array().cast("array<struct<pos:int,shingle:string>>")]
     for width in range(1, SHINGLE_WORDS + 1):
         longer = windows.where(F.col("n") >= width if width == SHINGLE_WORDS else F.col("n") == width)
@@ -118,7 +118,7 @@ def _listed_shingles(w: Column, width: int, masks: Column) -> Column:
 def contaminated(docs: DataFrame, items: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
     """Per document: which of its words lie in benchmark windows, and of which items.
 
-    Returns ``doc_id, n_words, n_hit, items`` (distinct ids, null if none).
+    Returns ``doc_id, text_key, n_words, n_hit, items`` (distinct ids, null if none).
     Null and empty texts have no words; repeated rows come out repeated; an
     item without id or words matches nothing; empty tables give no hits.
     """
@@ -200,13 +200,13 @@ def contaminated(docs: DataFrame, items: DataFrame, window: int = WINDOW_WORDS)
         .agg(F.max("n_hit").alias("n_hit"), F.collect_set("item_id").alias("items"))
     )
     return documents.join(found, same_row, "left").select(
-        "doc_id", "n_words", F.coalesce("n_hit", F.lit(0).cast("long")).alias("n_hit"), "items"
+        "doc_id", "text_key", "n_words", F.coalesce("n_hit", F.lit(0).cast("long")).alias("n_hit"), "items"
     )
 
 
 def drop_contaminated(docs: DataFrame, items: DataFrame) -> DataFrame:
     """``docs`` without the documents that contain a window of a benchmark item."""
-    return without(docs, contaminated(docs, items).where("n_hit > 0").select("doc_id"))
+    return without(docs, contaminated(docs, items).where("n_hit > 0"))
 
 
 def document_contamination(spark: SparkSession, root: str) -> DataFrame:

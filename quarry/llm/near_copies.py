@@ -25,7 +25,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.llm.tables import map_columns, stored, without
+from quarry.llm.tables import map_columns, stored, text_key, without
 from quarry.operators.graph import connected_components
 from quarry.sources.tables import read_table
 
@@ -61,12 +61,16 @@ def fingerprint(text: str | None, width: int = SHINGLE_WORDS) -> int:
 
 
 def fingerprints(docs: DataFrame, width: int = SHINGLE_WORDS) -> DataFrame:
-    """``doc_id`` and the signed 64-bit fingerprint ``fp`` of every document."""
+    """``doc_id``, ``text_key`` and the signed 64-bit fingerprint ``fp`` of every document."""
 
     def make():
-        return lambda doc_id, text: {"doc_id": doc_id, "fp": [fingerprint(t, width) for t in text]}
+        def run(doc_id, key, text):
+            return {"doc_id": doc_id, "text_key": key, "fp": [fingerprint(t, width) for t in text]}
 
-    return map_columns(docs.select("doc_id", "text"), "doc_id long, fp long", make)
+        return run
+
+    rows = docs.select("doc_id", text_key().alias("text_key"), "text")
+    return map_columns(rows, "doc_id long, text_key long, fp long", make)
 
 
 @cache
@@ -197,7 +201,7 @@ def fingerprint_links(distinct: DataFrame, max_bits: int = MAX_BITS) -> DataFram
 
 
 def near_copy_groups(docs: DataFrame, width: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> DataFrame:
-    """``doc_id``, ``fingerprint`` and ``component_id`` of every document.
+    """``doc_id``, ``text_key``, ``fingerprint`` and ``component_id`` of every document.
 
     ``component_id`` is the smallest ``doc_id`` reachable over fingerprints up
     to ``max_bits`` apart.  Null and blank texts share fingerprint zero and are
@@ -213,19 +217,18 @@ def near_copy_groups(docs: DataFrame, width: int = SHINGLE_WORDS, max_bits: int
         "fp", F.coalesce("component", "id").alias("component_id")
     )
     return prints.join(named, "fp").select(
-        "doc_id", F.lower(F.lpad(F.hex("fp"), 16, "0")).alias("fingerprint"), "component_id"
+        "doc_id", "text_key", F.lower(F.lpad(F.hex("fp"), 16, "0")).alias("fingerprint"), "component_id"
     )
 
 
 def keep_one_of_each(docs: DataFrame) -> DataFrame:
     """``docs`` without the near copies of a document of smaller id.
 
-    Rows that repeat an id stay or go together; rows without an id stay.
+    Each text of a repeated id is judged by itself; rows without an id stay.
     """
-    copies = near_copy_groups(docs).where(F.col("doc_id") != F.col("component_id")).select("doc_id")
-    return without(docs, copies, null_safe=False)
+    return without(docs, near_copy_groups(docs).where(F.col("doc_id") != F.col("component_id")))
 
 
 def document_near_copies(spark: SparkSession, root: str) -> DataFrame:
     """Fingerprint and near-copy group of every document of the corpus."""
-    return near_copy_groups(read_table(spark, root, "documents"))
+    return near_copy_groups(read_table(spark, root, "documents")).drop("text_key")

@@ -16,7 +16,7 @@ from collections import Counter
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.llm.tables import map_columns, stored
+from quarry.llm.tables import map_columns, stored, text_key
 from quarry.sources.tables import read_table
 
 KINDS = ("email", "ip", "card", "phone")
@@ -107,18 +107,20 @@ def scanned(docs: DataFrame) -> DataFrame:
     """Per document: ``spans`` that match by form, and all ``occurrences``."""
 
     def make():
-        def run(doc_id, text):
+        def run(doc_id, key, text):
             known = [known_spans(t or "") for t in text]
             return {
                 "doc_id": doc_id,
+                "text_key": key,
                 "spans": [[{"start": a, "end": b, "kind": k} for a, k, b in spans] for spans in known],
                 "occurrences": [occurrences(t or "", spans) for t, spans in zip(text, known, strict=True)],
             }
 
         return run
 
-    schema = f"doc_id long, spans array<struct<{_SPAN}>>, occurrences array<struct<{_SPAN},value:string,context:string>>"
-    return map_columns(docs.select("doc_id", "text"), schema, make)
+    found = f"spans array<struct<{_SPAN}>>, occurrences array<struct<{_SPAN},value:string,context:string>>"
+    rows = docs.select("doc_id", text_key().alias("text_key"), "text")
+    return map_columns(rows, f"doc_id long, text_key long, {found}", make)
 
 
 def context_uses(docs: DataFrame, contexts: DataFrame, block: int = 500_000) -> DataFrame:
@@ -202,7 +204,7 @@ def discovered(
 
 
 def personal_spans(docs: DataFrame) -> DataFrame:
-    """``doc_id, spans, added`` of every document: spans by form, and those that context added.
+    """``doc_id, text_key, spans, added`` of every document: spans by form, and those that context added.
 
     Positions are code points, ends exclusive.  Null and empty texts have no
     spans; repeated rows come out repeated; an empty table gives none.
@@ -211,16 +213,17 @@ def personal_spans(docs: DataFrame) -> DataFrame:
     scans = stored(scanned(keyed), "identifier-scans")
     found = discovered(keyed, scans)
     more = (
-        scans.select("doc_id", F.explode("occurrences").alias("o"))
+        scans.select("doc_id", "text_key", F.explode("occurrences").alias("o"))
         .where("o.kind is null")
-        .select("doc_id", "o.start", "o.end", "o.value")
+        .select("doc_id", "text_key", "o.start", "o.end", "o.value")
         .join(found, "value")
-        .groupBy(F.col("doc_id").alias("_id"))
+        .groupBy(F.col("doc_id").alias("_id"), F.col("text_key").alias("_key"))
         .agg(F.collect_set(F.struct("start", "end", "kind")).alias("added"))
     )
     none = F.array().cast(f"array<struct<{_SPAN}>>")
-    return scans.join(more, F.col("doc_id").eqNullSafe(F.col("_id")), "left").select(
-        "doc_id", "spans", F.coalesce("added", none).alias("added")
+    same = F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("text_key") == F.col("_key"))
+    return scans.join(more, same, "left").select(
+        "doc_id", "text_key", "spans", F.coalesce("added", none).alias("added")
     )
 
 
@@ -238,13 +241,14 @@ def masked(docs: DataFrame) -> DataFrame:
     is one, is counted anew.  Other columns and texts without spans stay as they are.
     """
     spans = personal_spans(docs).select(
-        F.col("doc_id").alias("_id"), F.array_sort(F.concat("spans", "added")).alias("_spans")
+        F.col("doc_id").alias("_id"), F.col("text_key").alias("_key"), F.array_sort(F.concat("spans", "added")).alias("_spans")
     )
-    spans = stored(spans.where(F.size("_spans") > 0).dropDuplicates(["_id"]), "identifier-spans")
+    spans = stored(spans.where(F.size("_spans") > 0).dropDuplicates(["_id", "_key"]), "identifier-spans")
     start = F.struct(F.lit("").alias("text"), F.lit(0).alias("at"))
 
     # Columns of ``docs`` stay in a struct, where no name can clash.
-    joined = docs.select(F.struct(*docs.columns).alias("row")).join(spans, F.col("row.doc_id").eqNullSafe(F.col("_id")), "left")
+    same = F.col("row.doc_id").eqNullSafe(F.col("_id")) & (F.xxhash64("row.text") == F.col("_key"))
+    joined = docs.select(F.struct(*docs.columns).alias("row")).join(spans, same, "left")
     text = F.col("row.text")
 
     def add(done: Column, span: Column) -> Column:

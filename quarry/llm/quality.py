@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from quarry.llm.tables import map_columns, stored, without
+from quarry.llm.tables import map_columns, stored, text_key, without
 from quarry.sources.tables import read_table
 
 WHITE = b" \t\n\x0b\x0c\r"
@@ -83,19 +83,20 @@ def measure(text: str | None) -> tuple[int, ...]:
 
 
 def measured(docs: DataFrame) -> DataFrame:
-    """``doc_id``, ``lang``, ``source`` and the measurements of each document."""
-    schema = f"doc_id long, lang string, source string, {_MEASURES}"
+    """``doc_id``, ``text_key``, ``lang``, ``source`` and the measurements of each document."""
+    schema = f"doc_id long, text_key long, lang string, source string, {_MEASURES}"
 
     def make():
         names = [part.split()[0] for part in _MEASURES.split(", ")]
 
-        def run(doc_id, lang, source, text):
+        def run(doc_id, key, lang, source, text):
             figures = zip(*map(measure, text), strict=True)
-            return {"doc_id": doc_id, "lang": lang, "source": source} | dict(zip(names, figures, strict=True))
+            known = {"doc_id": doc_id, "text_key": key, "lang": lang, "source": source}
+            return known | dict(zip(names, figures, strict=True))
 
         return run
 
-    return map_columns(docs.select("doc_id", "lang", "source", "text"), schema, make)
+    return map_columns(docs.select("doc_id", text_key().alias("text_key"), "lang", "source", "text"), schema, make)
 
 
 def _share(part: str, whole: str):
@@ -201,6 +202,9 @@ def judged(docs: DataFrame) -> DataFrame:
         .withColumn("kept", ~F.col("base_failed") & usual)
         .select(
             "doc_id",
+            "text_key",
+            "lang",
+            "source",
             "n_words",
             "word_chars",
             "n_symbols",
@@ -216,9 +220,9 @@ def judged(docs: DataFrame) -> DataFrame:
 
 def keep_good(docs: DataFrame) -> DataFrame:
     """The documents that pass the quality rules, with their own columns."""
-    return without(docs, judged(docs).where(~F.col("kept")).select("doc_id"))
+    return without(docs, judged(docs).where(~F.col("kept")), "lang", "source")
 
 
 def document_quality(spark: SparkSession, root: str) -> DataFrame:
     """Measurements and verdict for every document of the corpus."""
-    return judged(read_table(spark, root, "documents"))
+    return judged(read_table(spark, root, "documents")).drop("text_key", "lang", "source")

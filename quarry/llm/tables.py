@@ -5,7 +5,8 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -24,11 +25,23 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def without(docs: DataFrame, ids: DataFrame, null_safe: bool = True) -> DataFrame:
-    """``docs`` less the rows whose ``doc_id`` is in the only column of ``ids``, whatever other columns are called."""
-    ids = stored(ids.toDF("id"), "left-out")
-    same = docs["doc_id"].eqNullSafe(ids["id"]) if null_safe else docs["doc_id"] == ids["id"]
-    return docs.join(ids, same, "left_anti")
+def text_key() -> Column:
+    """Hash of ``text``, which tells apart rows that share an id or have none."""
+    return F.xxhash64("text")
+
+
+def without(docs: DataFrame, rows: DataFrame, *same: str) -> DataFrame:
+    """``docs`` less the rows that agree with one of ``rows``, whatever other columns are called.
+
+    Rows agree if ``doc_id``, the text and the columns ``same`` are equal or
+    both null; ``rows`` has :func:`text_key` as ``text_key``.
+    """
+    names = ["doc_id", *same]
+    rows = stored(rows.select("text_key", *names).toDF("key", *(f"same{i}" for i in range(len(names)))), "left-out")
+    agree = F.xxhash64(docs["text"]) == rows["key"]
+    for i, name in enumerate(names):
+        agree = agree & docs[name].eqNullSafe(rows[f"same{i}"])
+    return docs.join(rows, agree, "left_anti")
 
 
 def map_columns(

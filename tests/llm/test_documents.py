@@ -300,6 +300,28 @@ def test_personal_data_by_form_and_context(spark, docs, none):
     assert personal_data.personal_spans(none).count() == 0
 
 
+def test_rows_that_share_an_id_or_have_none_are_treated_by_their_text(spark):
+    # Made-up texts and addresses.
+    rng = random.Random(11)
+    good = [sentence(rng, 60) for _ in range(5)]
+    rows = [(None, good[0]), (None, "too short"), (7, good[1]), (7, "short, too"), (1, good[2]), (9, good[2]), (9, good[3])]
+    docs = spark.createDataFrame([(*r, "en", "a") for r in rows], "doc_id long, text string, lang string, source string")
+
+    def texts(df):
+        return sorted((r["doc_id"] or 0, r["text"]) for r in df.collect())
+
+    kept = quality.keep_good(docs)
+    assert texts(kept) == sorted([(0, good[0]), (7, good[1]), (1, good[2]), (9, good[2]), (9, good[3])])
+    assert texts(near_copies.keep_one_of_each(kept)) == sorted([(0, good[0]), (7, good[1]), (1, good[2]), (9, good[3])])
+    items = spark.createDataFrame([("q", good[0])], "item_id string, text string")
+    rows = [(None, good[0]), (None, good[1]), (7, good[0]), (7, good[2])]
+    clean = decontamination.drop_contaminated(spark.createDataFrame(rows, "doc_id long, text string"), items)
+    assert texts(clean) == sorted([(0, good[1]), (7, good[2])])
+    rows = [(None, "write to a@b.example now"), (None, "nothing to hide in here"), (7, "x@y.example"), (7, "to x@y.example")]
+    masked = personal_data.masked(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert texts(masked) == [(0, "nothing to hide in here"), (0, "write to <email> now"), (7, "<email>"), (7, "to <email>")]
+
+
 def test_licences(spark):
     # Made-up notices.
     rows = [
