@@ -152,13 +152,13 @@ def context_uses(docs: DataFrame, contexts: DataFrame, block: int = 500_000) ->
 
 
 def discovered(
-    docs: DataFrame, scans: DataFrame, least_score: float = 0.5, least_values: int = 5, rounds: int = 3
+    docs: DataFrame, scans: DataFrame, least_score: float = 0.5, least_values: int = 5
 ) -> DataFrame:
     """``value, kind`` of identifiers that only their context reveals.
 
     A pattern counts if at least ``least_values`` different known values of one
     kind follow it, in at least ``least_score`` of its uses in the corpus.
-    Rounds end early when no value is new.
+    Each round only adds values; the last one is that which finds none.
     """
     seen = scans.select(F.explode("occurrences").alias("o")).select("o.context", "o.value", "o.kind")
     edges = stored(
@@ -178,7 +178,7 @@ def discovered(
         return found
     edges = stored(edges.join(open_contexts, "context", "left_semi"), "open-identifier-contexts")
     uses = stored(context_uses(docs, open_contexts), "context-uses")
-    for _ in range(rounds):
+    while True:
         now = edges.join(found.withColumnRenamed("kind", "new_kind"), "value", "left").select(
             "context", "value", "n", F.coalesce("kind", "new_kind").alias("kind")
         )
@@ -198,9 +198,8 @@ def discovered(
         )
         new = stored(new, "new-identifiers")
         if new.isEmpty():
-            break
+            return found
         found = stored(found.unionByName(new), "identifiers")
-    return found
 
 
 def personal_spans(docs: DataFrame) -> DataFrame:

@@ -300,6 +300,16 @@ def test_personal_data_by_form_and_context(spark, docs, none):
     assert personal_data.personal_spans(none).count() == 0
 
 
+def test_personal_data_is_followed_through_any_number_of_contexts(spark):
+    # Made-up numbers: the values after each context are half known from the one before.
+    steps = ["river", "stone", "light", "green", "bridge", "morning"]
+    values = [[f"+1 619 555 {1000 + i}" for i in range(6)]]
+    values += [[str(10_000_000 * (k + 1) + 7 * i) for i in range(6)] for k in range(len(steps))]
+    texts = [f"{step} {step} {v} ends" for k, step in enumerate(steps) for v in values[k] + values[k + 1]]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert all("<phone>" in r["text"] for r in personal_data.masked(docs).collect())
+
+
 def test_rows_that_share_an_id_or_have_none_are_treated_by_their_text(spark):
     # Made-up texts and addresses.
     rng = random.Random(11)
