@@ -12,7 +12,9 @@ from __future__ import annotations
 
 import re
 from collections import Counter
+from zlib import crc32
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -32,6 +34,8 @@ WORD = re.compile(r"[^ \t-\r]+")
 #: Form of a value that context can reveal: this many digits, or a mail sign.
 LEAST_DIGITS = 5
 CONTEXT_WORDS = 2
+#: Size of the filter of contexts that every task holds.
+FILTER_BITS = 1 << 22
 _FOLD = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ123456789", b"abcdefghijklmnopqrstuvwxyz000000000")
 _QUOTES = "\"'`()[]{}<>,.;:!?"
 
@@ -123,32 +127,35 @@ def scanned(docs: DataFrame) -> DataFrame:
     return map_columns(rows, f"doc_id long, text_key long, {found}", make)
 
 
-def context_uses(docs: DataFrame, contexts: DataFrame, block: int = 500_000) -> DataFrame:
+def context_uses(docs: DataFrame, contexts: DataFrame) -> DataFrame:
     """How often each of ``contexts`` (``context``) is followed by any word, over all texts.
 
-    The contexts go to the tasks in blocks of about ``block``, each with a pass
-    over the texts; usually there is one.
+    Tasks count the word pairs that pass a filter of fixed size; a join then
+    keeps those that are contexts.  A full filter costs time, not results.
     """
-    blocks = -(-contexts.count() // block)
-    uses = docs.sparkSession.createDataFrame([], "context string, uses long")
-    for number in range(blocks):
-        some = contexts.where(F.pmod(F.xxhash64("context"), F.lit(blocks)) == number)
-        wanted = {row[0] for row in some.toLocalIterator()}
+    bit = F.crc32(F.col("context").cast("binary")) % FILTER_BITS
+    mask = F.call_function("shiftleft", F.lit(1).cast("long"), (bit % 64).cast("int"))
+    cells = contexts.groupBy(F.floor(bit / 64).cast("int").alias("cell")).agg(F.bit_or(mask).alias("mask"))
+    table = np.zeros(FILTER_BITS // 64, "<i8")
+    for cell, bits in cells.collect():
+        table[cell] = bits
+    packed = table.tobytes()
 
-        def make(wanted=wanted):
-            def run(text):
-                seen: Counter = Counter()
-                for t in text:
-                    words = [b""] * CONTEXT_WORDS + (t or "").encode().translate(_FOLD).split()
-                    follows = (b" ".join(words[i : i + CONTEXT_WORDS]) for i in range(len(words) - CONTEXT_WORDS))
-                    seen.update(c for c in follows if c in encoded)
-                return {"context": [c.decode() for c in seen], "uses": list(seen.values())}
+    def make():
+        listed = np.unpackbits(np.frombuffer(packed, np.uint8), bitorder="little").tobytes()
+
+        def run(text):
+            seen: Counter = Counter()
+            for t in text:
+                words = [b""] * CONTEXT_WORDS + (t or "").encode().translate(_FOLD).split()
+                follows = (b" ".join(words[i : i + CONTEXT_WORDS]) for i in range(len(words) - CONTEXT_WORDS))
+                seen.update(c for c in follows if listed[crc32(c) % FILTER_BITS])
+            return {"context": [c.decode() for c in seen], "uses": list(seen.values())}
 
-            encoded = {c.encode() for c in wanted}
-            return run
+        return run
 
-        uses = uses.unionByName(map_columns(docs.select("text"), uses.schema, make))
-    return uses.groupBy("context").agg(F.sum("uses").alias("uses"))
+    uses = map_columns(docs.select("text"), "context string, uses long", make)
+    return uses.groupBy("context").agg(F.sum("uses").alias("uses")).join(contexts, "context", "left_semi")
 
 
 def discovered(
@@ -165,11 +172,11 @@ def discovered(
         seen.groupBy("context", "value").agg(F.max("kind").alias("kind"), F.count(F.lit(1)).alias("n")),
         "identifier-contexts",
     )
-    # Only patterns that also precede a value without a kind can reveal anything.
+    # Only patterns that precede enough known values and one more without a kind can reveal anything.
     open_contexts = stored(
         edges.groupBy("context")
         .agg(F.count("kind").alias("known"), F.count(F.lit(1)).alias("all"))
-        .where(F.col("all") > F.col("known"))
+        .where((F.col("all") > F.col("known")) & (F.col("all") > least_values))
         .select("context"),
         "open-contexts",
     )

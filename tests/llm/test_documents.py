@@ -310,6 +310,14 @@ def test_personal_data_is_followed_through_any_number_of_contexts(spark):
     assert all("<phone>" in r["text"] for r in personal_data.masked(docs).collect())
 
 
+def test_uses_of_contexts_are_counted_exactly_with_a_full_filter(spark, monkeypatch):
+    monkeypatch.setattr(personal_data, "FILTER_BITS", 64)
+    docs = spark.createDataFrame([("a b c a b", ), ("a b a b 17 x", ), (None, )], "text string")
+    contexts = spark.createDataFrame([("a b",), (" a",), ("b 00",), ("no use",)], "context string")
+    uses = personal_data.context_uses(docs, contexts).collect()
+    assert {r["context"]: r["uses"] for r in uses} == {"a b": 3, " a": 2, "b 00": 1}
+
+
 def test_rows_that_share_an_id_or_have_none_are_treated_by_their_text(spark):
     # Made-up texts and addresses.
     rng = random.Random(11)
