@@ -31,8 +31,11 @@ CARD = re.compile(r"[0-9](?:[ -]?[0-9])+")
 PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 WORD = re.compile(r"[^ \t-\r]+")
 
-#: Form of a value that context can reveal: this many digits, or a mail sign.
-LEAST_DIGITS = 5
+#: What context can reveal: a word with a digit or a mail sign, or several groups of digits.
+CANDIDATE = re.compile(r"[0-9@]")
+DIGIT_GROUP = re.compile(r"[()./-]*[0-9][0-9()./-]*")
+#: With so many digits or a mail sign, a revealed value is personal wherever it stands.
+SPECIFIC_DIGITS = 5
 CONTEXT_WORDS = 2
 #: Size of the filter of contexts that every task holds.
 FILTER_BITS = 1 << 22
@@ -84,26 +87,54 @@ def _folded(words: list[str]) -> str:
     return " ".join(words).encode().translate(_FOLD).decode()
 
 
+def is_specific(value: str) -> bool:
+    """Whether a value is long enough to mean the same wherever it stands."""
+    return "@" in value or sum(c in "0123456789" for c in value) >= SPECIFIC_DIGITS
+
+
 def occurrences(text: str, known: list[tuple[int, str, int]]) -> list[dict]:
-    """Known values and words that look like an identifier, each with the words before it."""
+    """Known values and all that may be an identifier, each with the words before it.
+
+    That is every word with a digit or a mail sign.  Neighbouring groups of
+    digits are one value; specific ones among them are also values of their own.
+    """
     if not known and not any(c in text for c in "0123456789@"):
         return []
     found, before, ahead, reach = [], [""] * CONTEXT_WORDS, iter(known), 0
     span = next(ahead, None)
+    run, run_end, joined = None, 0, []
     for m in WORD.finditer(text):
         word = m[0]
         while span and span[0] < m.end():
             start, kind, end = span
             found.append({"start": start, "end": end, "kind": kind, "value": text[start:end], "context": _folded(before)})
             reach, span = max(reach, end), next(ahead, None)
-        if m.start() >= reach and not word.isalpha():
-            digits = len(word) - len(word.encode().translate(None, b"0123456789").decode())
-            bare = word.strip(_QUOTES)
-            if bare and (digits >= LEAST_DIGITS or "@" in bare):
-                start = m.start() + word.index(bare)
-                value = {"start": start, "end": start + len(bare), "kind": None, "value": bare}
-                found.append(value | {"context": _folded(before)})
+        follows, run_end = run is not None and "\n" not in text[run_end : m.start()], m.end()
+        bare = word.strip(_QUOTES) if m.start() >= reach and CANDIDATE.search(word) else ""
+        if bare:
+            start = m.start() + word.index(bare)
+            value = {"start": start, "end": start + len(bare), "kind": None, "value": bare, "context": _folded(before)}
+            digits = DIGIT_GROUP.fullmatch(bare)
+            if digits and follows:
+                if not joined or joined[-1] is not run:
+                    if is_specific(run["value"]):
+                        found.append(dict(run))
+                    joined.append(run)
+                run["end"] = value["end"]
+                if is_specific(bare):
+                    found.append(value)
+            else:
+                found.append(value)
+                run = value
+            if not digits or word[-1] in ",.;:!?":
+                run = None
+        else:
+            run = None
         before = before[1:] + [word]
+    for value in joined:
+        if text[value["start"] - 1 : value["start"]] == "(" and ")" in text[value["start"] : value["end"]]:
+            value["start"] -= 1
+        value["value"] = text[value["start"] : value["end"]]
     return found
 
 
@@ -160,11 +191,14 @@ def context_uses(docs: DataFrame, contexts: DataFrame) -> DataFrame:
 
 def discovered(
     docs: DataFrame, scans: DataFrame, least_score: float = 0.5, least_values: int = 5
-) -> DataFrame:
-    """``value, kind`` of identifiers that only their context reveals.
+) -> tuple[DataFrame, DataFrame]:
+    """Identifiers that only their context reveals: ``value, kind``, and the patterns ``context, kind``.
 
     A pattern counts if at least ``least_values`` different known values of one
-    kind follow it, in at least ``least_score`` of its uses in the corpus.
+    kind follow it, in at least ``least_score`` of its uses in the corpus.  All
+    that follows it is personal.  A value is so elsewhere too if it is specific
+    or follows patterns in ``least_score`` of its own uses: a house number after
+    a pattern does not make every equal number personal.
     Each round only adds values; the last one is that which finds none.
     """
     seen = scans.select(F.explode("occurrences").alias("o")).select("o.context", "o.value", "o.kind")
@@ -172,22 +206,32 @@ def discovered(
         seen.groupBy("context", "value").agg(F.max("kind").alias("kind"), F.count(F.lit(1)).alias("n")),
         "identifier-contexts",
     )
+    found = edges.where("false").select("value", "kind")
     # Only patterns that precede enough known values and one more without a kind can reveal anything.
     open_contexts = stored(
         edges.groupBy("context")
-        .agg(F.count("kind").alias("known"), F.count(F.lit(1)).alias("all"))
-        .where((F.col("all") > F.col("known")) & (F.col("all") > least_values))
-        .select("context"),
+        .agg(
+            F.count("kind").alias("known"),
+            F.count(F.lit(1)).alias("all"),
+            F.greatest(*(F.count(F.when(F.col("kind") == k, 1)) for k in KINDS)).alias("most"),
+        )
+        .where((F.col("all") > F.col("known")) & (F.col("all") > least_values)),
         "open-contexts",
     )
-    found = stored(edges.where("false").select("value", "kind"), "identifiers")
-    if open_contexts.join(edges.where("kind is not null"), "context", "left_semi").isEmpty():
-        return found
-    edges = stored(edges.join(open_contexts, "context", "left_semi"), "open-identifier-contexts")
+    if open_contexts.where(F.col("most") >= least_values).isEmpty():
+        return found, edges.where("false").select("context", "kind")
+    open_contexts = open_contexts.select("context")
+    totals = edges.groupBy("value").agg(F.sum("n").alias("value_uses"))
+    edges = stored(
+        edges.join(open_contexts, "context", "left_semi").join(totals, "value"), "open-identifier-contexts"
+    )
     uses = stored(context_uses(docs, open_contexts), "context-uses")
+    specific = F.col("value").contains("@") | (
+        F.length(F.regexp_replace("value", "[^0-9]", "")) >= SPECIFIC_DIGITS
+    )
     while True:
         now = edges.join(found.withColumnRenamed("kind", "new_kind"), "value", "left").select(
-            "context", "value", "n", F.coalesce("kind", "new_kind").alias("kind")
+            "context", "value", "n", "value_uses", F.coalesce("kind", "new_kind").alias("kind")
         )
         patterns = (
             now.where("kind is not null")
@@ -196,16 +240,21 @@ def discovered(
             .join(uses, "context")
             .withColumn("score", F.col("hits") / F.greatest("uses", "hits"))
             .where((F.col("values") >= least_values) & (F.col("score") >= least_score))
+            .groupBy("context")
+            .agg(F.max(F.struct("score", "kind")).alias("best"))
         )
+        patterns = stored(patterns, "identifier-patterns")
         new = (
             now.where("kind is null")
-            .join(patterns.select("context", F.col("kind").alias("found_kind"), "score"), "context")
-            .groupBy("value")
-            .agg(F.max(F.struct("score", "found_kind"))["found_kind"].alias("kind"))
+            .join(patterns, "context")
+            .groupBy("value", "value_uses")
+            .agg(F.max("best")["kind"].alias("kind"), F.sum("n").alias("hits"))
+            .where(specific | (F.col("hits") >= least_score * F.col("value_uses")))
+            .select("value", "kind")
         )
         new = stored(new, "new-identifiers")
         if new.isEmpty():
-            return found
+            return found, patterns.select("context", "best.kind")
         found = stored(found.unionByName(new), "identifiers")
 
 
@@ -217,12 +266,19 @@ def personal_spans(docs: DataFrame) -> DataFrame:
     """
     keyed = docs.select("doc_id", "text")
     scans = stored(scanned(keyed), "identifier-scans")
-    found = discovered(keyed, scans)
-    more = (
+    values, patterns = discovered(keyed, scans)
+    unknown = (
         scans.select("doc_id", "text_key", F.explode("occurrences").alias("o"))
         .where("o.kind is null")
-        .select("doc_id", "text_key", "o.start", "o.end", "o.value")
-        .join(found, "value")
+        .select("doc_id", "text_key", "o.start", "o.end", "o.value", "o.context")
+    )
+    place = ["doc_id", "text_key", "start", "end"]
+    more = (
+        unknown.join(values, "value")
+        .select(*place, "kind")
+        .unionByName(unknown.join(patterns, "context").select(*place, "kind"))
+        .groupBy(*place)
+        .agg(F.max("kind").alias("kind"))
         .groupBy(F.col("doc_id").alias("_id"), F.col("text_key").alias("_key"))
         .agg(F.collect_set(F.struct("start", "end", "kind")).alias("added"))
     )

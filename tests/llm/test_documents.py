@@ -291,10 +291,17 @@ def test_personal_data_by_form_and_context(spark, docs, none):
     ]
     rows = [(i, f"note {i} contact phone +1 619 555 {1000 + i} of the") for i in range(30)]
     rows += [(100, "my contact phone 55501234 today"), (101, "order of 55509999 the"), (102, None), (103, "")]
+    rows += [(104, "my contact phone 0171 555 1234 or 12 today"), (105, "a contact phone AB1234, of 12 or 0171 555 1234.")]
+    rows += [(106, "my contact phone 12 today"), (107, "a page 12 of 12"), (108, "my contact phone (0171) 555-99 today")]
     made_up = spark.createDataFrame(rows, "doc_id long, text string")
     masked = {r["doc_id"]: r["text"] for r in personal_data.masked(made_up).collect()}
     assert masked[0] == "note 0 contact phone <phone> of the"
     assert masked[100] == "my contact phone <phone> today"
+    assert masked[104] == "my contact phone <phone> or 12 today"
+    assert masked[105] == "a contact phone <phone>, of 12 or <phone>."
+    assert masked[106] == "my contact phone <phone> today"
+    assert masked[107] == "a page 12 of 12"
+    assert masked[108] == "my contact phone <phone> today"
     assert [masked[i] for i in (101, 102, 103)] == ["order of 55509999 the", None, ""]
     assert sorted(personal_data.masked(docs).columns) == sorted(docs.columns)
     assert personal_data.personal_spans(none).count() == 0
