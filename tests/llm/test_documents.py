@@ -357,12 +357,18 @@ def test_licences(spark):
         (5, "This project is licensed under the terms of the MIT license.", "x"),
         (5, "This project is licensed under the terms of the MIT license.", "x"),
         (7, "You need a license, a permission and the copyright notice.", "x"),
+        (8, "// Copyright 2009 Foo.\n// Use of this source code is governed by a BSD-style\n"
+            "// license that can be found in the LICENSE file.\n\nint main;", "x"),
+        (9, "/*\n * Permission is hereby granted, free\n * of charge, to any person\n * obtaining a copy of this\n *\n"
+            " * software and associated documentation\n * files (the Software), to deal\n * in the Software without\n"
+            " * restriction\n */\nReleased under the MIT License.", "x"),
     ]
     docs = spark.createDataFrame(rows, "doc_id long, text string, family string")
     found = licenses.licensed(docs, licenses.train(spark)).collect()
     assert sorted((r["doc_id"], r["licences"]) for r in found) == [
-        (1, ["BSD"]), (2, []), (3, []), (4, []), (5, ["MIT"]), (5, ["MIT"]), (7, []),
+        (1, ["BSD"]), (2, []), (3, []), (4, []), (5, ["MIT"]), (5, ["MIT"]), (7, []), (8, ["BSD"]), (9, ["MIT"]),
     ]
+    assert {r["doc_id"]: r["n_notices"] for r in found} == {1: 1, 2: 0, 3: 0, 4: 0, 5: 1, 7: 0, 8: 1, 9: 2}
 
 
 def test_digest_of_items_is_that_of_their_ids(spark, sf0001):
