@@ -114,15 +114,17 @@ SHARES = {
 
 
 def group_limits(
-    shares: DataFrame, middle: float = 0.5, upper: float = 0.75, reach: float = 6.0, min_rows: int = 200
+    shares: DataFrame, middle: float = 0.5, upper: float = 0.75, reach: float = 6.0, min_rows: int = 200, most: float = 2.0
 ) -> DataFrame:
-    """Upper limits per language and source: ``upper + reach * (upper - middle)``.
+    """Upper limits per language and source, from ``upper + reach * (upper - middle)`` of each level.
 
     ``shares`` has ``lang``, ``source`` and one column for each of
     :data:`SHARES`.  Sketches are counts per bucket, so merging them is a sum:
-    the sketch of a language is the sum over its sources.  A group of fewer
-    than ``min_rows`` documents uses the limits of its language, and a small
-    language those of the whole corpus.  Returns ``lang, source`` and a limit
+    the sketch of a language is the sum over its sources.  The limit
+    of a group is the mean of its own and that of its language, which weighs as
+    much as ``min_rows`` documents; so it is for a language and the whole
+    corpus.  No group's limit is over ``most`` times that of its language, or a
+    source full of junk would make junk usual.  Returns ``lang, source`` and a limit
     ``max_<share>`` for each share, one row per group; null languages and
     sources are groups of their own.
     """
@@ -166,11 +168,12 @@ def group_limits(
     joined = own.join(by_lang, own.lang0.eqNullSafe(by_lang.lang1))
 
     def pick(name):
-        return (
-            F.when(F.col("total0") >= min_rows, F.col(f"{name}0"))
-            .when(F.col("total1") >= min_rows, F.col(f"{name}1"))
-            .otherwise(F.lit(whole[f"{name}2"] if whole else None).cast("double"))
-        )
+        def mean(level, wider):
+            total = F.col(f"total{level}")
+            return (total * F.col(f"{name}{level}") + min_rows * wider) / (total + min_rows)
+
+        of_lang = mean(1, F.lit(whole[f"{name}2"] if whole else None).cast("double"))
+        return F.least(mean(0, of_lang), most * of_lang)
 
     return joined.select(
         F.col("lang0").alias("lang"), F.col("source0").alias("source"), *(pick(n).alias(f"max_{n}") for n in SHARES)

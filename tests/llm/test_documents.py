@@ -97,6 +97,17 @@ def test_quality_rejects_what_is_unusual_for_its_group(spark):
     assert kept == set(range(300))
 
 
+def test_quality_of_a_junk_source_does_not_depend_on_its_size(spark):
+    # Made-up texts; a fifth of the characters of the junk are symbols.
+    rng = random.Random(6)
+    rows = [(i, sentence(rng, 60), "en", "a") for i in range(1500)]
+    for source, count in (("b", 199), ("c", 260)):
+        junk = (" ".join(w + "#" * rng.choice([1, 1, 2]) for w in sentence(rng, 60).split()) for _ in range(count))
+        rows += [(len(rows) + i, text, "en", source) for i, text in enumerate(junk)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")
+    assert {r["source"] for r in quality.keep_good(docs).select("source").distinct().collect()} == {"a"}
+
+
 def test_near_copies_match_all_pairs(docs, none):
     found = by_id(near_copies.near_copy_groups(docs))
     prints = np.array([near_copies.fingerprint(t) for t in made_up_texts()])
