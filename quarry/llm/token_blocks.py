@@ -113,7 +113,7 @@ class WordEncoder:
 _encoders: dict[str, WordEncoder] = {}
 
 
-def _encoder(definition: str) -> WordEncoder:
+def word_encoder(definition: str) -> WordEncoder:
     """One encoder per Python worker, with all words it has seen."""
     if definition not in _encoders:
         _encoders[definition] = WordEncoder(definition)
@@ -131,7 +131,7 @@ def tokenized(docs: DataFrame, tokenizer_file: str) -> DataFrame:
     end = END_OF_DOCUMENT.to_bytes(2, "little")
 
     def make():
-        encoder = _encoder(definition)
+        encoder = word_encoder(definition)
         return lambda doc_id, text: {"doc_id": doc_id, "ids": [ids + end for ids in encoder.encode(text)]}
 
     return map_columns(docs.select("doc_id", "text"), "doc_id long, ids binary", make)
