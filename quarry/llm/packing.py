@@ -146,7 +146,7 @@ def packed(pieces: DataFrame, capacity: int = 4096) -> DataFrame:
     ranges = spark.createDataFrame(_ranges(plan), RANGES).withColumnRenamed("length", "of_length")
     earlier = F.sum("n").over(Window.partitionBy("length").orderBy("part")) - F.col("n")
     before = per_part.select("part", "length", earlier.alias("before"))
-    numbered = pieces.join(before, ["part", "length"]).withColumn("at", F.col("number") + F.col("before"))
+    numbered = pieces.join(before.hint("merge"), ["part", "length"]).withColumn("at", F.col("number") + F.col("before"))
     # The number of ranges depends on the number of lengths, not on that of pieces.
     found = numbered.join(
         F.broadcast(ranges), (F.col("length") == F.col("of_length")) & (F.col("at") >= F.col("first")) & (F.col("at") < F.col("until"))

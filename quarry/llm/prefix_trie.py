@@ -40,6 +40,9 @@ DIGEST = 16
 #: Turns in the tree of one shard, if no single conversation has more.
 SHARD_TURNS = 100_000
 
+#: Most ids in one row of the conversations that end at a node.
+END_IDS = 1_000
+
 SHARD_NODES = (
     "part int, shard int, node binary, parent binary, depth long, chars long, conv_id long, parent_conv_id long, "
     "n_convs long, n_children long, n_leaves long, saved_chars long, on_first boolean, on_last boolean, ends array<long>"
@@ -48,7 +51,8 @@ SHARD_NODES = (
 
 class PrefixTrie(NamedTuple):
     """``nodes``: ``node, conv_id, depth, parent_conv_id, n_convs, n_children, n_leaves, saved_chars``
-    (``conv_id`` is the smallest of the members); ``ends``: ``node`` and ``conv_id`` of each conversation."""
+    (``conv_id`` is the smallest of the members); ``ends``: ``node, conv_ids``, the ascending ids of conversations
+    that end there, at most a thousand to a row."""
 
     nodes: DataFrame
     ends: DataFrame
@@ -200,7 +204,11 @@ def prefix_trie(turns: DataFrame, conversations: DataFrame | None = None) -> Pre
     order = ["path", "conv_id"]
     ranges = stored(_paths(turns, conversations), "conversation-paths").repartitionByRange(*order)
     grown = stored(ranges.sortWithinPartitions(*order).mapInArrow(grow, SHARD_NODES), "shard-nodes")
-    return PrefixTrie(_merged(grown), grown.select("node", F.explode("ends").alias("conv_id")))
+    runs = F.transform(
+        F.sequence(F.lit(1), F.size("ends"), F.lit(END_IDS)), lambda first: F.slice("ends", first, END_IDS)
+    )
+    ends = grown.where(F.size("ends") > 0).select("node", F.explode(runs).alias("conv_ids"))
+    return PrefixTrie(_merged(grown), ends)
 
 
 def _counted_twice(edges: DataFrame) -> DataFrame:
@@ -251,20 +259,18 @@ def ends_digests(ends: DataFrame) -> DataFrame:
     def digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         node, sha = None, None
         for batch in batches:
-            found = ([], [])
-            for here, conv_id in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), strict=True):
-                if here != node:
-                    if sha:
-                        found[0].append(node)
-                        found[1].append(sha.hexdigest())
-                    node, sha = here, hashlib.sha256(str(conv_id).encode())
-                else:
-                    sha.update(b",%d" % conv_id)
-            yield pa.RecordBatch.from_arrays([pa.array(found[0], pa.binary()), pa.array(found[1], pa.string())], ["node", "ends_sha256"])
+            for here, conv_ids in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
+                said = ",".join(map(str, conv_ids.as_py())).encode()
+                if here == node:
+                    sha.update(b"," + said)
+                    continue
+                if sha:
+                    yield pa.RecordBatch.from_pydict({"node": [node], "ends_sha256": [sha.hexdigest()]})
+                node, sha = here, hashlib.sha256(said)
         if sha:
-            yield pa.RecordBatch.from_arrays([pa.array([node]), pa.array([sha.hexdigest()])], ["node", "ends_sha256"])
+            yield pa.RecordBatch.from_pydict({"node": [node], "ends_sha256": [sha.hexdigest()]})
 
-    ordered = ends.repartition("node").sortWithinPartitions("node", "conv_id")
+    ordered = ends.repartition("node").sortWithinPartitions("node", F.col("conv_ids")[0])
     return ordered.mapInArrow(digest, "node binary, ends_sha256 string")
 
 

@@ -10,6 +10,7 @@ import zlib
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from quarry.llm import (
     decontamination,
@@ -358,6 +359,20 @@ def test_rows_that_share_an_id_or_have_none_are_treated_by_their_text(spark):
     assert texts(masked) == [(0, "nothing to hide in here"), (0, "write to <email> now"), (7, "<email>"), (7, "to <email>")]
 
 
+def test_licence_features_by_definition(spark):
+    rng = random.Random(11)
+    words = [*licenses.LICENCE_WORDS[:4], "the", "of", "this", "work", "and"]
+    texts = [" ".join(rng.choices(words, k=rng.randint(0, 40))) for _ in range(60)] + ["river " * 20_000 + "license"]
+    rows = spark.createDataFrame(list(enumerate(texts)), "i int, text string")
+    for row in rows.select("i", licenses.features_of(licenses.words_of(F.col("text"))).alias("found")).collect():
+        said = texts[row["i"]].split()
+        runs = [said[a : a + k] for k in range(1, 5) for a in range(len(said) - k + 1)] if len(said) < 100 else [
+            said[-k:] for k in range(1, 5)
+        ]
+        assert len(row["found"]) == len(set(row["found"]))
+        assert set(row["found"]) == {" ".join(run) for run in runs if set(run) & set(licenses.LICENCE_WORDS)}
+
+
 def test_licences(spark):
     # Made-up notices.
     rows = [
@@ -367,6 +382,9 @@ def test_licences(spark):
         (4, "", "x"),
         (5, "This project is licensed under the terms of the MIT license.", "x"),
         (5, "This project is licensed under the terms of the MIT license.", "x"),
+        (5, "The same id without a notice.", "x"),
+        (None, "Released under the ISC License.", "x"),
+        (None, "No license here.", "x"),
         (7, "You need a license, a permission and the copyright notice.", "x"),
         (8, "// Copyright 2009 Foo.\n// Use of this source code is governed by a BSD-style\n"
             "// license that can be found in the LICENSE file.\n\nint main;", "x"),
@@ -376,10 +394,10 @@ def test_licences(spark):
     ]
     docs = spark.createDataFrame(rows, "doc_id long, text string, family string")
     found = licenses.licensed(docs, licenses.train(spark)).collect()
-    assert sorted((r["doc_id"], r["licences"]) for r in found) == [
-        (1, ["BSD"]), (2, []), (3, []), (4, []), (5, ["MIT"]), (5, ["MIT"]), (7, []), (8, ["BSD"]), (9, ["MIT"]),
+    assert sorted((r["doc_id"] or 0, r["licences"], r["n_notices"]) for r in found) == [
+        (0, [], 0), (0, ["ISC"], 1), (1, ["BSD"], 1), (2, [], 0), (3, [], 0), (4, [], 0), (5, [], 0), (5, ["MIT"], 1),
+        (5, ["MIT"], 1), (7, [], 0), (8, ["BSD"], 1), (9, ["MIT"], 2),
     ]
-    assert {r["doc_id"]: r["n_notices"] for r in found} == {1: 1, 2: 0, 3: 0, 4: 0, 5: 1, 7: 0, 8: 1, 9: 2}
 
 
 def test_digest_of_items_is_that_of_their_ids(spark, sf0001):
