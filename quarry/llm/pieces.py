@@ -13,20 +13,35 @@ from __future__ import annotations
 
 import os
 import re
+import string
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 
-from quarry.llm.tables import map_columns
+from quarry.llm.tables import Recent, map_columns
 from quarry.sources.tables import read_table
 
 SPACE = "▁"
 
-#: Pieces hold spaces only at their start and no line ends, so texts are cut there.
-CHUNKS = re.compile(f"{SPACE}+[^{SPACE}\n]*|\n|[^{SPACE}\n]+")
+LETTER = "[A-Za-z\u00c0-\u024f]"
 
-_REMEMBERED = 150_000
+#: Chunks, and pairs of pieces, that a Python worker remembers for sure; it may hold twice as many.
+_REMEMBERED = 200_000
 _UNKNOWN = -1
+_NEVER = float("inf")
+
+
+def chunk_pattern(pieces: Iterable[str]) -> re.Pattern:
+    """Cuts texts where no piece can lie across.
+
+    That is before spaces, which pieces hold at their start only, at line ends,
+    and between a word and each mark that follows a letter in no piece.
+    """
+    inside = {piece[m.end()] for piece in pieces for m in re.finditer(f"{LETTER}(?=.)", piece, re.DOTALL)}
+    marks = re.escape("".join(c for c in string.punctuation if c not in inside))
+    word = f"{SPACE}?{LETTER}++(?=[{marks}{SPACE}\n]|\\Z)|" if marks else ""
+    return re.compile(f"{word}{SPACE}+[^{SPACE}\n]*|\n|[^{SPACE}\n]+")
 
 
 class PieceModel:
@@ -60,23 +75,63 @@ class PieceModel:
         # As text: pieces, and the bytes that are a character by themselves.
         self.shown = [chr(b[0]) if (b := self.bytes_of.get(i)) and b[0] < 128 else p for i, p in enumerate(self.pieces)]
         self.partial = np.array([i in self.bytes_of and self.bytes_of[i][0] >= 128 for i in range(count)])
+        self.chunks = chunk_pattern(self.ids)
         self._adjacent: dict[int, bool] = {}
-        self._chunks: dict[str, bytes] = {}
+        self._halves: dict[str, tuple[str, str] | None] = {}
+        self._recent = Recent(_REMEMBERED)
 
     def merged(self, text: str) -> list[str]:
         """Byte-pair merging by definition: the best-scored neighbours first, the leftmost of equals."""
-        parts = list(text)
+        *_, last = self._merges(list(text))
+        return last
+
+    def _merges(self, parts: list[str]) -> Iterator[list[str]]:
+        """The parts of a text before and after each merge."""
         while True:
+            yield parts
             pairs = [(-self.scores[self.ids[p]], i) for i in range(len(parts) - 1) if (p := parts[i] + parts[i + 1]) in self.ids]
             if not pairs:
-                return parts
+                return
             at = min(pairs)[1]
-            parts[at : at + 2] = [parts[at] + parts[at + 1]]
+            parts = [*parts[:at], parts[at] + parts[at + 1], *parts[at + 2 :]]
+
+    def _made_of(self, piece: str) -> tuple[str, str] | None:
+        """The two parts whose merge gives ``piece``; none for a character, or if merging never gives it."""
+        if piece not in self._halves:
+            *_, before, last = None, None, *self._merges(list(piece))
+            self._halves[piece] = tuple(before) if last == [piece] and before else None
+        return self._halves[piece]
 
     def may_follow(self, before: int, piece: int) -> bool:
-        """Whether merging leaves the two pieces as they are; ``before`` may be unknown or a text's start."""
-        pair = [self.pieces[piece]] if before == _UNKNOWN else [self.pieces[before], self.pieces[piece]]
-        return self.merged("".join(pair)) == pair
+        """Whether merging leaves the two pieces as they are; ``before`` may be unknown or a text's start.
+
+        Goes back through the merges that made the two, the latest first.  The
+        parts that meet at the border must not form a piece that would have been
+        merged before one of them was merged on.
+        """
+        right = self.pieces[piece]
+        if len(right) > 1 and not self._made_of(right):
+            return False
+        if before == _UNKNOWN:
+            return True
+        left = self.pieces[before]
+        until = (_NEVER, 0)  # when the parts at the border change; at the same score the left one does first
+        while True:
+            joined = self.ids.get(left + right)
+            if joined is not None and (-self.scores[joined], 1) < until:
+                return False
+            ways = [
+                ((-self.scores[self.ids[part]], side), halves)
+                for part, side in ((left, 0), (right, 2))
+                if (halves := self._made_of(part))
+            ]
+            if not ways:
+                return True
+            until, halves = max(ways)
+            if until[1]:
+                right = halves[0]
+            else:
+                left = halves[1]
 
     def encode_chunk(self, chunk: str) -> list[int]:
         """Ids of a piece of text between spaces."""
@@ -92,6 +147,8 @@ class PieceModel:
                     best[done] = best[done - 1]
             start = end - length
             if self.byte_pairs:
+                if last[end] >= 0:  # merging leaves one segmentation up to here
+                    continue
                 before = last[start]
                 allowed = adjacent.get(before * count + piece)
                 if allowed is None:
@@ -114,12 +171,14 @@ class PieceModel:
         """Ids of a whole text; none for an empty one."""
         if not text:
             return np.empty(0, np.int32)
-        if len(self._chunks) > _REMEMBERED:
-            self._chunks.clear()
-        chunks, known = CHUNKS.findall(SPACE + text.replace(" ", SPACE)), self._chunks
-        for chunk in set(chunks).difference(known):
+        if len(self._adjacent) > 2 * _REMEMBERED:
+            self._adjacent.clear()
+        chunks = self.chunks.findall(SPACE + text.replace(" ", SPACE))
+        new = self._recent.missing(set(chunks))
+        known = self._recent.known
+        for chunk in new:
             known[chunk] = np.array(self.encode_chunk(chunk), np.int32).tobytes()
-        return np.frombuffer(b"".join([known[chunk] for chunk in chunks]), np.int32)
+        return np.frombuffer(b"".join(map(known.__getitem__, chunks)), np.int32)
 
     def decode(self, ids: np.ndarray) -> str:
         """The text of ids, without the space that encoding put before it."""

@@ -25,6 +25,29 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+class Recent:
+    """A bounded memory of results by key, in ``known``.
+
+    Beyond ``limit`` keys a new generation begins; results of the last one that
+    are asked for again move on to it, and the rest is forgotten with the next.
+    """
+
+    def __init__(self, limit: int) -> None:
+        self.limit, self.known, self.last = limit, {}, {}
+
+    def missing(self, keys: set) -> set:
+        """Those of ``keys`` to work out and put into ``known``, which has all others."""
+        if len(self.known) > self.limit:
+            self.last, self.known = self.known, {}
+        missing = set()
+        for key in keys.difference(self.known):
+            if key in self.last:
+                self.known[key] = self.last[key]
+            else:
+                missing.add(key)
+        return missing
+
+
 def text_key() -> Column:
     """Hash of ``text``, which tells apart rows that share an id or have none."""
     return F.xxhash64("text")

@@ -28,7 +28,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 from pyspark.sql.window import Window
 
-from quarry.llm.tables import map_columns
+from quarry.llm.tables import Recent, map_columns
 from quarry.session import scratch_path
 from quarry.sources.tables import read_table
 
@@ -41,8 +41,8 @@ BLOCK_SCHEMA = (
     "words binary, states binary, word_at array<int>, crc32 array<long>"
 )
 
-#: Encoded words that a Python worker remembers; it forgets all of them beyond that.
-_REMEMBERED = 1_000_000
+#: Encoded words that a Python worker remembers for sure; it may hold twice as many.
+_REMEMBERED = 500_000
 
 
 class WordEncoder:
@@ -63,21 +63,16 @@ class WordEncoder:
             raise ValueError("ids are stored in 16 bits")
         self.last = np.zeros(1 << 16, bool)
         self.last[[i for token, i in vocabulary.items() if token.endswith("</w>")]] = True
-        self.known: dict[bytes, bytes] = {}
+        self.recent = Recent(_REMEMBERED)
 
     def encode(self, texts: list) -> list[bytes]:
         """Ids of each text as little-endian unsigned 16-bit integers."""
         raws = [(text or "").encode() for text in texts]
         # Names of special tokens are the only ones whose case matters.
         split = [(raw if b"<|" in raw else raw.lower()).split() for raw in raws]
-        if len(self.known) > _REMEMBERED:
-            self.known.clear()
-        codes = [list(map(self.known.get, words)) for words in split]
-        unknown = [i for i, found in enumerate(codes) if None in found]
-        self._learn({word for i in unknown for word, code in zip(split[i], codes[i], strict=True) if code is None})
-        for i in unknown:
-            codes[i] = map(self.known.__getitem__, split[i])
-        return [b"".join(found) for found in codes]
+        self._learn(self.recent.missing(set().union(*split)))
+        known = self.recent.known
+        return [b"".join(map(known.__getitem__, words)) for words in split]
 
     def _learn(self, new: set[bytes]) -> None:
         ended = {}
@@ -85,16 +80,17 @@ class WordEncoder:
             bare = word.rstrip(b".,;:!?")
             if len(bare) < len(word) and bare[-1:].isalnum():
                 ended[word] = bare, word[len(bare) :]
-        new = (new - ended.keys()).union(*ended.values()).difference(self.known)
+        known = self.recent.known
+        new = new.difference(ended).union(set().union(*ended.values()).difference(known))
         words = [word.decode() for word in new]
         self._encode_letters([word for word in words if word.isalpha()])
         self._encode_each([word for word in words if not word.isalpha()])
         for word, (bare, marks) in ended.items():
-            self.known[word] = self.known[bare] + self.known[marks]
+            known[word] = known[bare] + known[marks]
 
     def _encode_each(self, words: list[str]) -> None:
         for word, code in zip(words, self.tokenizer.encode_batch_fast(words, add_special_tokens=False), strict=True):
-            self.known[word.encode()] = np.array(code.ids, "<u2").tobytes()
+            self.recent.known[word.encode()] = np.array(code.ids, "<u2").tobytes()
 
     def _encode_letters(self, words: list[str], at_once: int = 500) -> None:
         """Words of letters only have one last token each, which tells them apart in one text."""
@@ -107,7 +103,7 @@ class WordEncoder:
                 continue
             raw = ids.tobytes()
             for word, a, b in zip(some, [0, *ends.tolist()], ends.tolist(), strict=False):
-                self.known[word.encode()] = raw[2 * a : 2 * b]
+                self.recent.known[word.encode()] = raw[2 * a : 2 * b]
 
 
 _encoders: dict[str, WordEncoder] = {}
