@@ -2,13 +2,16 @@
 
 Each language has a Bloom filter of its usual letter sequences.  The filters
 have the same size and lie bit-sliced in one table: row ``i`` holds bit ``i`` of
-every filter, so one lookup gives the mask of all languages that know a sequence.
+every filter, so one lookup gives the mask of all languages that know a sequence
+(64 to a column of the table).
 The known sequences of a text are counted per language, corrected for the false
 positives that the filter of each language gives, and the highest share wins.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -62,21 +65,24 @@ def filter_rows(hashes: np.ndarray) -> np.ndarray:
 
 
 class LanguageFilters:
-    """Bit-sliced filters of up to 64 languages."""
+    """Bit-sliced filters, one per language."""
 
     def __init__(self, languages: list[str], sequences: list[np.ndarray]) -> None:
-        if len(languages) > 64:
-            raise ValueError("a mask holds 64 languages")
         self.languages = languages
-        self.table = np.zeros(FILTER_BITS, np.uint64)
+        self.columns = np.zeros((-(-len(languages) // 64), FILTER_BITS), np.uint64)
         for number, hashes in enumerate(sequences):
-            self.table[filter_rows(hashes).reshape(-1)] |= np.uint64(1 << number)
-        full = [(self.table >> np.uint64(n) & np.uint64(1)).mean() for n in range(len(languages))]
-        self.false_rate = np.array(full) ** HASHES
+            self.columns[number // 64][filter_rows(hashes).reshape(-1)] |= np.uint64(1 << number % 64)
+        self.false_rate = (self.known_by(self.columns) / FILTER_BITS) ** HASHES
+
+    def masks(self, hashes: np.ndarray) -> list[np.ndarray]:
+        """The languages that know each sequence, as bit masks of 64 languages each."""
+        rows = filter_rows(hashes)
+        return [np.bitwise_and.reduce(column[rows], axis=1) for column in self.columns]
 
-    def masks(self, hashes: np.ndarray) -> np.ndarray:
-        """The languages that know each sequence, as a bit mask."""
-        return np.bitwise_and.reduce(self.table[filter_rows(hashes)], axis=1)
+    def known_by(self, masks: Iterable[np.ndarray]) -> np.ndarray:
+        """How many of the masks have the bit of each language."""
+        bits = [(mask >> np.uint64(n) & np.uint64(1)).sum() for mask in masks for n in range(64)[: len(self.languages)]]
+        return np.array(bits[: len(self.languages)], np.float64)
 
     def predict(self, text: str | None) -> tuple[str, float]:
         """Language and the lead of its share of known sequences, 0 to 1; ``und`` without letters."""
@@ -85,9 +91,8 @@ class LanguageFilters:
         # A long text is looked up piece by piece; sequences across cuts do not count.
         for start in range(0, len(text), 1 << 16):
             hashes = letter_sequences(text[start : start + (1 << 16)])
-            masks = self.masks(hashes)
             total += len(hashes)
-            hits += [(masks >> np.uint64(n) & np.uint64(1)).sum() for n in range(len(hits))]
+            hits += self.known_by(self.masks(hashes))
         if not total or not len(hits):
             return UNDETERMINED, 0.0
         share = np.clip((hits / total - self.false_rate) / (1 - self.false_rate), 0, 1)
@@ -104,7 +109,7 @@ def train(labelled: DataFrame, sample_texts: int = SAMPLE_TEXTS, least_share: fl
     and at least a tenth of that share in the language where it is most common.
     """
     labelled = labelled.where("text is not null and lang is not null")
-    sizes = labelled.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(64).collect()
+    sizes = labelled.groupBy("lang").count().orderBy(F.desc("count"), "lang").collect()  # a row per language
     if not sizes:
         return LanguageFilters([], [])
     order = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30))
