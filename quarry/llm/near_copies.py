@@ -24,8 +24,9 @@ import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
-from quarry.llm.tables import map_columns, stored, text_key, without
+from quarry.llm.tables import decisions, keyed, map_columns, row_key, stored, text_key
 from quarry.operators.graph import connected_components
 from quarry.sources.tables import read_table
 
@@ -222,11 +223,20 @@ def near_copy_groups(docs: DataFrame, width: int = SHINGLE_WORDS, max_bits: int
 
 
 def keep_one_of_each(docs: DataFrame) -> DataFrame:
-    """``docs`` without the near copies of a document of smaller id.
+    """One document of each group of near copies: the one of the smallest id.
 
-    Each text of a repeated id is judged by itself; rows without an id stay.
+    Rows without an id stay only where their group has no other, and of equal
+    rows one stays.
     """
-    return without(docs, near_copy_groups(docs).where(F.col("doc_id") != F.col("component_id")))
+    groups = near_copy_groups(docs).select(
+        F.coalesce(F.col("component_id").cast("string"), "fingerprint").alias("group"),
+        F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "text_key").alias("row"),
+    )
+    first = groups.groupBy("group").agg(F.min("row").alias("row")).select("row.*")
+    chosen = decisions(first.select(row_key(F.col("text_key")).alias("key")), "kept-of-copies")
+    equal = Window.partitionBy("key").orderBy("key")
+    kept = keyed(docs).join(chosen, "key", "left_semi").withColumn("number", F.row_number().over(equal))
+    return kept.where("number = 1").select("row.*")
 
 
 def document_near_copies(spark: SparkSession, root: str) -> DataFrame:

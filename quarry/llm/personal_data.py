@@ -18,7 +18,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.llm.tables import map_columns, stored, text_key
+from quarry.llm.tables import decisions, keyed, map_columns, row_key, stored, text_key
 from quarry.sources.tables import read_table
 
 KINDS = ("email", "ip", "card", "phone")
@@ -303,14 +303,12 @@ def masked(docs: DataFrame) -> DataFrame:
     is one, is counted anew.  Other columns and texts without spans stay as they are.
     """
     spans = personal_spans(docs).select(
-        F.col("doc_id").alias("_id"), F.col("text_key").alias("_key"), F.array_sort(F.concat("spans", "added")).alias("_spans")
+        row_key(F.col("text_key")).alias("key"), F.array_sort(F.concat("spans", "added")).alias("_spans")
     )
-    spans = stored(spans.where(F.size("_spans") > 0).dropDuplicates(["_id", "_key"]), "identifier-spans")
+    spans = decisions(spans.where(F.size("_spans") > 0).dropDuplicates(["key"]), "identifier-spans")
     start = F.struct(F.lit("").alias("text"), F.lit(0).alias("at"))
 
-    # Columns of ``docs`` stay in a struct, where no name can clash.
-    same = F.col("row.doc_id").eqNullSafe(F.col("_id")) & (F.xxhash64("row.text") == F.col("_key"))
-    joined = docs.select(F.struct(*docs.columns).alias("row")).join(spans, same, "left")
+    joined = keyed(docs).join(spans, "key", "left")
     text = F.col("row.text")
 
     def add(done: Column, span: Column) -> Column:

@@ -53,18 +53,32 @@ def text_key() -> Column:
     return F.xxhash64("text")
 
 
-def without(docs: DataFrame, rows: DataFrame, *same: str) -> DataFrame:
-    """``docs`` less the rows that agree with one of ``rows``, whatever other columns are called.
+def row_key(text: Column | None = None, *same: str) -> Column:
+    """Tells documents apart by id, if any, text (or the ``text_key`` given) and the string columns ``same``."""
+    parts = [F.col("doc_id").cast("string"), (text_key() if text is None else text).cast("string")]
+    if same:
+        parts.append(F.xxhash64(*(F.coalesce(name, F.lit("\0")) for name in same)).cast("string"))
+    return F.concat_ws(":", *parts)
+
+
+def keyed(docs: DataFrame, *same: str) -> DataFrame:
+    """``key``, the :func:`row_key`, and ``row``, all columns of a document in a struct, where no name can clash."""
+    return docs.select(row_key(None, *same).alias("key"), F.struct(*docs.columns).alias("row"))
+
 
-    Rows agree if ``doc_id``, the text and the columns ``same`` are equal or
-    both null; ``rows`` has :func:`text_key` as ``text_key``.
+def decisions(keys: DataFrame, name: str) -> DataFrame:
+    """Decisions by ``key``, stored, to join to :func:`keyed` documents.
+
+    The join shuffles both sides at every size: nothing bounds the number of
+    decisions, so they are never broadcast, and long texts are not sorted.
     """
-    names = ["doc_id", *same]
-    rows = stored(rows.select("text_key", *names).toDF("key", *(f"same{i}" for i in range(len(names)))), "left-out")
-    agree = F.xxhash64(docs["text"]) == rows["key"]
-    for i, name in enumerate(names):
-        agree = agree & docs[name].eqNullSafe(rows[f"same{i}"])
-    return docs.join(rows, agree, "left_anti")
+    return stored(keys, name).hint("shuffle_hash")
+
+
+def without(docs: DataFrame, rows: DataFrame, *same: str) -> DataFrame:
+    """``docs`` less those with the ``doc_id``, ``text_key`` and columns ``same`` of one of ``rows``."""
+    out = decisions(rows.select(row_key(F.col("text_key"), *same).alias("key")), "left-out")
+    return keyed(docs, *same).join(out, "key", "left_anti").select("row.*")
 
 
 def map_columns(

@@ -274,6 +274,34 @@ def test_languages_on_held_out_texts(spark):
     assert languages.identified(docs, languages.train(docs.where("false"))).where("lang_pred != 'und'").count() == 0
 
 
+def test_filters_know_the_sequences_of_each_of_many_languages(spark):
+    """70 made-up languages: one script, letters of their own."""
+    rng = random.Random(8)
+    letters = [chr(0x4E00 + i) for i in range(700)]
+    rows = []
+    for n in range(70):
+        own = letters[10 * n : 10 * n + 10]
+        texts = ["".join(rng.choices([*own, " "], k=200)) for _ in range(4)]
+        rows += [(4 * n + i, text, f"lang{n:02}") for i, text in enumerate(texts)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    filters = languages.train(docs.where("doc_id % 4 != 0"), least_share=0)
+    found = {r["doc_id"]: r["lang_pred"] for r in languages.identified(docs, filters).collect()}
+    assert found == {doc_id: lang for doc_id, _, lang in rows}
+    exact = {lang: set() for _, _, lang in rows}
+    for doc_id, text, lang in rows:
+        if doc_id % 4:
+            exact[lang].update(languages.letter_sequences(text).tolist())
+    probes = np.array(sorted(set().union(*exact.values())), np.uint64)
+    masks = filters.masks(probes)
+    false = 0
+    for number, lang in enumerate(filters.languages):
+        known = (masks[number // 64] >> np.uint64(number % 64) & np.uint64(1)).astype(bool)
+        really = np.array([p in exact[lang] for p in probes.tolist()])
+        assert known[really].all()
+        false += int((known & ~really).sum())
+    assert false <= 1e-4 * len(probes) * 70
+
+
 def test_pieces_match_the_library(docs):
     from sentencepiece import SentencePieceProcessor
 
@@ -350,6 +378,8 @@ def test_rows_that_share_an_id_or_have_none_are_treated_by_their_text(spark):
     kept = quality.keep_good(docs)
     assert texts(kept) == sorted([(0, good[0]), (7, good[1]), (1, good[2]), (9, good[2]), (9, good[3])])
     assert texts(near_copies.keep_one_of_each(kept)) == sorted([(0, good[0]), (7, good[1]), (1, good[2]), (9, good[3])])
+    equal = kept.union(kept).union(kept.where("doc_id is null or doc_id = 7"))  # equal rows, with an id and without
+    assert texts(near_copies.keep_one_of_each(equal)) == sorted([(0, good[0]), (7, good[1]), (1, good[2]), (9, good[3])])
     items = spark.createDataFrame([("q", good[0])], "item_id string, text string")
     rows = [(None, good[0]), (None, good[1]), (7, good[0]), (7, good[2])]
     clean = decontamination.drop_contaminated(spark.createDataFrame(rows, "doc_id long, text string"), items)
