@@ -13,6 +13,7 @@ from quarry.sources.files import JSON_OPTIONS
 from quarry.operators.weblogs import arrival_second
 from quarry.streaming.batches import newest_batch, read_batch, read_batches, write_batch
 from quarry.streaming.common import append_to_table, for_each_batch
+from quarry.streaming.live_reports import LiveTop, running_lengths
 
 TAG_PANES = "hashtag string, s bigint, n bigint"
 LENGTH_PANES = "s bigint, posts bigint, total_chars bigint, max_chars bigint"
@@ -24,12 +25,28 @@ def ingest_posts(posts: DataFrame, table_path: str, checkpoint: str, trigger: di
     return append_to_table(posts.select("seq", "posted_at", "text"), table_path, checkpoint, trigger)
 
 
+def hashtag_counts(posts: DataFrame) -> DataFrame:
+    """Uses per hashtag and arrival second: ``hashtag, s, n``."""
+    tags = text.extract_hashtags(posts, ["posted_at"])
+    return windows.key_panes(tags, F.col("hashtag"), "posted_at", "hashtag")
+
+
+TRENDING = LiveTop("hashtag", "uses")
+
+
+def live_trending(posts: DataFrame, root: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
+    """Report the ten most used hashtags of the last five minutes at every second, as the stream runs.
+
+    ``TRENDING.read(spark, root)`` has the reports so far.
+    """
+    return TRENDING.start(posts, hashtag_counts, root, checkpoint, trigger)
+
+
 def hashtag_panes(posts: DataFrame, panes_root: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
     """Hashtag uses per arrival second, one pane table per batch."""
 
     def panes(batch: DataFrame, batch_id: int) -> None:
-        tags = text.extract_hashtags(batch, ["posted_at"])
-        write_batch(windows.key_panes(tags, F.col("hashtag"), "posted_at", "hashtag"), panes_root, batch_id)
+        write_batch(hashtag_counts(batch), panes_root, batch_id)
 
     return for_each_batch(posts, panes, checkpoint, trigger)
 
@@ -45,17 +62,26 @@ def trending_from_panes(
     return windows.ticks_after(windows.top_k_sliding(panes, "hashtag", window, k, count_name="uses"), since)
 
 
+def length_counts(posts: DataFrame) -> DataFrame:
+    """``s, posts, total_chars, max_chars`` of the non-NULL posts of each arrival second, in UTF-16 units."""
+    n = utf16_length("text")
+    return posts.where(F.col("text").isNotNull()).groupBy(arrival_second("posted_at").alias("s")).agg(
+        F.count(F.lit(1)).alias("posts"), F.sum(n).cast("long").alias("total_chars"), F.max(n).cast("long").alias("max_chars")
+    )
+
+
+def live_post_length(posts: DataFrame, root: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
+    """Publish the number, total, mean and longest length of all posts so far after each batch;
+    read them with :func:`live_reports.published_lengths`."""
+    return running_lengths(posts, length_counts, root, checkpoint, trigger)
+
+
 def length_panes(posts: DataFrame, panes_root: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
     """Count, total and maximum UTF-16 length of non-NULL posts per arrival
     second, one pane table per batch; the running totals derive from them."""
 
     def panes(batch: DataFrame, batch_id: int) -> None:
-        counted = batch.where(F.col("text").isNotNull())
-        n = utf16_length("text")
-        per_second = counted.groupBy(arrival_second("posted_at").alias("s")).agg(
-            F.count(F.lit(1)).alias("posts"), F.sum(n).cast("long").alias("total_chars"), F.max(n).cast("long").alias("max_chars")
-        )
-        write_batch(per_second, panes_root, batch_id)
+        write_batch(length_counts(batch), panes_root, batch_id)
 
     return for_each_batch(posts, panes, checkpoint, trigger)
 

@@ -11,6 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 from quarry.operators import alerts, weblogs, windows
 from quarry.streaming.batches import BATCH_COL, newest_batch, read_batch, read_batches, write_batch
 from quarry.streaming.common import append_new_rows, append_to_table, for_each_batch
+from quarry.streaming.live_reports import LiveTop
 
 LOG_LINES = "seq bigint, arrived_at timestamp, line string"
 URL_PANES = "url string, s bigint, n bigint"
@@ -59,25 +60,23 @@ def dedupe_log(lines: DataFrame, table_path: str, checkpoint: str, trigger: dict
 def hourly_status_counts(
     lines: DataFrame, result_root: str, checkpoint: str, trigger: dict | None = None
 ) -> StreamingQuery:
-    """Complete table of lines per status and event-time hour, no watermark
-    (late lines still count in their hour).  Each trigger publishes the whole
-    table, ordered by window, under its batch id; the newest is current."""
+    """Lines per status and event-time hour, no watermark (late lines still
+    count in their hour).  Each trigger publishes the counts that changed, under
+    its batch id; :func:`latest_result` has the whole table."""
     counts = windows.hourly_status_counts(weblogs.parse_access_log(lines))
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        write_batch(batch.orderBy("window_start", "status"), result_root, batch_id)
+        write_batch(batch, result_root, batch_id)
 
-    return for_each_batch(counts, publish, checkpoint, trigger, mode="complete")
+    return for_each_batch(counts, publish, checkpoint, trigger, mode="update")
 
 
 def latest_result(spark: SparkSession, result_root: str, schema: str) -> DataFrame:
-    """The table published by the newest batch, ordered by its first columns;
-    the id comes from the file listing, so only that batch's folder is read."""
-    newest = newest_batch(spark, result_root, schema)
-    if newest is None:
-        return spark.createDataFrame([], schema)
-    rows = read_batch(spark, result_root, schema, newest).drop(BATCH_COL)
-    return rows.orderBy(*rows.columns[:3])
+    """The counts last published for each key, ordered.  ``schema`` ends with the
+    count, which only grows, so the largest is the last."""
+    rows = read_batches(spark, result_root, schema).drop(BATCH_COL)
+    *keys, count = rows.columns
+    return rows.groupBy(*keys).agg(F.max(count).alias(count)).orderBy(*keys)
 
 
 HOURLY_COUNTS = "window_start timestamp, window_end timestamp, status string, count bigint"
@@ -128,6 +127,23 @@ def read_agent_report(spark: SparkSession, report_root: str) -> DataFrame:
     return parts.groupBy("second", "agent").agg(F.sum("count").alias("count"))
 
 
+def url_counts(lines: DataFrame) -> DataFrame:
+    """Requests per strict URL and arrival second: ``url, s, n``."""
+    urls = weblogs.request_urls(weblogs.parse_access_log(lines))
+    return windows.key_panes(urls, F.col("url_strict"), "arrived_at", "url")
+
+
+TOP_URLS = LiveTop("url", "hits")
+
+
+def live_top_urls(lines: DataFrame, root: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
+    """Report the ten most requested URLs of the last five minutes at every second, as the stream runs.
+
+    ``TOP_URLS.read(spark, root)`` has the reports so far.
+    """
+    return TOP_URLS.start(lines, url_counts, root, checkpoint, trigger)
+
+
 def url_panes(lines: DataFrame, panes_root: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
     """Requests per strict URL and arrival second, one pane table per batch.
 
@@ -135,8 +151,7 @@ def url_panes(lines: DataFrame, panes_root: str, checkpoint: str, trigger: dict
     job's window state: they survive restarts and replays overwrite them."""
 
     def panes(batch: DataFrame, batch_id: int) -> None:
-        urls = weblogs.request_urls(weblogs.parse_access_log(batch))
-        write_batch(windows.key_panes(urls, F.col("url_strict"), "arrived_at", "url"), panes_root, batch_id)
+        write_batch(url_counts(batch), panes_root, batch_id)
 
     return for_each_batch(lines, panes, checkpoint, trigger)
 
