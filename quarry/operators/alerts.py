@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from quarry.session import ensure_checkpoint_dir
+
 EPISODE_BUCKET = 3600
 
 
@@ -21,40 +21,45 @@ def error_ratio_breaches(totals: DataFrame, min_events: int = 100, threshold: fl
     )
 
 
-def _scan_alerts(cooldown: int):
-    def scan(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values("_t")
-        t = pdf["_t"].to_numpy()
-        keep = np.zeros(len(t), dtype=bool)
-        last = None
-        for i, v in enumerate(t):
-            if last is None or v - last > cooldown:
-                keep[i] = True
-                last = v
-        return pdf.loc[keep, ["tick", "success", "error", "ratio"]]
-
-    return scan
-
-
 def alerts_with_cooldown(breaches: DataFrame, cooldown: int = 10, bucket: int = EPISODE_BUCKET) -> DataFrame:
     """Alert on the first breach, then on each breach more than ``cooldown``
-    seconds after the last *alert*.
+    seconds after the last *alert*.  ``breaches`` has one row per tick.
 
-    The first tick of an episode (see :func:`episodes`) always alerts, so
-    episodes are independent and are scanned in parallel, one
-    ``applyInPandas`` group per episode of at most one row per second.
+    Each breach points to the next one that may alert after it.  A breach with
+    none in the ``cooldown`` seconds before it always alerts; the others that do
+    are found by pointer doubling: every round doubles the alerts that a pointer
+    skips and marks what the marked breaches point to.  So an outage of n
+    alerts takes log2(n) joins, spread over all tasks.
     """
-    rows = episodes(breaches, cooldown, bucket)
-    # Episodes are spread with an explicit partition count: adaptive execution
-    # sizes partitions by bytes and would pack these few, CPU-bound Python
-    # groups into one task.  The grouping reuses this partitioning.
-    parts = int(breaches.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return (
-        rows.select("_episode", "_t", "tick", "success", "error", "ratio")
-        .repartition(parts, "_episode")
-        .groupBy("_episode")
-        .applyInPandas(_scan_alerts(cooldown), "tick timestamp, success bigint, error bigint, ratio double")
+    ensure_checkpoint_dir(breaches.sparkSession)
+    t, reach = F.unix_seconds("tick"), max(2 * cooldown, cooldown + 1)
+    # Ticks near the edge of a bucket are in both, so no task orders more than one bucket.
+    buckets = F.array_distinct(F.array(*(F.floor((t + d) / bucket) for d in (-reach, 0, reach))))
+    near = Window.partitionBy("_b").orderBy("_t")
+    jumps = (
+        breaches.select(t.alias("_t"), F.explode(buckets).alias("_b"))
+        .select(
+            "_t",
+            "_b",
+            # A later breach than this one starts anew and needs no pointer.
+            F.min("_t").over(near.rangeBetween(cooldown + 1, reach)).alias("_next"),
+            (F.count("_t").over(near.rangeBetween(-cooldown, 0)) == 1).alias("_alerts"),
+        )
+        .where(F.col("_b") == F.floor(F.col("_t") / bucket))
+        .drop("_b")
+        .checkpoint()
     )
+    while not jumps.where("_alerts and _next is not null").isEmpty():
+        further = jumps.select(F.col("_t").alias("_next"), F.col("_next").alias("_after"))
+        reached = jumps.where("_alerts and _next is not null").select(F.col("_next").alias("_t"), F.lit(True).alias("_hit"))
+        jumps = (
+            jumps.join(further, "_next", "left")
+            .join(reached, "_t", "left")
+            .select("_t", F.col("_after").alias("_next"), (F.col("_alerts") | F.coalesce("_hit", F.lit(False))).alias("_alerts"))
+            .checkpoint()
+        )
+    alerts = jumps.where("_alerts").select("_t")
+    return breaches.join(alerts, t == F.col("_t"), "left_semi").select("tick", "success", "error", "ratio")
 
 
 def episodes(breaches: DataFrame, cooldown: int = 10, bucket: int = EPISODE_BUCKET) -> DataFrame:

@@ -115,6 +115,40 @@ def distinct_neighbour_degrees(adjacency: DataFrame) -> DataFrame:
     return undirected_edges(adjacency).groupBy(F.col("src").alias("node_id")).agg(F.count(F.lit(1)).alias("degree"))
 
 
+def clustering(edges: DataFrame) -> DataFrame:
+    """``node_id, degree, triangles, clustering`` of each linked node.
+
+    ``edges`` has each link in both directions.  Links are followed only from
+    the node of lower degree to that of higher degree, so even a hub that is
+    linked to all nodes leads to few others: never to more than the square
+    root of twice the number of links.  A triangle is then found once, as
+    a node that both ends of a link lead to.
+    """
+    ensure_checkpoint_dir(edges.sparkSession)
+    degrees = edges.groupBy(F.col("src").alias("node_id")).agg(F.count(F.lit(1)).alias("degree"))
+    # Each node tells its degree to its neighbours; those of a link meet under its two ends.
+    pair = F.struct(F.least("src", "dst").alias("a"), F.greatest("src", "dst").alias("b"))
+    ranked = edges.join(degrees, F.col("src") == F.col("node_id")).select(
+        pair.alias("pair"), F.struct("degree", F.col("src").alias("node")).alias("end")
+    )
+    links = ranked.groupBy("pair").agg(F.min("end").alias("low"), F.max("end").alias("high"))
+    links = links.select(F.col("low.node").alias("low"), F.col("high.node").alias("high")).checkpoint()
+    ahead = links.groupBy("low").agg(F.collect_list("high").alias("ahead"))
+    third = F.explode(F.array_intersect("ahead", "ahead_of_high"))
+    corners = (
+        links.join(ahead, "low")
+        .join(ahead.select(F.col("low").alias("high"), F.col("ahead").alias("ahead_of_high")), "high")
+        .select("low", "high", third.alias("third"))
+        .select(F.explode(F.array("low", "high", "third")).alias("node_id"))
+    )
+    triangles = corners.groupBy("node_id").agg(F.count(F.lit(1)).alias("triangles"))
+    found = F.coalesce("triangles", F.lit(0).cast("long"))
+    pairs = F.col("degree") * (F.col("degree") - 1) / 2
+    return degrees.join(triangles, "node_id", "left").select(
+        "node_id", "degree", found.alias("triangles"), F.try_divide(found, pairs).alias("clustering")
+    )
+
+
 def all_nodes(adjacency: DataFrame) -> DataFrame:
     """Heads of valid lines plus every linked node, from one pass over the lines."""
     linked = F.filter(F.transform("tokens", lambda t: parse_long(t)), lambda v: v.isNotNull())

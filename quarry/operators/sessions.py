@@ -11,8 +11,9 @@ one bucket per task.
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quarry.operators.weblogs import ERROR_MARK, url_of
@@ -53,16 +54,24 @@ def merge_fragments(fragments: DataFrame, gap: int = 300, max_urls: int = 10) ->
     """Join a key's :data:`FRAGMENT` rows that overlap or lie at most ``gap`` apart.
 
     Fragments of any split of the rows merge to the sessions of all rows: the
-    end of one is always a row within ``gap`` of the next.
+    end of one is always a row within ``gap`` of the next.  So those that start
+    in the same hour are merged first; of a busy key, only the few sessions
+    that an hour has room for meet in one task.
     """
-    order = Window.partitionBy("ip").orderBy("start", "end")
+    hour = F.floor(F.col("start") / F.lit(SESSION_BUCKET * 1_000_000))
+    by_hour = _merged(fragments.withColumn("_hour", hour), ["ip", "_hour"], gap, max_urls)
+    return _merged(by_hour, ["ip"], gap, max_urls)
+
+
+def _merged(fragments: DataFrame, keys: list[str], gap: int, max_urls: int) -> DataFrame:
+    order = Window.partitionBy(*keys).orderBy("start", "end")
     reached = F.max("end").over(order.rowsBetween(Window.unboundedPreceding, -1))
     opened = F.when(reached.isNull() | (F.col("start") - reached > gap * 1_000_000), F.col("start"))
     session = F.max("_opened").over(order.rowsBetween(Window.unboundedPreceding, 0))
     return (
         fragments.withColumn("_opened", opened)
         .withColumn("_session", session)
-        .groupBy("ip", F.col("_session").alias("start"))
+        .groupBy(*keys, F.col("_session").alias("start"))
         .agg(
             F.max("end").alias("end"),
             F.sum("requests").alias("requests"),
@@ -71,8 +80,8 @@ def merge_fragments(fragments: DataFrame, gap: int = 300, max_urls: int = 10) ->
     )
 
 
-def session_fragments(rows: DataFrame, gap: int = 300, max_urls: int = 10, bucket: int = SESSION_BUCKET) -> DataFrame:
-    """The sessions of ``rows`` as :data:`FRAGMENT` rows."""
+def _session_rows(rows: DataFrame, gap: int, bucket: int) -> DataFrame:
+    """The rows (key ``_kn, _k, ip``, time ``_t``, ``seq, url``, hour ``_b``) with the ``_start`` of their session."""
     gap_us = gap * 1_000_000
     df = rows.select(
         F.col("ip").isNull().alias("_kn"),
@@ -115,7 +124,13 @@ def session_fragments(rows: DataFrame, gap: int = 300, max_urls: int = 10, bucke
         .orderBy("_t", "seq", F.col("_prev").asc_nulls_first())
         .rowsBetween(Window.unboundedPreceding, 0)
     )
-    df = df.withColumn("_start", F.coalesce(F.max(F.when(is_start, F.col("_t"))).over(upto), F.col("_carried")))
+    return df.withColumn("_start", F.coalesce(F.max(F.when(is_start, F.col("_t"))).over(upto), F.col("_carried")))
+
+
+def session_fragments(rows: DataFrame, gap: int = 300, max_urls: int = 10, bucket: int = SESSION_BUCKET) -> DataFrame:
+    """The sessions of ``rows`` as :data:`FRAGMENT` rows."""
+    keys = ["_kn", "_k"]
+    df = _session_rows(rows, gap, bucket)
     # Only a row among the first max_urls of its session within its bucket
     # can be among the session's first max_urls overall.
     pos = Window.partitionBy(*keys, "_b", "_start").orderBy("_t", "seq")
@@ -146,6 +161,33 @@ def session_fragments(rows: DataFrame, gap: int = 300, max_urls: int = 10, bucke
     )
 
 
+def funnel(rows: DataFrame, steps: dict[str, Column], gap: int = 300, bucket: int = SESSION_BUCKET) -> DataFrame:
+    """Per hour in which sessions start, their number (``visits``) and how many get to each of ``steps``.
+
+    ``steps`` are conditions on ``url``.  A session gets to a step with a
+    row that fulfils it after the earliest row with which it got to the step
+    before; other rows in between don't matter.  Only the earliest row of each
+    session and step is kept, so busy sessions are reduced before the shuffle.
+    """
+    session = ["_kn", "_k", "_start"]
+    at = F.struct("_t", "seq").alias("at")
+    rows = _session_rows(rows, gap, bucket).select(*session, at, "url").checkpoint()
+    reached = rows.groupBy(*session).agg(F.min("at").alias("since"))
+    levels = [reached.select("_start", F.lit("visits").alias("step"))]
+    for name, fulfilled in steps.items():
+        later = rows.where(fulfilled)
+        if len(levels) > 1:
+            later = later.join(reached, session).where("at > since")
+        reached = later.groupBy(*session).agg(F.min("at").alias("since"))
+        levels.append(reached.select("_start", F.lit(name).alias("step")))
+    hour = F.date_trunc("hour", F.timestamp_micros("_start")).alias("hour")
+    return (
+        reduce(DataFrame.unionByName, levels)
+        .groupBy(hour)
+        .agg(*(F.count(F.when(F.col("step") == name, 1)).alias(name) for name in ("visits", *steps)))
+    )
+
+
 def active_sessions(rows: DataFrame, as_of: dt.datetime, gap: int = 300, max_urls: int = 10) -> DataFrame:
     """Sessions built from rows arriving before ``as_of`` that are still open
     then: their last arrival is at or after ``as_of - gap``."""

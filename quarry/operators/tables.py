@@ -8,7 +8,8 @@ from pyspark.sql.types import StructType
 
 
 def conform(df: DataFrame, schema: StructType) -> DataFrame:
-    """Reorder and cast columns to a record shape, failing on a missing column."""
+    """The columns of ``schema`` by name and in its order: others are dropped,
+    missing ones are NULL.  Fails where a missing column may not be NULL."""
     return df.to(schema)
 
 

@@ -41,6 +41,11 @@ def distinct_neighbour_degrees(spark: SparkSession, root: str) -> DataFrame:
     return graph.distinct_neighbour_degrees(_adjacency(spark, root))
 
 
+def hero_clustering(spark: SparkSession, root: str) -> DataFrame:
+    """How many of each node's neighbours are linked to each other."""
+    return graph.clustering(graph.undirected_edges(_adjacency(spark, root)))
+
+
 def hero_separation_degrees(spark: SparkSession, root: str, start: int = DEFAULT_START_NODE) -> DataFrame:
     edges = graph.undirected_edges(_adjacency(spark, root))
     return graph.separation_degrees(edges, start)
@@ -152,3 +157,16 @@ reach(node_id, c) AS (
 )
 SELECT node_id, min(c) AS component FROM reach GROUP BY node_id
 """
+
+HERO_CLUSTERING_SQL = f"""
+WITH {_EDGES_CTE},
+degrees AS (SELECT src, count(*) AS degree FROM edges GROUP BY src),
+triangles AS (
+    SELECT ab.src, count(*) // 2 AS triangles
+    FROM edges ab JOIN edges bc ON bc.src = ab.dst JOIN edges ca ON ca.src = bc.dst AND ca.dst = ab.src
+    GROUP BY ab.src
+)
+SELECT src AS node_id, degree, CAST(coalesce(triangles, 0) AS BIGINT) AS triangles,
+       coalesce(triangles, 0) / nullif(degree * (degree - 1) / 2, 0) AS clustering
+FROM degrees LEFT JOIN triangles USING (src)
+"""

@@ -210,3 +210,52 @@ SELECT genre, count(DISTINCT r.movie_id) AS movies, count(rating) AS scores, avg
        count(DISTINCT user_id) AS raters
 FROM ratings r JOIN g USING (movie_id) GROUP BY genre
 """
+
+
+def movie_score_history(spark: SparkSession, root: str) -> DataFrame:
+    """Votes and mean rating of each movie as they stood at the end of each year with ratings.
+
+    A user's latest rating replaces the earlier ones.  So each year adds what
+    its users' last ratings change, and a movie's years are added up in order.
+    """
+    ratings = read_table(spark, root, "ratings").withColumn("year", F.year(F.timestamp_seconds("rated_at")))
+    by_user = Window.partitionBy("user_id", "movie_id").orderBy("year")
+    # Ratings are added exactly, so that taking a vote back leaves no rounding error.
+    vote, score = F.col("rating").isNotNull().cast("long"), F.coalesce(F.col("rating").cast("decimal(28,10)"), F.lit(0))
+    changes = (
+        ops.latest_by(ratings, ["user_id", "movie_id", "year"], ["rated_at"], ["rating"])
+        .select("user_id", "movie_id", "year", vote.alias("vote"), score.alias("score"))
+        .select(
+            "movie_id",
+            "year",
+            (F.col("vote") - F.coalesce(F.lag("vote").over(by_user), F.lit(0))).alias("votes"),
+            (F.col("score") - F.coalesce(F.lag("score").over(by_user), F.lit(0))).alias("scores"),
+        )
+        .groupBy("movie_id", "year")
+        .agg(F.sum("votes").alias("votes"), F.sum("scores").alias("scores"))
+    )
+    upto = Window.partitionBy("movie_id").orderBy("year").rowsBetween(Window.unboundedPreceding, 0)
+    votes, scores = F.sum("votes").over(upto), F.sum("scores").over(upto)
+    standings = changes.select(
+        "movie_id", "year", votes.alias("votes"), F.try_divide(scores.cast("double"), votes).alias("mean_rating")
+    )
+    return ops.attach_labels(standings, ops.title_lookup(read_table(spark, root, "movies")), "movie_id").select(
+        "movie_id", "year", "title", "votes", "mean_rating"
+    )
+
+
+MOVIE_SCORE_HISTORY_SQL = """
+WITH rated AS (
+    SELECT *, CAST(year(make_timestamp(rated_at * 1000000)) AS INTEGER) AS year FROM ratings
+), years AS (
+    SELECT DISTINCT movie_id, year FROM rated
+), standing AS (
+    SELECT y.movie_id, y.year, r.rating,
+           row_number() OVER (PARTITION BY y.movie_id, y.year, r.user_id
+                              ORDER BY r.rated_at DESC, r.rating DESC NULLS LAST) AS place
+    FROM years y JOIN rated r ON r.movie_id = y.movie_id AND r.year <= y.year
+)
+SELECT movie_id, year, title, count(rating) AS votes, avg(rating) AS mean_rating
+FROM standing LEFT JOIN (TITLES) AS titles USING (movie_id)
+WHERE place = 1 GROUP BY ALL
+""".replace("TITLES", TITLE_LOOKUP_SQL.strip())

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.operators import alerts, sessions, sketches, weblogs, windows
+from quarry.operators.running import percentiles
 from quarry.session import ensure_checkpoint_dir
 from quarry.sources.tables import read_table, set_aside
 
@@ -139,6 +140,39 @@ def page_click_paths(spark: SparkSession, root: str) -> DataFrame:
     return sessions.page_steps(rows.select("ip", "arrived_at", "seq", page.alias("page")))
 
 
+def _without_query(url: str):
+    return F.substring_index(url, "?", 1)
+
+
+def checkout_funnel(spark: SparkSession, root: str) -> DataFrame:
+    """How many visits get from a product page to the cart and on to the checkout, by the hour in which they start."""
+    rows = weblogs.parse_access_log(dedupe_access_log(spark, root), on_error="drop").where("ip is not null")
+    rows = weblogs.request_urls(rows).select("ip", "arrived_at", "seq", _without_query("url_lenient").alias("url"))
+    page = F.col("url")
+    steps = {
+        "product_visits": (page == "/products") | page.startswith("/products/"),
+        "cart_visits": page == "/cart",
+        "checkout_visits": page == "/checkout",
+    }
+    return sessions.funnel(rows, steps)
+
+
+def slow_pages_by_hour(spark: SparkSession, root: str) -> DataFrame:
+    """Exact response time percentiles of each page in each hour of arrivals.
+
+    Lines are parsed first, so that only pages and times are shuffled.
+    """
+    requests = weblogs.request_urls(parsed_log(spark, root).where("parsed")).select(
+        "seq", _without_query("url_strict").alias("page"), F.date_trunc("hour", "arrived_at").alias("hour")
+    )
+    reports = read_table(spark, root, "request_times").where("duration_us >= 0").select("seq", "duration_us")
+    timed = requests.dropDuplicates(["seq"]).join(reports.dropDuplicates(["seq"]), "seq")
+    percents = {"p50_us": 50, "p95_us": 95, "p99_us": 99}
+    return percentiles(timed, ["page", "hour"], "duration_us", percents).select(
+        "page", "hour", F.col("rows").alias("requests"), *percents, F.col("max").alias("max_us")
+    )
+
+
 def top_urls_sliding_batch(spark: SparkSession, root: str, window_seconds: int = 300, k: int = 10) -> DataFrame:
     urls = weblogs.request_urls(parsed_log(spark, root))
     panes = windows.key_panes(urls, F.col("url_strict"), "arrived_at", "url")
@@ -417,3 +451,34 @@ FROM l WHERE {_AGENTS} GROUP BY 1, 2
 REFERER_COUNTS_SQL = f"""
 WITH {_PARSED_CTE} SELECT referer, count(*) AS requests FROM l WHERE parsed AND referer NOT IN ('-', '') GROUP BY 1
 """
+
+CHECKOUT_FUNNEL_SQL = f"""
+WITH {_PARSED_CTE},
+r AS (SELECT DISTINCT ip, seq, epoch_us(arrived_at) AS us, string_split(url_lenient, '?')[1] AS page
+      FROM l WHERE parsed AND ip IS NOT NULL),
+g AS (SELECT *, coalesce(us - lag(us) OVER w > 300000000, true) AS opens FROM r
+      WINDOW w AS (PARTITION BY ip ORDER BY us, seq)),
+v AS (SELECT *, sum(CAST(opens AS INTEGER)) OVER (PARTITION BY ip ORDER BY us, seq ROWS UNBOUNDED PRECEDING) AS visit FROM g),
+trails AS (
+  SELECT min(us) AS start, string_agg(CASE WHEN page = '/products' OR starts_with(page, '/products/') THEN 'p'
+                                           WHEN page = '/cart' THEN 'c' WHEN page = '/checkout' THEN 'k' ELSE '-' END, ''
+                                      ORDER BY us, seq) AS trail
+  FROM v GROUP BY ip, visit
+)
+SELECT date_trunc('hour', make_timestamptz(start)) AS hour, count(*) AS visits,
+       count(*) FILTER (contains(trail, 'p')) AS product_visits,
+       count(*) FILTER (regexp_matches(trail, 'p.*c')) AS cart_visits,
+       count(*) FILTER (regexp_matches(trail, 'p.*c.*k')) AS checkout_visits
+FROM trails GROUP BY 1
+"""
+
+SLOW_PAGES_BY_HOUR_SQL = f"""
+WITH {_PARSED_CTE},
+timed AS (
+  SELECT DISTINCT seq, string_split(url_strict, '?')[1] AS page, date_trunc('hour', arrived_at) AS hour, duration_us
+  FROM l JOIN (SELECT DISTINCT seq, duration_us FROM request_times WHERE duration_us >= 0) USING (seq) WHERE parsed
+)
+SELECT page, hour, count(*) AS requests, quantile_disc(duration_us, 0.5) AS p50_us,
+       quantile_disc(duration_us, 0.95) AS p95_us, quantile_disc(duration_us, 0.99) AS p99_us, max(duration_us) AS max_us
+FROM timed GROUP BY page, hour
+"""

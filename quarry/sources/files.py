@@ -6,11 +6,18 @@ NULL instead of failing the job (CSV ``PERMISSIVE`` mode, strict casts).
 
 from __future__ import annotations
 
+import csv
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from quarry.functions.strings import parse_long, split_keep_leading
+from quarry.operators.tables import conform
+
+#: Characters that a path given to a reader would take as a pattern.
+_GLOB_MARK = re.compile(r"[][{}*?\\]")
 
 # Avro ships with Spark as an external module; the short name "avro" is not
 # registered in every distribution, the implementing class always is.
@@ -72,7 +79,7 @@ def write_lines(df: DataFrame, path: str, column: str = "value") -> None:
 
 
 def read_csv_typed(
-    spark: SparkSession, path: str, schema: T.StructType, header: bool = False, multi_line: bool = False
+    spark: SparkSession, path: str | list[str], schema: T.StructType, header: bool = False, multi_line: bool = False
 ) -> DataFrame:
     """CSV with a declared schema; a field that does not fit its type reads as NULL.
 
@@ -108,6 +115,45 @@ def read_csv_strings(spark: SparkSession, path: str, multi_line: bool = False) -
     )
 
 
+def read_csv_by_name(
+    spark: SparkSession, path: str, schema: T.StructType, renamed: dict[str, str] | None = None
+) -> DataFrame:
+    """CSV files that each have their own header line, as one table of ``schema``.
+
+    Columns are matched by header name, never by position: unknown ones are
+    dropped, missing ones are NULL.  ``renamed`` maps header names to column
+    names.  Of columns with the same name in one file the first counts.  Files
+    without any line give no rows.
+
+    One job reads the first line of each file; files with the same header are
+    then scanned together, so there are as many scans as layouts.
+    """
+    place = F.col("_metadata.file_path")
+    headers = (
+        spark.read.text(path)
+        .where("_metadata.file_block_start = 0")
+        .groupBy(place.alias("file"))
+        .agg(F.first("value").alias("header"))
+        .groupBy("header")
+        .agg(F.collect_list(F.url_decode(F.replace("file", F.lit("+"), F.lit("%2B")))).alias("files"))
+    )
+    known = {field.name: field for field in schema}
+    merged = spark.createDataFrame([], schema)
+    for row in headers.collect():  # one row per layout
+        names = next(csv.reader([row["header"].removeprefix("\ufeff")]), [])
+        layout, seen = T.StructType(), set()
+        for place, name in enumerate(names):
+            name = (renamed or {}).get(name, name)
+            if name in known and name not in seen:
+                layout.add(known[name])
+            else:
+                layout.add(f"_dropped_{place}", T.StringType())
+            seen.add(name)
+        files = [_GLOB_MARK.sub(r"\\\g<0>", file) for file in row["files"]]
+        merged = merged.unionByName(conform(read_csv_typed(spark, files, layout, header=True), schema))
+    return merged
+
+
 def write_csv(df: DataFrame, path: str, header: bool = False) -> None:
     """CSV with RFC 4180 quoting; NULL written as an empty field."""
     (

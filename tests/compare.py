@@ -10,7 +10,7 @@ import pandas as pd
 
 TABLES = [
     "friends", "movies", "ratings", "book_lines", "graph_lines", "node_name_lines", "vehicles",
-    "access_log", "posts", "account_records", "allowed_accounts",
+    "access_log", "request_times", "posts", "account_records", "allowed_accounts",
 ]
 
 

@@ -13,7 +13,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from quarry.operators import text, windows
-from quarry.streaming import account_jobs, common, live_reports, post_jobs, session_jobs, sources, weblog_jobs
+from quarry.streaming import account_jobs, common, live_reports, post_jobs, session_jobs, sources, timing_jobs, weblog_jobs
 from quarry.streaming.common import REPLAY, landed_rows
 from tests.compare import normalized
 from tests.test_streams import BASE, LOG_SCHEMA, _line, _write_files
@@ -137,3 +137,53 @@ def test_hourly_counts_write_what_changed(spark, scratch):
     assert {row["batch_id"]: row["count"] for row in stored} == {0: 150, 1: 1}
     counts = weblog_jobs.latest_result(spark, f"{scratch}/out", weblog_jobs.HOURLY_COUNTS)
     assert sorted(row["count"] for row in counts.collect()) == [1] * 149 + [2]
+
+
+def timing_rows() -> tuple[list[tuple], list[tuple], dict[int, int | None]]:
+    """Lines, reports (some too early, too late, missing or without a value) and the time that belongs to each line."""
+    rng = random.Random(8)
+    lines = [(i, at(20 * i), _line(i, 200, when=at(0))) for i in range(200)]
+    reports, expected = [], dict.fromkeys(range(200))
+    for i in range(0, 200, 2):
+        late = rng.choice([-601, -600, -30, 0, 5, 600, 601])
+        time = rng.choice([None, -1, 10 * i])
+        reports.append((i, at(20 * i + late), time))
+        if abs(late) <= 600:
+            expected[i] = time
+    return lines, sorted(reports, key=lambda row: row[1]), expected
+
+
+@pytest.mark.parametrize("cuts", [(1, 1), (2, 5), (4, 3)])
+def test_response_times_however_the_feeds_are_cut(spark, scratch, monkeypatch, cuts):
+    lines, reports, expected = timing_rows()
+
+    def write(rows, n, name, schema):
+        size = -(-len(rows) // n)
+        batches = [rows[i : i + size] for i in range(0, len(rows), size)]
+        batches[-1] = batches[-1] + batches[-1][:3]  # delivered again
+        _write_files(spark, f"{scratch}/{name}", batches, schema)
+
+    write(lines, cuts[0], "lines", LOG_SCHEMA)
+    write(reports, cuts[1], "reports", "seq bigint, reported_at timestamp, duration_us bigint")
+
+    def start():
+        timing_jobs.live_request_timings(
+            sources.stream_files(spark, f"{scratch}/lines", sources.ACCESS_LOG_SCHEMA, max_files_per_trigger=1),
+            sources.stream_files(spark, f"{scratch}/reports", timing_jobs.TIME_REPORT_SCHEMA, max_files_per_trigger=1),
+            f"{scratch}/out", f"{scratch}/ckpt", trigger=REPLAY,
+        ).awaitTermination()
+
+    write_batch = timing_jobs.write_batch
+
+    def failing(*args, **options):
+        write_batch(*args, **options)
+        if args[2] == min(1, cuts[0] - 1):
+            raise OSError("disk gone")
+
+    with monkeypatch.context() as patch, pytest.raises(Exception, match="disk gone"):
+        patch.setattr(timing_jobs, "write_batch", failing)
+        start()
+    start()
+    found = timing_jobs.request_timings(spark, f"{scratch}/out", f"{scratch}/ckpt").collect()
+    assert len(found) == 200
+    assert {row["seq"]: row["duration_us"] for row in found} == expected
