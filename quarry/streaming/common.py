@@ -2,16 +2,21 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from quarry.streaming.batches import BATCH_COL, read_batches, write_batch
+from quarry.streaming.batches import BATCH_COL, read_batch, read_batches, write_batch
 
 # Live jobs fire every second; replays of a finished folder use availableNow.
 LIVE = {"processingTime": "1 second"}
 REPLAY = {"availableNow": True}
 
+#: The day of rows without a time.
+NO_DAY = "none"
+
 
 def append_to_table(stream: DataFrame, table_path: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
     """Append rows to a Parquet table.  The file sink's commit log together
@@ -45,13 +50,16 @@ def append_new_rows(
 def write_new_rows(batch: DataFrame, key: list[str], time_col: str, table_path: str, batch_id: int) -> DataFrame:
     """Store the rows of a batch whose key no other batch has stored, and return them."""
     spark, schema = batch.sparkSession, ", ".join(f"`{name}` {kind}" for name, kind in batch.dtypes)
-    rows = batch.dropDuplicates(key).withColumn("day", F.to_date(time_col).cast("string"))
-    days = [row["day"] for row in rows.select("day").distinct().collect()]  # few, whatever the number of rows
-    earlier = read_batches(spark, table_path, f"{schema}, day string").where(F.col("day").isin(days))
-    earlier = earlier.where(F.col(BATCH_COL) != batch_id).select(*key)
-    write_batch(rows.join(earlier, key, "left_anti"), table_path, batch_id, within=["day"])
-    stored = read_batches(spark, table_path, f"{schema}, day string").where(F.col(BATCH_COL) == batch_id)
-    return stored.select(*batch.columns)
+    day = F.coalesce(F.to_date(time_col).cast("string"), F.lit(NO_DAY))
+    rows = batch.dropDuplicates(key).withColumn("day", day)
+    # Few, whatever the number of rows; only their folders are listed, however long the stream has run.
+    folders = [f"{table_path}/day={row['day']}" for row in rows.select("day").distinct().collect()]
+    for folder in folders:
+        earlier = read_batches(spark, folder, schema).where(F.col(BATCH_COL) != batch_id).select(*key)
+        rows = rows.join(earlier, key, "left_anti")
+    write_batch(rows, table_path, batch_id, within=["day"])
+    stored = [read_batch(spark, folder, schema, batch_id).select(*batch.columns) for folder in folders]
+    return reduce(DataFrame.unionByName, stored, batch.where("false"))
 
 
 def landed_rows(spark: SparkSession, table_path: str, schema: str) -> DataFrame:
