@@ -4,7 +4,8 @@ recommendations.
 The model is ``rating ~ mean + movie bias + user bias`` with shrinkage: each
 bias is a sum of residuals divided by ``count + shrinkage``.  Fitting is two
 grouped aggregations, so it scales linearly and a heavy user or popular
-movie is reduced map-side.
+movie is reduced map-side.  Recommendations add the user's own taste: what
+the user thought of movies that the same people like.
 """
 
 from __future__ import annotations
@@ -18,6 +19,12 @@ MOVIE_SHRINKAGE = 5.0
 USER_SHRINKAGE = 5.0
 # Users with more rated movies than this are split into blocks for pairing.
 PAIR_BLOCK = 2_000
+# Two movies are compared once they share this many raters, and a likeness that
+# rests on few of them counts for less.
+TASTE_CO_RATERS = 10
+TASTE_SHRINKAGE = 25.0
+# Movies most alike that pass on what a user thought of a movie.
+NEIGHBOURS = 20
 # Candidate ranks per (user, bucket) when picking top-N unrated movies.
 RANK_BUCKET = 10_000
 
@@ -134,6 +141,68 @@ def top_unrated(rated: DataFrame, movie_bias: DataFrame, n: int = 10, bucket: in
     )
 
 
+def neighbours(
+    residuals: DataFrame, k: int = NEIGHBOURS, min_co_raters: int = TASTE_CO_RATERS, shrinkage: float = TASTE_SHRINKAGE
+) -> DataFrame:
+    """The ``k`` movies most alike to each movie: ``movie_id, other, weight``.
+
+    ``residuals`` has what each rating (``user_id, movie_id, rating``) differs
+    from the baseline model.  Movies are alike when the same users rate both
+    above, or both below, what the model expects.
+    """
+    pairs = co_rating_pairs(_with_raters(residuals, min_co_raters)).where(F.col("co_raters") >= min_co_raters)
+    trust = F.col("co_raters") / (F.col("co_raters") + F.lit(shrinkage))
+    pairs = pairs.withColumn("weight", F.try_divide("dot", F.sqrt("norm_a") * F.sqrt("norm_b")) * trust)
+    both = F.array(
+        F.struct(F.col("movie_a").alias("movie_id"), F.col("movie_b").alias("other")),
+        F.struct(F.col("movie_b").alias("movie_id"), F.col("movie_a").alias("other")),
+    )
+    links = pairs.where(F.col("weight") > 0).select(F.explode(both).alias("_p"), "weight").select("_p.*", "weight")
+    best = Window.partitionBy("movie_id").orderBy(F.desc("weight"), "other")
+    return links.withColumn("_pos", F.row_number().over(best)).where(F.col("_pos") <= k).drop("_pos")
+
+
+def personal_top(latest: DataFrame, n: int = 10) -> DataFrame:
+    """``user_id, rank, movie_id, predicted_rating``: the ``n`` unrated movies best predicted for each user.
+
+    ``latest`` has one row per user and movie; a null rating makes a movie
+    rated but tells nothing.  A prediction is the baseline plus the user's
+    taste: the weighted mean of the user's residuals at the movies that have
+    this one among their neighbours, drawn towards zero when these are few.
+    Movies without any keep the baseline, whose order all users share; of these
+    only the first ``n`` of each user are looked up.
+    """
+    mu, movie_bias, user_bias = fit_biases(latest.where(F.col("rating").isNotNull()))
+    expected = F.lit(mu) + F.col("movie_bias") + F.col("user_bias")
+    residuals = (
+        latest.where(F.col("rating").isNotNull())
+        .join(movie_bias, "movie_id")
+        .join(user_bias, "user_id")
+        .select("user_id", "movie_id", (F.col("rating") - expected).alias("rating"))
+        .checkpoint()
+    )
+    rated = latest.select("user_id", "movie_id")
+    taste = F.sum(F.col("rating") * F.col("weight")) / (F.sum("weight") + F.lit(1.0))
+    tasted = (
+        residuals.join(neighbours(residuals), "movie_id")
+        .groupBy("user_id", F.col("other").alias("movie_id"))
+        .agg(taste.alias("taste"))
+        .join(rated, ["user_id", "movie_id"], "left_anti")
+        .join(movie_bias, "movie_id")
+        .select("user_id", "movie_id", (F.col("movie_bias") + F.col("taste")).alias("score"))
+        .checkpoint()
+    )
+    others = top_unrated(rated.unionByName(tasted.select("user_id", "movie_id")), movie_bias, n)
+    scored = tasted.unionByName(others.select("user_id", "movie_id", F.col("movie_bias").alias("score")))
+    best = Window.partitionBy("user_id").orderBy(F.desc("score"), "movie_id")
+    return (
+        scored.withColumn("rank", F.row_number().over(best))
+        .where(F.col("rank") <= n)
+        .join(user_bias, "user_id")
+        .select("user_id", "rank", "movie_id", (F.lit(mu) + F.col("score") + F.col("user_bias")).alias("predicted_rating"))
+    )
+
+
 def co_rating_pairs(ratings: DataFrame, block: int = PAIR_BLOCK) -> DataFrame:
     """Per movie pair ``a < b`` rated by the same users: co-raters, dot product
     and both squared norms over the common users.
@@ -164,6 +233,12 @@ def co_rating_pairs(ratings: DataFrame, block: int = PAIR_BLOCK) -> DataFrame:
     )
 
 
+def _with_raters(ratings: DataFrame, least: int) -> DataFrame:
+    """Ratings of the movies that at least ``least`` users rated."""
+    raters = ratings.groupBy("movie_id").agg(F.count(F.lit(1)).alias("_raters"))
+    return ratings.join(raters.where(F.col("_raters") >= least), "movie_id", "left_semi")
+
+
 def similar_movies(ratings: DataFrame, min_co_raters: int = 10) -> DataFrame:
     """Cosine similarity of movie pairs over their common raters.
 
@@ -173,10 +248,7 @@ def similar_movies(ratings: DataFrame, min_co_raters: int = 10) -> DataFrame:
     long tail, which removes a third of the user pairs on the sample tables.
     The similarity is null when all common raters gave one of them zero.
     """
-    raters = ratings.groupBy("movie_id").agg(F.count(F.lit(1)).alias("_raters"))
-    popular = raters.where(F.col("_raters") >= min_co_raters).select("movie_id")
-    ratings = ratings.join(popular, "movie_id", "left_semi")
-    pairs = co_rating_pairs(ratings).where(F.col("co_raters") >= min_co_raters)
+    pairs = co_rating_pairs(_with_raters(ratings, min_co_raters)).where(F.col("co_raters") >= min_co_raters)
     return pairs.select(
         "movie_a",
         "movie_b",

@@ -36,26 +36,15 @@ def similar_movies(spark: SparkSession, root: str) -> DataFrame:
 
 
 def user_top_recommendations(spark: SparkSession, root: str, n: int = 10) -> DataFrame:
-    """Ten movies per user that the user has not rated, best predicted first.
+    """Ten movies per user that the user has not rated, best predicted first
+    from the user's own ratings.
 
     A movie counts as rated when the user has any rating row for it, even
     one whose latest rating is NULL.
     """
-    latest = latest_ratings(spark, root)
-    mu, movie_bias, user_bias = recommend.fit_biases(latest.where(F.col("rating").isNotNull()))
-    picks = recommend.top_unrated(latest.select("user_id", "movie_id"), movie_bias, n)
+    picks = recommend.personal_top(latest_ratings(spark, root), n)
     titles = title_lookup(read_table(spark, root, "movies").select("movie_id", "title"))
-    return (
-        picks.join(user_bias, "user_id")
-        .join(titles, "movie_id", "left")
-        .select(
-            "user_id",
-            "rank",
-            "movie_id",
-            "title",
-            (mu + F.col("movie_bias") + F.col("user_bias")).alias("predicted_rating"),
-        )
-    )
+    return picks.join(titles, "movie_id", "left").select("user_id", "rank", "movie_id", "title", "predicted_rating")
 
 
 SIMILAR_MOVIES_SQL = """

@@ -6,6 +6,7 @@ from __future__ import annotations
 import math
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from quarry.plans import books, graph, posts, recommend, weblogs
@@ -136,7 +137,7 @@ def test_recommendations_are_unrated_and_best(spark, sf001):
         assert preds == sorted(preds, reverse=True)
 
 
-def test_recommendations_match_brute_force(spark, sf001):
+def test_common_picks_match_brute_force(spark, sf001):
     from quarry.operators import recommend as model
 
     latest = recommend.latest_ratings(spark, sf001)
@@ -147,11 +148,73 @@ def test_recommendations_match_brute_force(spark, sf001):
     for r in latest.select("user_id", "movie_id").collect():
         rated.setdefault(r.user_id, set()).add(r.movie_id)
     got = {}
-    for r in recommend.user_top_recommendations(spark, sf001).collect():
+    for r in model.top_unrated(latest.select("user_id", "movie_id"), movie_bias).collect():
         got.setdefault(r.user_id, {})[r.rank] = r.movie_id
-    # Every user with a non-NULL latest rating has a user bias and gets picks.
-    scored = {r.user_id for r in latest.where("rating IS NOT NULL").select("user_id").distinct().collect()}
-    assert set(got) == scored
-    for user in scored:
+    assert set(got) == set(rated)
+    for user in rated:
         expected = [m for m in order if m not in rated[user]][:10]
         assert [got[user][k] for k in sorted(got[user])] == expected
+
+
+def test_recommendations_match_brute_force(spark, sf001):
+    from quarry.operators import recommend as model
+
+    latest = recommend.latest_ratings(spark, sf001)
+    mu, movie_bias, user_bias = model.fit_biases(latest.where("rating IS NOT NULL"))
+    of_movie, of_user = dict(map(tuple, movie_bias.collect())), dict(map(tuple, user_bias.collect()))
+    rated, rest = {}, {}
+    for r in latest.select("user_id", "movie_id", "rating").collect():
+        rated.setdefault(r.user_id, set()).add(r.movie_id)
+        if r.rating is not None:
+            rest.setdefault(r.movie_id, {})[r.user_id] = r.rating - mu - of_movie[r.movie_id] - of_user[r.user_id]
+
+    alike = {}
+    for a, left in rest.items():
+        weights = []
+        for b, right in rest.items():
+            both = left.keys() & right.keys()
+            if a != b and len(both) >= model.TASTE_CO_RATERS:
+                norm = math.sqrt(sum(left[u] ** 2 for u in both) * sum(right[u] ** 2 for u in both))
+                cosine = sum(left[u] * right[u] for u in both) / norm
+                weights.append((cosine * len(both) / (len(both) + model.TASTE_SHRINKAGE), b))
+        alike[a] = sorted((w for w in weights if w[0] > 0), key=lambda w: (-w[0], w[1]))[: model.NEIGHBOURS]
+
+    got = {}
+    for r in recommend.user_top_recommendations(spark, sf001).collect():
+        got.setdefault(r.user_id, {})[r.rank] = (r.movie_id, r.predicted_rating)
+    # Every user with a rating that is not null gets picks.
+    assert set(got) == set(of_user)
+    for user, picks in got.items():
+        votes = {}
+        for movie, links in alike.items():
+            if user in rest[movie]:
+                for weight, other in links:
+                    votes.setdefault(other, []).append((weight, rest[movie][user]))
+        predicted = {}
+        for movie in of_movie.keys() - rated[user]:
+            near = votes.get(movie, [])
+            taste = sum(w * r for w, r in near) / (sum(w for w, _ in near) + 1)
+            predicted[movie] = mu + of_movie[movie] + of_user[user] + taste
+        best = sorted(predicted.values(), reverse=True)[:10]
+        assert [picks[k][1] for k in sorted(picks)] == pytest.approx(best)
+        assert all(predicted[movie] == pytest.approx(value) for movie, value in picks.values())
+
+
+def test_recommendations_follow_each_users_taste(spark):
+    """Made-up users of two camps, who each like the films of one kind and dislike those of the other."""
+    from quarry.operators import recommend as model
+
+    rows = []
+    for user in range(60):
+        for movie in range(20):
+            if (user + movie // 2) % 5:
+                rows.append((user, movie, 5.0 if user % 2 == movie % 2 else 1.0))
+    rows += [(99, 3, None), (98, 2, 5.0)]
+    latest = spark.createDataFrame(rows, "user_id bigint, movie_id bigint, rating double")
+    picks = model.personal_top(latest, 2).collect()
+    seen = {(u, m) for u, m, _ in rows}
+    assert {p.user_id for p in picks} == set(range(60)) | {98}
+    for pick in picks:
+        assert (pick.user_id, pick.movie_id) not in seen
+        assert pick.movie_id % 2 == pick.user_id % 2
+    assert model.personal_top(latest.where("false"), 2).collect() == []
