@@ -133,7 +133,7 @@ def session_fragments(rows: DataFrame, gap: int = 300, max_urls: int = 10, bucke
     df = _session_rows(rows, gap, bucket)
     # Only a row among the first max_urls of its session within its bucket
     # can be among the session's first max_urls overall.
-    pos = Window.partitionBy(*keys, "_b", "_start").orderBy("_t", "seq")
+    pos = Window.partitionBy(*keys, "_b", "_start").orderBy("_t", "seq", "url")
     df = df.withColumn("_pos", F.row_number().over(pos))
     first = F.when(F.col("_pos") <= max_urls, F.struct(F.col("_t").alias("t"), F.col("seq"), F.col("url")))
     parts = df.groupBy(*keys, "_start", "_b").agg(

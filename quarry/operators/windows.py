@@ -24,16 +24,16 @@ PRUNE_SPAN = 60
 
 
 def status_panes(classified: DataFrame, time_col: str = "arrived_at") -> DataFrame:
-    """Success and error counts per arrival second ``s`` (epoch seconds)."""
-    return classified.groupBy(arrival_second(time_col).alias("s")).agg(
+    """Success and error counts per arrival second ``s`` (epoch seconds).  Rows without a time don't count."""
+    return classified.where(F.col(time_col).isNotNull()).groupBy(arrival_second(time_col).alias("s")).agg(
         F.count_if(F.col("class") == "SUCCESS").alias("success"),
         F.count_if(F.col("class") == "ERROR").alias("error"),
     )
 
 
 def key_panes(df: DataFrame, key: Column, time_col: str, key_name: str) -> DataFrame:
-    """Rows per key and arrival second ``s``."""
-    return df.groupBy(key.alias(key_name), arrival_second(time_col).alias("s")).agg(F.count(F.lit(1)).alias("n"))
+    """Rows per key and arrival second ``s``.  Rows without a time don't count."""
+    return df.where(F.col(time_col).isNotNull()).groupBy(key.alias(key_name), arrival_second(time_col).alias("s")).agg(F.count(F.lit(1)).alias("n"))
 
 
 def bucketed_running_sum(

@@ -9,6 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from quarry.operators import sessions, weblogs
 from quarry.streaming.batches import BATCH_COL, newest_batch, read_batch, read_batches, write_batch
 from quarry.streaming.common import for_each_batch
+from quarry.streaming.sources import number_lines
 
 OPEN_SESSIONS = "ip string, session_start timestamp, session_end timestamp, requests bigint, urls array<string>"
 
@@ -28,13 +29,15 @@ def live_sessions(
     at most ``gap`` seconds before the newest row so far, are published under
     ``root/open`` and carried to the next batch; the others are closed.  A row
     that comes late, by however much, is stored as a session of its own and
-    joined to its neighbours by :func:`all_sessions`.
+    joined to its neighbours by :func:`all_sessions`.  Rows without a time
+    belong to no session.
     """
     stored = f"{root}/sessions"
 
     def step(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        rows = sessions.session_input(weblogs.parse_access_log(batch))
+        timed = number_lines(batch).where("arrived_at is not null")
+        rows = sessions.session_input(weblogs.parse_access_log(timed))
         parts = sessions.session_fragments(rows, gap, max_urls)
         earlier = newest_batch(spark, stored, sessions.FRAGMENT, before=batch_id)
         if earlier is not None:

@@ -10,10 +10,12 @@ from pyspark.sql.streaming import StreamingQuery
 
 from quarry.operators import alerts, weblogs, windows
 from quarry.streaming.batches import BATCH_COL, newest_batch, read_batch, read_batches, write_batch
-from quarry.streaming.common import append_new_rows, append_to_table, for_each_batch
+from quarry.streaming.common import append_new_rows, append_to_table, for_each_batch, write_new_rows
 from quarry.streaming.live_reports import LiveTop
+from quarry.streaming.sources import number_lines
 
 LOG_LINES = "seq bigint, arrived_at timestamp, line string"
+FILE_LINES = f"file string, {LOG_LINES}"
 URL_PANES = "url string, s bigint, n bigint"
 STATUS_PANES = "s bigint, success bigint, error bigint"
 ALERTS = "tick timestamp, success bigint, error bigint, ratio double"
@@ -52,9 +54,19 @@ def loaded_log(spark: SparkSession, table_root: str) -> DataFrame:
 
 def dedupe_log(lines: DataFrame, table_path: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
     """Land each ``seq`` once, however late it arrives.  Re-deliveries repeat
-    the arrival time."""
-    rows = lines.select("seq", "arrived_at", "line")
-    return append_new_rows(rows, ["seq"], "arrived_at", table_path, checkpoint, trigger)
+    the arrival time.
+
+    Lines of text files land once per ``file`` and ``seq``, their place in it,
+    even when all files are read again from the start.
+    """
+    if "file" not in lines.columns:
+        rows = lines.select("seq", "arrived_at", "line")
+        return append_new_rows(rows, ["seq"], "arrived_at", table_path, checkpoint, trigger)
+
+    def land(batch: DataFrame, batch_id: int) -> None:
+        write_new_rows(number_lines(batch), ["file", "seq"], "arrived_at", table_path, batch_id)
+
+    return for_each_batch(lines, land, checkpoint, trigger)
 
 
 def hourly_status_counts(
