@@ -12,7 +12,7 @@ from __future__ import annotations
 from functools import reduce
 from itertools import count
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from quarry.functions.strings import nonblank_tokens, parse_long, split_keep_leading, strip_low, utf16_length
@@ -260,10 +260,26 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     )
 
 
+#: A node with more links than this has them split into blocks of about this size.
+HUB_BLOCK = 100_000
+
+
+def hub_blocks(degree: Column, block: int = HUB_BLOCK) -> Column:
+    """Number of blocks that the links of a node with ``degree`` links are split into."""
+    return F.ceil(degree / F.lit(block)).cast("int")
+
+
+def split_links(edges: DataFrame, degree: DataFrame, block: int = HUB_BLOCK) -> DataFrame:
+    """``src, block, dst, deg``: each link with the degree of its source and its block among the source's links."""
+    linked = edges.join(degree.select(F.col("node_id").alias("src"), "deg"), "src")
+    return linked.select("src", F.pmod(F.xxhash64("dst"), hub_blocks(F.col("deg"), block)).cast("int").alias("block"), "dst", "deg")
+
+
 def pagerank(
     edges: DataFrame,
     damping: float = 0.85,
     tolerance: float = 5e-4,
+    block: int = HUB_BLOCK,
 ) -> DataFrame:
     """Undirected random-walk rank: ``rank(v) = (1-d) + d * sum rank(u)/deg(u)``.
 
@@ -278,12 +294,12 @@ def pagerank(
     L1 bound this test does not loosen as the node count grows, so the number
     of rounds does not rise with the size of the graph.
 
-    Links are hash-partitioned by source once and checkpointed, and each
-    round's ranks come out of an aggregation partitioned the same way, so
-    the round's join needs no shuffle; new and old ranks come from one
-    aggregation over contributions and the previous ranks.  Each round is
-    checkpointed, and the figures for the stopping test are observed while it
-    is written.
+    Links are hash-partitioned once, by source and block, and checkpointed: the
+    links of a hub lie in many tasks.  A round sends each rank to the blocks of
+    its node, so only ranks and map-side sums are shuffled, never links; new
+    and old ranks come from one aggregation over contributions and the previous
+    ranks.  Each round is checkpointed, and the figures for the stopping test
+    are observed while it is written.
     """
     spark = edges.sparkSession
     ensure_checkpoint_dir(spark)
@@ -295,9 +311,9 @@ def pagerank(
     if not node_count:
         return spark.createDataFrame([], "node_id bigint, rank double")
     links = (
-        edges.join(degree.withColumnRenamed("node_id", "src"), "src")
-        .select("src", "dst", (F.lit(1.0) / F.col("deg")).alias("share"))
-        .repartition(parts, "src")
+        split_links(edges, degree, block)
+        .select("src", "block", "dst", (F.lit(1.0) / F.col("deg")).alias("share"))
+        .repartition(parts, "src", "block")
         .checkpoint()
     )
     scale = float(node_count) / float(total_degree)
@@ -308,7 +324,8 @@ def pagerank(
     )
     base = 1.0 - damping
     while True:
-        sent = links.join(ranks.select(F.col("node_id").alias("src"), "rank"), "src").select(
+        every_block = F.explode(F.sequence(F.lit(0), hub_blocks(F.col("deg"), block) - 1)).alias("block")
+        sent = links.join(ranks.select(F.col("node_id").alias("src"), every_block, "rank"), ["src", "block"]).select(
             F.col("dst").alias("node_id"),
             (F.col("rank") * F.col("share")).alias("flow"),
             F.lit(0.0).alias("old"),

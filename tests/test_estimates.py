@@ -78,7 +78,8 @@ def test_pagerank_within_tenth_of_a_percent(spark, sf001):
         assert abs(got[v] - exact[i]) <= 0.001 * exact[i]
 
 
-def test_pagerank_odd_shapes_within_tenth_of_a_percent(spark):
+@pytest.mark.parametrize("block", [3, graph.graph.HUB_BLOCK])
+def test_pagerank_odd_shapes_within_tenth_of_a_percent(spark, block):
     # A hub with many leaves, a bipartite 4-cycle (which oscillates under plain
     # iteration), a lone pair, plus repeated and self links that must count once.
     lines = [("1 2 3 4 5 6 7 8 9 10 11 12",), ("2 1 1 1",), ("13 14 15",), ("16 13 14",),
@@ -95,12 +96,23 @@ def test_pagerank_odd_shapes_within_tenth_of_a_percent(spark):
     for a, b in pairs:
         m[index[b], index[a]] += 1.0 / deg[index[a]]
     exact = np.linalg.solve(np.eye(len(nodes)) - 0.85 * m, np.full(len(nodes), 0.15))
-    got = {r.node_id: r.rank for r in graph.graph.pagerank(edges).collect()}
+    got = {r.node_id: r.rank for r in graph.graph.pagerank(edges, block=block).collect()}
     assert set(got) == set(nodes)
     for v, i in index.items():
         assert abs(got[v] - exact[i]) <= 0.001 * exact[i]
 
 
+def test_links_of_a_hub_are_split_evenly(spark):
+    edges = spark.range(1, 5001).selectExpr("0L AS src", "id AS dst")
+    edges = edges.union(edges.select("dst", "src"))
+    degree = edges.groupBy(F.col("src").alias("node_id")).agg(F.count("*").cast("double").alias("deg"))
+    links = graph.graph.split_links(edges, degree, block=500)
+    assert sorted(links.select("src", "dst").collect()) == sorted(edges.collect())
+    sizes = {(r.src, r.block): r["count"] for r in links.groupBy("src", "block").count().collect()}
+    assert {b for node, b in sizes if node == 0} == set(range(10))
+    assert max(sizes.values()) < 650
+
+
 def test_prediction_beats_mean_baseline(spark, sf001):
     out = recommend.movie_rating_prediction(spark, sf001)
     scores = recommend.current_scores(spark, sf001)
