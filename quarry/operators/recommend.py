@@ -10,6 +10,8 @@ the user thought of movies that the same people like.
 
 from __future__ import annotations
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -17,16 +19,18 @@ from quarry.session import ensure_checkpoint_dir
 
 MOVIE_SHRINKAGE = 5.0
 USER_SHRINKAGE = 5.0
-# Users with more rated movies than this are split into blocks for pairing.
-PAIR_BLOCK = 2_000
+# Ratings in a block of movies, about; the ratings of two blocks meet in one task.
+PAIR_BLOCK = 4_000_000
+# Blocks at least, so that every core has work.
+PAIR_BLOCKS = 10
+# Pairs that a task holds at a time.
+PAIRS_AT_ONCE = 2_000_000
 # Two movies are compared once they share this many raters, and a likeness that
 # rests on few of them counts for less.
 TASTE_CO_RATERS = 10
 TASTE_SHRINKAGE = 25.0
 # Movies most alike that pass on what a user thought of a movie.
 NEIGHBOURS = 20
-# Candidate ranks per (user, bucket) when picking top-N unrated movies.
-RANK_BUCKET = 10_000
 
 
 def fit_biases(train: DataFrame, movie_shrinkage: float = MOVIE_SHRINKAGE, user_shrinkage: float = USER_SHRINKAGE):
@@ -109,36 +113,45 @@ def global_rank(df: DataFrame, order: list, name: str = "rank", partitions: int
     )
 
 
-def top_unrated(rated: DataFrame, movie_bias: DataFrame, n: int = 10, bucket: int = RANK_BUCKET) -> DataFrame:
+def by_bias(movie_bias: DataFrame) -> DataFrame:
+    """Movies with their ``item_rank`` in the order that all users share under the baseline model."""
+    return global_rank(movie_bias, [F.col("movie_bias").desc(), F.col("movie_id").asc()], "item_rank")
+
+
+def _near_top(n: int):
+    """Whether a user's taken ``item_rank`` lies before the ``n``-th free one: fewer than ``n`` ranks below it are free.
+
+    A user's ranks have to be distinct; those that are null come first and don't count.
+    """
+    place = F.count("item_rank").over(Window.partitionBy("user_id").orderBy("item_rank"))
+    return F.col("item_rank") - place < n
+
+
+def _first_free(users: DataFrame, near_top: DataFrame, n: int) -> DataFrame:
+    """``user_id, item_rank``: the first ``n`` ranks that are not among the taken ones near the top."""
+    taken = near_top.groupBy("user_id").agg(F.collect_list("item_rank").alias("_taken"))
+    none = F.array().cast("array<bigint>")
+    mine = users.join(taken, "user_id", "left").select("user_id", F.coalesce("_taken", none).alias("_taken"))
+    ranks = F.sequence(F.lit(1).cast("long"), F.size("_taken").cast("long") + n)
+    return mine.select("user_id", F.explode(F.array_except(ranks, "_taken")).alias("item_rank"))
+
+
+def top_unrated(rated: DataFrame, movie_bias: DataFrame, n: int = 10) -> DataFrame:
     """The ``n`` best-scored movies each user has not rated.
 
     ``rated`` holds each distinct ``(user_id, movie_id)`` pair a user rated.
 
     Under the baseline model every user orders movies the same way (by movie
-    bias), so a user's picks lie among the first ``n + rated`` movies of that
-    order.  Each user expands exactly that many candidate ranks (work
-    proportional to the user's own ratings), drops rated movies with an anti
-    join, keeps the first ``n`` per (user, rank bucket) and merges at most
-    ``n`` per bucket.
+    bias), so a user's picks are the first ranks of that order that the user's
+    own movies leave free.  Only the rated movies before the last pick matter,
+    and they are found from the ranks of the rated movies alone.
     """
-    ranked = global_rank(movie_bias, [F.col("movie_bias").desc(), F.col("movie_id").asc()], "item_rank")
-    per_user = rated.groupBy("user_id").agg(F.count(F.lit(1)).alias("_rated"))
-    candidates = per_user.select(
-        "user_id", F.explode(F.sequence(F.lit(1).cast("long"), F.col("_rated") + n)).alias("item_rank")
-    )
-    unrated = candidates.join(ranked, "item_rank").join(rated, ["user_id", "movie_id"], "left_anti")
-    unrated = unrated.withColumn("_bucket", F.floor(F.col("item_rank") / F.lit(bucket)))
-    w = Window.partitionBy("user_id", "_bucket").orderBy("item_rank")
-    firsts = unrated.withColumn("_pos", F.row_number().over(w)).where(F.col("_pos") <= n)
-    merged = firsts.groupBy("user_id").agg(
-        F.slice(F.array_sort(F.collect_list(F.struct("item_rank", "movie_id", "movie_bias"))), 1, n).alias("_picks")
-    )
-    return merged.select("user_id", F.posexplode("_picks").alias("_i", "_p")).select(
-        "user_id",
-        (F.col("_i") + 1).cast("int").alias("rank"),
-        F.col("_p.movie_id").alias("movie_id"),
-        F.col("_p.movie_bias").alias("movie_bias"),
-    )
+    ranked = by_bias(movie_bias)
+    taken = rated.join(ranked, "movie_id").select("user_id", "item_rank")
+    near_top = taken.withColumn("_near", _near_top(n)).where("_near").drop("_near")
+    free = _first_free(rated.select("user_id").distinct(), near_top, n).join(ranked, "item_rank")
+    order = Window.partitionBy("user_id").orderBy("item_rank")
+    return free.select("user_id", F.row_number().over(order).alias("rank"), "movie_id", "movie_bias")
 
 
 def neighbours(
@@ -150,7 +163,7 @@ def neighbours(
     from the baseline model.  Movies are alike when the same users rate both
     above, or both below, what the model expects.
     """
-    pairs = co_rating_pairs(_with_raters(residuals, min_co_raters)).where(F.col("co_raters") >= min_co_raters)
+    pairs = co_rating_pairs(_with_raters(residuals, min_co_raters), min_co_raters)
     trust = F.col("co_raters") / (F.col("co_raters") + F.lit(shrinkage))
     pairs = pairs.withColumn("weight", F.try_divide("dot", F.sqrt("norm_a") * F.sqrt("norm_b")) * trust)
     both = F.array(
@@ -171,29 +184,45 @@ def personal_top(latest: DataFrame, n: int = 10) -> DataFrame:
     this one among their neighbours, drawn towards zero when these are few.
     Movies without any keep the baseline, whose order all users share; of these
     only the first ``n`` of each user are looked up.
+
+    What a user's ratings say about other movies is sent to the user once; the
+    picks and the ranks they leave free are found there.
     """
-    mu, movie_bias, user_bias = fit_biases(latest.where(F.col("rating").isNotNull()))
+    known = latest.where(F.col("rating").isNotNull())
+    mu, movie_bias, user_bias = fit_biases(known)
+    ranked, user_bias = by_bias(movie_bias).checkpoint(), user_bias.checkpoint()
     expected = F.lit(mu) + F.col("movie_bias") + F.col("user_bias")
-    residuals = (
-        latest.where(F.col("rating").isNotNull())
-        .join(movie_bias, "movie_id")
+    rated = (
+        latest.join(ranked, "movie_id")
         .join(user_bias, "user_id")
-        .select("user_id", "movie_id", (F.col("rating") - expected).alias("rating"))
+        .select("user_id", "movie_id", "item_rank", (F.col("rating") - expected).alias("rating"))
         .checkpoint()
     )
-    rated = latest.select("user_id", "movie_id")
-    taste = F.sum(F.col("rating") * F.col("weight")) / (F.sum("weight") + F.lit(1.0))
-    tasted = (
-        residuals.join(neighbours(residuals), "movie_id")
-        .groupBy("user_id", F.col("other").alias("movie_id"))
-        .agg(taste.alias("taste"))
-        .join(rated, ["user_id", "movie_id"], "left_anti")
-        .join(movie_bias, "movie_id")
-        .select("user_id", "movie_id", (F.col("movie_bias") + F.col("taste")).alias("score"))
+    residuals = rated.where(F.col("rating").isNotNull()).select("user_id", "movie_id", "rating")
+    others = ranked.withColumnRenamed("movie_id", "other")
+    links = neighbours(residuals).join(others, "other").drop("other")
+    votes = residuals.join(links, "movie_id").select(
+        "user_id", "item_rank", "movie_bias", (F.col("rating") * F.col("weight")).alias("vote"), "weight"
+    )
+    none = F.lit(None).cast("double")
+    own = rated.select("user_id", "item_rank", none.alias("movie_bias"), none.alias("vote"), none.alias("weight"))
+    best = Window.partitionBy("user_id").orderBy("own", F.desc(F.col("movie_bias") + F.col("taste")))
+    found = (
+        votes.union(own)
+        .repartition("user_id")
+        .groupBy("user_id", "item_rank")
+        .agg(
+            F.max("movie_bias").alias("movie_bias"),
+            (F.sum("vote") / (F.sum("weight") + F.lit(1.0))).alias("taste"),
+            F.max(F.col("weight").isNull()).alias("own"),
+        )
+        .select("*", _near_top(n).alias("near"), (~F.col("own") & (F.rank().over(best) <= n)).alias("liked"))
+        .where("near or liked")
         .checkpoint()
     )
-    others = top_unrated(rated.unionByName(tasted.select("user_id", "movie_id")), movie_bias, n)
-    scored = tasted.unionByName(others.select("user_id", "movie_id", F.col("movie_bias").alias("score")))
+    free = _first_free(user_bias.select("user_id"), found.where("near"), n).withColumn("taste", F.lit(0.0))
+    scored = found.where("liked").select("user_id", "item_rank", "taste").union(free).join(ranked, "item_rank")
+    scored = scored.withColumn("score", F.col("movie_bias") + F.col("taste"))
     best = Window.partitionBy("user_id").orderBy(F.desc("score"), "movie_id")
     return (
         scored.withColumn("rank", F.row_number().over(best))
@@ -203,34 +232,84 @@ def personal_top(latest: DataFrame, n: int = 10) -> DataFrame:
     )
 
 
-def co_rating_pairs(ratings: DataFrame, block: int = PAIR_BLOCK) -> DataFrame:
-    """Per movie pair ``a < b`` rated by the same users: co-raters, dot product
-    and both squared norms over the common users.
+def co_rating_pairs(ratings: DataFrame, least: int = 1, block: int = PAIR_BLOCK) -> DataFrame:
+    """Per movie pair ``a < b`` that at least ``least`` users rated both of: co-raters,
+    dot product and both squared norms over the common users.
 
-    Pairs are formed by a self join on the user.  A user with more than
-    ``block`` ratings is split into ``B`` movie blocks and joined on
-    ``(user, left block, right block)``, so no task holds more than
-    ``block``-squared pairs of one user; the per-pair sums are partially
-    aggregated in the joining task before the shuffle.
+    Movies are dealt into blocks, and the ratings of every two blocks meet in one
+    task, which adds up all their pairs.  So ratings are shuffled, once for each
+    block, but never the pairs that a user's ratings make, whose number grows
+    with the square of the movies that the user rated.
     """
-    counts = ratings.groupBy("user_id").agg(F.count(F.lit(1)).alias("_k"))
-    rows = ratings.join(counts, "user_id").withColumn(
-        "_blocks", F.greatest(F.lit(1), F.ceil(F.col("_k") / F.lit(block))).cast("int")
-    ).withColumn("_blk", F.pmod(F.xxhash64("movie_id"), F.col("_blocks")).cast("int"))
-    every = F.explode(F.sequence(F.lit(0), F.col("_blocks") - 1))
-    left = rows.select(
-        "user_id", F.col("_blk").alias("_lb"), every.alias("_rb"), F.col("movie_id").alias("movie_a"), F.col("rating").alias("ra")
-    )
-    right = rows.select(
-        "user_id", every.alias("_lb"), F.col("_blk").alias("_rb"), F.col("movie_id").alias("movie_b"), F.col("rating").alias("rb")
-    )
-    pairs = left.join(right, ["user_id", "_lb", "_rb"]).where(F.col("movie_a") < F.col("movie_b"))
-    return pairs.groupBy("movie_a", "movie_b").agg(
-        F.count(F.lit(1)).alias("co_raters"),
-        F.sum(F.col("ra") * F.col("rb")).alias("dot"),
-        F.sum(F.col("ra") * F.col("ra")).alias("norm_a"),
-        F.sum(F.col("rb") * F.col("rb")).alias("norm_b"),
+    ratings = ratings.select("user_id", "movie_id", F.col("rating").cast("double").alias("rating")).dropna()
+    blocks = max(PAIR_BLOCKS, -(-ratings.count() // block))
+    own, other = F.pmod(F.xxhash64("movie_id"), F.lit(blocks)).cast("int"), F.col("_other")
+    met = ratings.select("*", own.alias("_own"), F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))).alias("_other"))
+    met = met.select(
+        F.least("_own", other).alias("low"),
+        F.greatest("_own", other).alias("high"),
+        (F.col("_own") <= other).alias("left"),
+        "user_id",
+        "movie_id",
+        "rating",
     )
+    schema = "movie_a long, movie_b long, co_raters long, dot double, norm_a double, norm_b double"
+
+    def pair(key: tuple[pa.Scalar, ...], rows: pa.Table) -> pa.Table:
+        user, movie, rating, left = (rows[c].to_numpy() for c in ("user_id", "movie_id", "rating", "left"))
+        one = user[left], movie[left], rating[left]
+        same = key[0] == key[1]
+        a, b, sums = _pair_sums(one, one if same else (user[~left], movie[~left], rating[~left]), same, least)
+        swap = a > b
+        columns = [
+            np.where(swap, b, a), np.where(swap, a, b), sums[0].astype(np.int64), sums[1],
+            np.where(swap, sums[3], sums[2]), np.where(swap, sums[2], sums[3]),
+        ]
+        return pa.table(columns, names=["movie_a", "movie_b", "co_raters", "dot", "norm_a", "norm_b"])
+
+    return met.groupBy("low", "high").applyInArrow(pair, schema)
+
+
+def _pair_sums(one: tuple, two: tuple, same: bool, least: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Movies of ``one`` and of ``two`` (users, movies, ratings) with at least ``least`` common users, and per pair the
+    number of these, the sum of products and both sums of squares.  If both are the ``same``, each pair comes once."""
+    by_movie, by_user = np.argsort(one[1], kind="stable"), np.argsort(two[0], kind="stable")
+    user, movie, rating = (column[by_movie] for column in one)
+    users, movies, ratings = (column[by_user] for column in two)
+    (ids, code), (other_ids, other_code) = (np.unique(m, return_inverse=True) for m in (movie, movies))
+    first = np.searchsorted(users, user)
+    count = np.searchsorted(users, user, "right") - first
+    upto = np.cumsum(count)
+    keys, sums = np.empty(0, np.int64), np.empty((4, 0))
+    found = []
+    start = 0
+    while start < len(movie):
+        end = max(start + 1, int(np.searchsorted(upto, upto[start] - count[start] + PAIRS_AT_ONCE, "right")))
+        n = count[start:end]
+        row = np.repeat(np.arange(start, end), n)
+        at = np.arange(len(row)) + np.repeat(first[start:end] - np.cumsum(n) + n, n)
+        if same:
+            once = movie[row] < movies[at]
+            row, at = row[once], at[once]
+        x, y = rating[row], ratings[at]
+        # The movie that the last rows belong to may go on, so its sums so far are added to.
+        keys = np.concatenate([keys, code[row] * len(other_ids) + other_code[at]])
+        sums = np.concatenate([sums, np.stack([np.ones(len(row)), x * y, x * x, y * y])], axis=1)
+        order = np.argsort(keys, kind="stable")
+        keys = keys[order]
+        edges = np.flatnonzero(np.diff(keys, prepend=-1))
+        keys, sums = keys[edges], np.add.reduceat(sums[:, order], edges, axis=1) if len(edges) else sums
+        done = len(keys) if end == len(movie) else int(np.searchsorted(keys, code[end] * len(other_ids)))
+        enough = np.flatnonzero(sums[0, :done] >= least)
+        found.append((keys[enough], sums[:, enough]))
+        keys, sums = keys[done:], sums[:, done:]
+        start = end
+    if not found:
+        return ids, ids, sums
+    keys, sums = np.concatenate([k for k, _ in found]), np.concatenate([s for _, s in found], axis=1)
+    if not len(keys):
+        return keys, keys, sums
+    return ids[keys // len(other_ids)], other_ids[keys % len(other_ids)], sums
 
 
 def _with_raters(ratings: DataFrame, least: int) -> DataFrame:

@@ -224,6 +224,39 @@ def test_co_rating_pairs_with_split_users_match_brute_force(spark):
     assert got == want
 
 
+def test_pair_sums_in_small_portions_match_brute_force(monkeypatch):
+    import itertools
+
+    import numpy as np
+
+    from quarry.operators import recommend as model
+
+    rng = np.random.default_rng(3)
+    cells = np.unique(rng.integers(0, 30 * 25, 500))
+    user, movie, rating = cells // 25, cells % 25 * 7, rng.integers(1, 6, len(cells)).astype(float)
+    by_movie = {m: dict(zip(user[movie == m], rating[movie == m])) for m in np.unique(movie)}
+
+    def wanted(pairs):
+        sums = {}
+        for a, b in pairs:
+            x, y = by_movie[a], by_movie[b]
+            both = [(x[u], y[u]) for u in x.keys() & y.keys()]
+            if len(both) >= 9:
+                sums[a, b] = (len(both), *(sum(v) for v in zip(*((p * q, p * p, q * q) for p, q in both))))
+        return sums
+
+    low = movie < 70
+    one, two = ((user[rows], movie[rows], rating[rows]) for rows in (low, ~low))
+    for portion in (1, 40, 10_000):
+        monkeypatch.setattr(model, "PAIRS_AT_ONCE", portion)
+        for same, left, right, pairs in (
+            (True, (user, movie, rating), (user, movie, rating), itertools.combinations(by_movie, 2)),
+            (False, one, two, itertools.product(np.unique(one[1]), np.unique(two[1]))),
+        ):
+            a, b, sums = model._pair_sums(left, right, same, 9)
+            assert dict(zip(zip(a, b), map(tuple, sums.T), strict=True)) == wanted(pairs)
+
+
 def test_separation_from_a_node_without_links(spark):
     edges = spark.createDataFrame([(1, 2), (2, 1)], "src bigint, dst bigint")
     got = {r.node_id: r.hops for r in graph.separation_degrees(edges, 7).collect()}
