@@ -327,7 +327,7 @@ def similar_movies(ratings: DataFrame, min_co_raters: int = 10) -> DataFrame:
     long tail, which removes a third of the user pairs on the sample tables.
     The similarity is null when all common raters gave one of them zero.
     """
-    pairs = co_rating_pairs(_with_raters(ratings, min_co_raters)).where(F.col("co_raters") >= min_co_raters)
+    pairs = co_rating_pairs(_with_raters(ratings, min_co_raters), min_co_raters)
     return pairs.select(
         "movie_a",
         "movie_b",
