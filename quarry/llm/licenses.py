@@ -1,16 +1,18 @@
 """Licence notices in texts, by a passage classifier trained on known notices.
 
-Features are word n-grams around licence words, so ordinary paragraphs have none
-and drop out early.  A multinomial logistic regression gives each family a
-probability; how sure it must be is calibrated on sentences that it never saw, which
-speak of licences without granting one.  A passage counts only if it also holds
-enough of a template of its family.  All work on the corpus is DataFrame functions.
+Features are all word n-grams of a passage, wherever they stand and whatever they
+say.  A multinomial logistic regression gives each family a probability; how sure it
+must be is calibrated on sentences that it never saw, which speak of licences without
+granting one.  A passage counts only if it also holds enough of a template of its
+family, so texts that hold too little of every template drop out early.  All work on
+the corpus is DataFrame functions.
 """
 
 from __future__ import annotations
 
 import json
 import re
+from collections import Counter
 from dataclasses import dataclass
 
 from pyspark.ml.classification import LogisticRegression
@@ -115,49 +117,34 @@ TEMPLATES = {
     ),
 }
 
-#: Every feature holds one of these words.
-LICENCE_WORDS = (
-    "license", "licence", "licensed", "licenced", "licenses", "copyright", "permission", "permitted", "redistribute",
-    "redistribution", "warranty", "gnu", "gpl", "apache", "bsd", "mozilla", "mpl", "commons", "cc", "spdx",
-)
-
 LONGEST_FEATURE = 4
 #: Variants of each template to learn from, and the share of their words that is left out.
 VARIANTS = 40
 LEFT_OUT_PERCENT = 10
 
-_ANY_LICENCE_WORD = rf"(?i)(?<![a-z0-9])(?:{'|'.join(LICENCE_WORDS)})(?![a-z0-9])"
-
 
 def words_of(text: Column) -> Column:
     """Lower-cased runs of ASCII letters and digits."""
     return F.array_remove(F.split(F.lower(text), "[^a-z0-9]+"), "")
 
 
+def _starting_at(words: Column, at: Column) -> list[Column]:
+    """The sequences of one to four words from ``at`` on, NULL where the words end before."""
+    return [
+        F.when(at + width <= F.size(words), F.concat_ws(" ", *(F.get(words, at + k) for k in range(width))))
+        for width in range(1, LONGEST_FEATURE + 1)
+    ]
+
+
 def features_of(words: Column) -> Column:
-    """Distinct sequences of up to four words that hold a licence word."""
-    listed = F.array(*(F.lit(w) for w in LICENCE_WORDS))
-
-    def around(given: Column) -> Column:
-        """Sequences that start up to three words before a licence word and reach it."""
-        numbered = F.transform(given, lambda w, i: F.when(F.array_contains(listed, w), i + 1))
-        widths = F.sequence(F.lit(1), F.lit(LONGEST_FEATURE))
-        grams = F.transform(
-            F.array_compact(numbered),
-            lambda at: F.flatten(
-                F.transform(
-                    widths,
-                    lambda width: F.transform(
-                        F.sequence(F.greatest(F.lit(1), at - width + 1), at), lambda first: F.slice(given, first, width)
-                    ),
-                )
-            ),
-        )
-        # A sequence that would pass the end is shorter than it should be, and found as such already.
-        return F.array_distinct(F.transform(F.flatten(grams), lambda gram: F.array_join(gram, " ")))
+    """Distinct sequences of one to four neighbouring words."""
+
+    def all_of(given: Column) -> Column:
+        grams = F.transform(given, lambda _, at: F.array(*_starting_at(given, at)))
+        return F.array_distinct(F.array_compact(F.flatten(grams)))
 
     # The one-element array has the words worked out once, not for each sequence.
-    return F.transform(F.array(words), around)[0]
+    return F.transform(F.array(words), all_of)[0]
 
 
 def _constant_rows(spark: SparkSession, rows: list[dict], schema: str) -> DataFrame:
@@ -167,10 +154,11 @@ def _constant_rows(spark: SparkSession, rows: list[dict], schema: str) -> DataFr
 
 @dataclass(frozen=True)
 class LicenceModel:
-    """Families, their intercepts, a row of weights per feature, and the least probability to trust."""
+    """Families, their intercepts, the features, a row of weights for each, and the least probability to trust."""
 
     families: list[str]
     intercepts: list[float]
+    features: list[str]
     weights: DataFrame
     least_probability: float
 
@@ -187,6 +175,8 @@ def train(spark: SparkSession) -> LicenceModel:
 
     Every third sentence of the unknown class is kept out of the fit, with all its
     variants.  A notice must be surer than the classifier is of any of those.
+    Words that are neighbours only because one between them was left out make no
+    feature.
     """
     families = list(TEMPLATES)
     number = F.array_position(F.array(*(F.lit(f) for f in families)), F.col("family")) - 1
@@ -197,7 +187,7 @@ def train(spark: SparkSession) -> LicenceModel:
     examples = (
         templates(spark)
         .withColumn("variant", F.explode(F.sequence(F.lit(0), F.lit(VARIANTS - 1))))
-        .select("template", number.cast("double").alias("label"), features_of(kept).alias("grams"))
+        .select("template", number.cast("double").alias("label"), F.array_intersect(features_of(kept), features_of(words)).alias("grams"))
         .coalesce(1)
         .cache()
     )
@@ -214,40 +204,81 @@ def train(spark: SparkSession) -> LicenceModel:
     return LicenceModel(
         families,
         model.interceptVector.toArray().tolist(),
+        counter.vocabulary,
         stored(_constant_rows(spark, rows, "gram:string,w:array<double>"), "licence-weights"),
         max(0.5, doubt),
     )
 
 
-def passages(text: Column) -> Column:
-    """Lines and joined neighbouring lines that hold a licence word: ``first, last, words``.
+def known_sequences(text: Column, features: list[str]) -> Column:
+    """Where ``features`` stand in a text: ``lines, found``, the latter an array of ``first, last, gram``.
 
-    Lines without words, such as bare comment marks, do not count.  Joined are
-    2, 4, 8 ... lines, each half over the one before, up to twice the words of
-    the longest template, so every notice lies whole in one of them however it
-    is wrapped.
+    ``first`` and ``last`` number the lines that a sequence starts and ends on.
+    Lines without words, such as bare comment marks, do not count.
     """
+    single = sorted({word for gram in features for word in gram.split(" ")})
     bare = F.transform(F.split(text, "[\r\n]+"), lambda line: F.regexp_replace(line, r"(?i)^\s*(?:rem|dnl)\s", ""))
-    longest = max(len(re.findall("[A-Za-z0-9]+", notice)) for notices in TEMPLATES.values() for notice in notices)
-
-    def joined(lines: Column, width: int) -> Column:
-        step, count = max(1, width // 2), F.size(lines)
-        stop = F.greatest(F.lit(0), count - (width if width < 3 else step + 1))
-        starts = F.when(count > width // 2, F.sequence(F.lit(0), stop, F.lit(step)))
-        found = F.transform(
-            F.coalesce(starts, F.array().cast("array<int>")),
-            lambda at: F.struct(
-                at.alias("first"),
-                (F.least(at + width, count) - 1).alias("last"),
-                F.array_join(F.slice(lines, at + 1, width), " ").alias("words"),
-            ),
+    lines = F.filter(F.transform(bare, words_of), lambda words: F.size(words) > 0)
+
+    def found(lines: Column) -> Column:
+        words = F.flatten(lines)
+        line_of = F.flatten(F.transform(lines, lambda words, i: F.array_repeat(i, F.size(words))))
+        placed = F.transform(F.array(F.struct(words.alias("words"), line_of.alias("line"))), in_words)[0]
+        return F.struct(F.size(lines).alias("lines"), placed.alias("found"))
+
+    def in_words(text: Column) -> Column:
+        def placed(at: Column, widths: slice) -> Column:
+            grams = list(enumerate(_starting_at(text.words, at)))[widths]
+            return F.array(
+                *(
+                    F.struct(text.line[at].alias("first"), F.get(text.line, at + more).alias("last"), gram.alias("gram"))
+                    for more, gram in grams
+                )
+            )
+
+        starts = F.array_compact(F.transform(text.words, lambda word, at: F.when(word.isin(single), at)))
+        # Longer sequences are put together only where the next word is in some feature, too.
+        go_on = F.filter(starts, lambda at: F.get(text.words, at + 1).isin(single))
+        grams = F.concat(
+            F.flatten(F.transform(starts, lambda at: placed(at, slice(1)))),
+            F.flatten(F.transform(go_on, lambda at: placed(at, slice(1, None)))),
         )
-        return F.filter(found, lambda p: p.words.rlike(_ANY_LICENCE_WORD))
+        return F.filter(grams, lambda x: x.gram.isin(features))
+
+    # The one-element arrays have the lines and words worked out once.
+    return F.transform(F.array(lines), found)[0]
 
-    widths = [1 << k for k in range((2 * longest - 1).bit_length() + 1)]
-    # The one-element array has the lines worked out once for all widths.
-    lines = F.array(F.filter(bare, lambda line: line.rlike("[A-Za-z0-9]")))
-    return F.transform(lines, lambda x: F.concat(*(joined(x, width) for width in widths)))[0]
+
+def passages_around(first: Column, last: Column, lines: Column) -> Column:
+    """Passages of a text of so many ``lines`` that hold the lines ``first`` to ``last``: an array of ``first, last``.
+
+    Passages are single lines and joined neighbouring ones.  Joined are 2, 4, 8
+    ... lines, each half over the one before, up to twice the words of the
+    longest template, so every notice lies whole in one of them however it is
+    wrapped.
+    """
+    longest = max(len(re.findall("[A-Za-z0-9]+", notice)) for notices in TEMPLATES.values() for notice in notices)
+    found = []
+    for width in (1 << k for k in range((2 * longest - 1).bit_length() + 1)):
+        step = max(1, width // 2)
+        newest = first - first % step
+        # The last passage of a width is the first that reaches the end of the text.
+        stop = F.greatest(F.lit(0), lines - (width if width < 3 else step + 1))
+        for at in (newest, newest - step)[: width]:
+            holds = (at >= 0) & (at <= stop) & (at + width > last) & (lines > width // 2)
+            found.append(F.when(holds, F.struct(at.alias("first"), (F.least(at + width, lines) - 1).alias("last"))))
+    return F.array_distinct(F.array_compact(F.array(*found)))
+
+
+def _fewest_words(words: list[str], n_features: float) -> int:
+    """How many different ``words`` of a notice it takes, at least, for so many of its features."""
+    held = 0
+    for count, (_, times) in enumerate(Counter(words).most_common(), 1):
+        held += times
+        # No places have more sequences than those in one row.
+        if sum(max(0, held - width) for width in range(LONGEST_FEATURE)) >= n_features:
+            return count
+    return len(words) + 1
 
 
 def licence_passages(docs: DataFrame, model: LicenceModel, least_match: float = 0.5) -> DataFrame:
@@ -258,10 +289,34 @@ def licence_passages(docs: DataFrame, model: LicenceModel, least_match: float =
     template that the passage holds.
     """
     place = ["row", "first", "last"]
+    known = templates(docs.sparkSession).where(F.col("family") != UNKNOWN)
+    words = words_of(F.col("text"))
+    known = known.select("template", "family", words.alias("words"), features_of(words).alias("g"))
+    asked = [
+        {"g": row["g"], "words": sorted(set(row["words"])), "fewest": _fewest_words(row["words"], least_match * len(row["g"]))}
+        for row in known.collect()
+    ]
+    asked = F.from_json(F.lit(json.dumps(asked)), "array<struct<g:array<string>,words:array<string>,fewest:int>>")
+    single = F.lit(sorted({word for gram in model.features for word in gram.split(" ")}))
+
+    # No passage holds more of a template than its whole text: neither words nor, looked at only where those suffice, features.
+    def has_words(said: Column) -> Column:
+        return F.exists(asked, lambda t: F.size(F.array_intersect(t.words, said)) >= t.fewest)
+
+    def has_features(text: Column) -> Column:
+        def enough(found: Column) -> Column:
+            return F.exists(asked, lambda t: F.size(F.array_intersect(t.g, found)) >= least_match * F.size(t.g))
+
+        return F.exists(F.array(F.array_distinct(text.found.gram)), enough)
+
     lines = (
-        docs.where(F.col("text").rlike(_ANY_LICENCE_WORD))
-        .select(row_key().alias("row"), F.explode(passages(F.col("text"))).alias("p"))
-        .select("row", "p.first", "p.last", F.explode(features_of(words_of(F.col("p.words")))).alias("gram"))
+        docs.where(F.exists(F.array(F.array_intersect(single, words_of(F.col("text")))), has_words))
+        .select(
+            row_key().alias("row"),
+            F.explode(F.filter(F.array(known_sequences(F.col("text"), model.features)), has_features)).alias("t"),
+        )
+        .select("row", "t.lines", F.inline("t.found"))
+        .select("row", "gram", F.inline(passages_around(F.col("first"), F.col("last"), F.col("lines"))))
         .distinct()
     )
     lines = stored(lines, "licence-features")
@@ -276,7 +331,6 @@ def licence_passages(docs: DataFrame, model: LicenceModel, least_match: float =
         .where((F.col("best.f") != UNKNOWN) & (F.col("best.p") >= model.least_probability))
         .select(*place, F.col("best.f").alias("family"), F.col("best.p").alias("probability"))
     )
-    known = templates(docs.sparkSession).select("template", "family", features_of(words_of(F.col("text"))).alias("g"))
     known = known.select("template", "family", F.size("g").alias("size"), F.explode("g").alias("gram"))
     return (
         lines.join(likely, place)

@@ -391,16 +391,46 @@ def test_rows_that_share_an_id_or_have_none_are_treated_by_their_text(spark):
 
 def test_licence_features_by_definition(spark):
     rng = random.Random(11)
-    words = [*licenses.LICENCE_WORDS[:4], "the", "of", "this", "work", "and"]
+    words = ["license", "licence", "licensed", "licenced", "the", "of", "this", "work", "and"]
     texts = [" ".join(rng.choices(words, k=rng.randint(0, 40))) for _ in range(60)] + ["river " * 20_000 + "license"]
     rows = spark.createDataFrame(list(enumerate(texts)), "i int, text string")
     for row in rows.select("i", licenses.features_of(licenses.words_of(F.col("text"))).alias("found")).collect():
         said = texts[row["i"]].split()
-        runs = [said[a : a + k] for k in range(1, 5) for a in range(len(said) - k + 1)] if len(said) < 100 else [
-            said[-k:] for k in range(1, 5)
-        ]
+        runs = [said[a : a + k] for k in range(1, 5) for a in range(len(said) - k + 1)]
         assert len(row["found"]) == len(set(row["found"]))
-        assert set(row["found"]) == {" ".join(run) for run in runs if set(run) & set(licenses.LICENCE_WORDS)}
+        assert set(row["found"]) == {" ".join(run) for run in runs}
+
+
+def test_licence_features_are_found_in_all_lines(spark):
+    rng = random.Random(12)
+    features = ["a", "b", "c", "a b", "b b", "c a", "a b c", "c b a", "a a b b"]
+    texts = ["\n".join("".join(rng.choices("abcx ", k=rng.randint(0, 9))).replace("", " ") for _ in range(9)) for _ in range(60)]
+    rows = spark.createDataFrame(list(enumerate(texts)), "i int, text string")
+    held = rows.select("i", licenses.known_sequences(F.col("text"), features).alias("t")).select("i", "t.lines", F.inline("t.found"))
+    held = held.select("i", "gram", F.inline(licenses.passages_around(F.col("first"), F.col("last"), F.col("lines"))))
+    found = {tuple(row) for row in held.collect()}
+    expected = set()
+    for i, text in enumerate(texts):
+        lines = [line.split() for line in text.split("\n") if line.split()]
+        for width in (1, 2, 4, 8, 16, 32, 64, 128):
+            step = max(1, width // 2)
+            ends = [at for at in range(0, len(lines), step) if at + width >= len(lines)][:1]
+            for at in range(0, ends[0] + 1 if ends and len(lines) > width // 2 else 0, step):
+                said = " ".join(word for line in lines[at : at + width] for word in line)
+                place = (at, min(at + width, len(lines)) - 1)
+                expected |= {(i, gram, *place) for gram in features if f" {gram} " in f" {said} "}
+    assert found == expected
+
+
+def test_notices_without_usual_licence_words(spark):
+    # Made-up notices.
+    rows = [
+        (1, "Available under the AGPL, version 3"),
+        (2, "To the extent possible under law, the author has waived all\nrelated or neighboring rights to this work."),
+        (3, "The version of the work under the bridge is available to all."),
+    ]
+    found = licenses.licensed(spark.createDataFrame(rows, "doc_id long, text string"), licenses.train(spark)).collect()
+    assert sorted((r["doc_id"], r["licences"], r["n_notices"]) for r in found) == [(1, ["AGPL"], 1), (2, ["CC0"], 1), (3, [], 0)]
 
 
 def test_licences(spark):
