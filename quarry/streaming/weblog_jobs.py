@@ -10,7 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from quarry.operators import alerts, weblogs, windows
 from quarry.streaming.batches import BATCH_COL, newest_batch, read_batch, read_batches, write_batch
-from quarry.streaming.common import append_new_rows, append_to_table, for_each_batch, write_new_rows
+from quarry.streaming.common import append_new_rows, append_to_table, for_each_batch, state_partitions, write_new_rows
 from quarry.streaming.live_reports import LiveTop
 from quarry.streaming.sources import number_lines
 
@@ -80,7 +80,8 @@ def hourly_status_counts(
     def publish(batch: DataFrame, batch_id: int) -> None:
         write_batch(batch, result_root, batch_id)
 
-    return for_each_batch(counts, publish, checkpoint, trigger, mode="update")
+    with state_partitions(lines.sparkSession):
+        return for_each_batch(counts, publish, checkpoint, trigger, mode="update")
 
 
 def latest_result(spark: SparkSession, result_root: str, schema: str) -> DataFrame:
@@ -110,7 +111,8 @@ def hourly_status_counts_watermarked(
         .agg(F.count(F.lit(1)).alias("count"))
         .select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "status", "count")
     )
-    return append_to_table(counts, table_path, checkpoint, trigger)
+    with state_partitions(lines.sparkSession):
+        return append_to_table(counts, table_path, checkpoint, trigger)
 
 
 def agent_report(lines: DataFrame, report_root: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:

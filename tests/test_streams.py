@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from quarry.operators import sessions, weblogs, windows
 from quarry.streaming import account_jobs, post_jobs, session_jobs, sources, weblog_jobs
-from quarry.streaming.common import REPLAY, landed_rows
+from quarry.streaming.common import REPLAY, SHUFFLE_PARTITIONS, landed_rows
 from tests.compare import normalized
 
 UTC = dt.timezone.utc
@@ -72,6 +72,24 @@ def test_ingest_restart_keeps_each_row_once(spark, scratch):
     assert spark.read.parquet(out).count() == sum(len(b) for b in batches)
 
 
+@pytest.mark.parametrize(("named", "kept_in"), [(None, 24), ("3", 3)])
+def test_state_is_kept_in_few_partitions_unless_the_session_names_a_number(spark, scratch, named, kept_in):
+    before = spark.conf.get(SHUFFLE_PARTITIONS)
+    _write_files(spark, f"{scratch}/in", _log_batches(1), LOG_SCHEMA)
+    stream = sources.stream_files(spark, f"{scratch}/in", sources.ACCESS_LOG_SCHEMA)
+    try:
+        spark.conf.unset(SHUFFLE_PARTITIONS)
+        default = spark.conf.get(SHUFFLE_PARTITIONS)
+        if named:
+            spark.conf.set(SHUFFLE_PARTITIONS, named)
+        weblog_jobs.hourly_status_counts(stream, f"{scratch}/out", f"{scratch}/ckpt", REPLAY).awaitTermination()
+        assert spark.conf.get(SHUFFLE_PARTITIONS) == (named or default)
+    finally:
+        spark.conf.set(SHUFFLE_PARTITIONS, before)
+    state = f"{scratch}/ckpt/state/0".removeprefix("file:")
+    assert len([name for name in os.listdir(state) if name.isdigit()]) == kept_in
+
+
 def test_hourly_counts_after_restart_equal_batch(spark, scratch):
     batches = _log_batches()
     watched, out = f"{scratch}/in", f"{scratch}/out"
