@@ -9,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from quarry.operators import weblogs
 from quarry.streaming.batches import BATCH_COL, read_batches, write_batch
-from quarry.streaming.common import for_each_batch
+from quarry.streaming.common import for_each_batch, state_partitions
 
 TIMED_REQUESTS = "seq bigint, arrived_at timestamp, url string, status string, duration_us bigint"
 
@@ -58,7 +58,8 @@ def live_request_timings(
     def publish(batch: DataFrame, batch_id: int) -> None:
         write_batch(batch, root, batch_id)
 
-    return for_each_batch(timed, publish, checkpoint, trigger)
+    with state_partitions(lines.sparkSession):
+        return for_each_batch(timed, publish, checkpoint, trigger)
 
 
 def request_timings(spark: SparkSession, root: str, checkpoint: str) -> DataFrame:
