@@ -115,24 +115,36 @@ def count_segments(
     panes: DataFrame, key: str, window: int, value: str = "n", bucket: int = DEFAULT_BUCKET
 ) -> DataFrame:
     """Per key, the runs ``[tick, _end)`` of ticks with one constant, positive
-    trailing-window count ``value``.
+    trailing-window count ``value``.  Panes without a key don't count; those of
+    one key and second add up.
 
-    Change points are closed at bucket starts, so every run lies inside one
-    bucket.  ``window`` must not exceed ``bucket``.
+    Every run lies inside one bucket.  A pane that leaves the window in the next
+    bucket (``window`` must not exceed ``bucket``) enters again at its start, so
+    each bucket is summed on its own and the rows are shuffled once.
     """
     if window > bucket:
         raise ValueError("window must not exceed the bucket size")
-    deltas = _deltas(panes.select(key, "s", value), [key], [value], window)
-    starts = (
-        deltas.select(key, (F.floor(F.col("tick") / F.lit(bucket)) * F.lit(bucket)).cast("long").alias("tick"))
-        .distinct()
-        .withColumn(value, F.lit(0).cast("long"))
+    n, enter, leave = F.col(value), F.col("s") + 1, F.col("s") + window + 1
+    next_start = (F.floor(enter / F.lit(bucket)) + 1) * bucket
+
+    def change(tick: Column, by: Column) -> Column:
+        return F.struct(tick.cast("long").alias("tick"), by.cast("long").alias(value))
+
+    inside = F.array(change(enter, n), change(leave, -n))
+    across = F.array(change(enter, n), change(next_start, n), change(leave, -n))
+    points = (
+        panes.where(F.col(key).isNotNull())
+        .select(key, F.inline(F.when(leave < next_start, inside).otherwise(across)))
+        .withColumn("_b", F.floor(F.col("tick") / F.lit(bucket)).cast("long"))
+        .repartition(key, "_b")
+        .groupBy(key, "_b", "tick")
+        .agg(F.sum(value).alias(value))
     )
-    points = deltas.unionByName(starts).groupBy(key, "tick").agg(F.sum(value).alias(value))
-    sums = bucketed_running_sum(points, [key], "tick", [value], bucket)
-    nxt = Window.partitionBy(key, "_b").orderBy("tick")
-    seg_end = F.coalesce(F.lead("tick").over(nxt), (F.col("_b") + 1) * F.lit(bucket))
-    return sums.withColumn("_end", seg_end).where(F.col(value) > 0).select(key, "tick", "_end", value)
+    order = Window.partitionBy(key, "_b").orderBy("tick")
+    upto = order.rowsBetween(Window.unboundedPreceding, 0)
+    end = F.coalesce(F.lead("tick").over(order), (F.col("_b") + 1) * F.lit(bucket))
+    runs = points.select(key, "tick", end.alias("_end"), F.sum(value).over(upto).alias(value))
+    return runs.where(F.col(value) > 0)
 
 
 def sliding_counts(

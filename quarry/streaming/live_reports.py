@@ -85,8 +85,6 @@ class LiveTop:
                 .option("basePath", f"{root}/panes")
                 .parquet(f"{root}/panes/hour={{{hours}}}")
                 .where((F.col("s") > after - self.window) & (F.col("s") < upto) & (F.col(BATCH_COL) <= batch_id))
-                .groupBy(self.key, "s")
-                .agg(F.sum("n").alias("n"))
             )
             top = windows.top_k_sliding(panes, self.key, self.window, self.k, count_name=self.count_name)
             tick = F.unix_seconds("tick")
