@@ -63,6 +63,34 @@ def merge_fragments(fragments: DataFrame, gap: int = 300, max_urls: int = 10) ->
     return _merged(by_hour, ["ip"], gap, max_urls)
 
 
+def hourly_fragments(rows: DataFrame, gap: int = 300, max_urls: int = 10) -> DataFrame:
+    """The sessions of ``rows`` within each hour as :data:`FRAGMENT` rows, for :func:`merge_fragments`.
+
+    Rows are shuffled once, by key and hour, and sorted once.
+    """
+    t = F.unix_micros("arrived_at")
+    order = Window.partitionBy("ip", "_hour").orderBy("_row")
+    upto = order.rowsBetween(Window.unboundedPreceding, 0)
+    rows = rows.select(
+        "ip",
+        F.floor(t / F.lit(SESSION_BUCKET * 1_000_000)).alias("_hour"),
+        F.struct(t.alias("t"), "seq", "url").alias("_row"),
+    )
+    rows = rows.withColumn("_before", F.lag("_row.t").over(order)).withColumn("_n", F.row_number().over(order))
+    opens = F.col("_before").isNull() | (F.col("_row.t") - F.col("_before") > gap * 1_000_000)
+    opened = F.max(F.when(opens, F.struct(F.col("_row.t").alias("start"), F.col("_n").alias("n")))).over(upto)
+    rows = rows.withColumn("_opened", opened)
+    return (
+        rows.groupBy("ip", "_hour", F.col("_opened.start").alias("start"))
+        .agg(
+            F.max("_row.t").alias("end"),
+            F.count(F.lit(1)).alias("requests"),
+            F.collect_list(F.when(F.col("_n") - F.col("_opened.n") < max_urls, F.col("_row"))).alias("firsts"),
+        )
+        .drop("_hour")
+    )
+
+
 def _merged(fragments: DataFrame, keys: list[str], gap: int, max_urls: int) -> DataFrame:
     order = Window.partitionBy(*keys).orderBy("start", "end")
     reached = F.max("end").over(order.rowsBetween(Window.unboundedPreceding, -1))

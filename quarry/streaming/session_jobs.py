@@ -38,7 +38,7 @@ def live_sessions(
         spark = batch.sparkSession
         timed = number_lines(batch).where("arrived_at is not null")
         rows = sessions.session_input(weblogs.parse_access_log(timed))
-        parts = sessions.session_fragments(rows, gap, max_urls)
+        parts = sessions.hourly_fragments(rows, gap, max_urls)
         earlier = newest_batch(spark, stored, sessions.FRAGMENT, before=batch_id)
         if earlier is not None:
             parts = parts.unionByName(_still_open(read_batch(spark, stored, sessions.FRAGMENT, earlier), gap))

@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import re
 
-from quarry.operators import windows
+from pyspark.sql import functions as F
+
+from quarry.operators import sessions, windows
 
 
 def _plan(df) -> str:
@@ -20,3 +22,17 @@ def test_window_counts_take_one_shuffle(spark):
     runs = windows.count_segments(panes, "k", 20, bucket=60)
     assert _shuffles(runs) == 1
     assert sorted(map(tuple, runs.collect())) == [("a", 51, 56, 3), ("a", 56, 60, 4), ("a", 60, 71, 4), ("a", 71, 76, 1)]
+
+
+def test_hourly_fragments_take_one_shuffle_and_merge_to_sessions(spark):
+    # Runs across the hour, ties, copies, rows without a key and a run of more rows than URLs are kept.
+    seconds = [*range(3500, 3700, 10), 3500, 4100, 7190, 7210, 7210, 9000]
+    rows = spark.createDataFrame(
+        [(ip, t, seq % 23, f"/{t}") for ip in ("a", None) for seq, t in enumerate(seconds)],
+        "ip string, t bigint, seq bigint, url string",
+    ).withColumn("arrived_at", F.timestamp_seconds("t"))
+    parts = sessions.hourly_fragments(rows)
+    assert _shuffles(parts) == 1
+    got = sessions.as_sessions(sessions.merge_fragments(parts)).collect()
+    assert sorted(got, key=str) == sorted(sessions.sessionize(rows).collect(), key=str)
+    assert len(got) == 8
