@@ -23,7 +23,7 @@ LOG_FIELDS = ["ip", "ident", "remote_user", "date_time", "request", "status", "b
 
 # A line feed can never sit inside a captured group ('.', \S and \d all
 # exclude it), so one regex rewrite can join the nine groups with it and a
-# split recovers them: two regex passes per line instead of ten.
+# split recovers them: one regex pass per line instead of ten.
 _JOINED_GROUPS = "\n".join(f"${i}" for i in range(1, 10))
 
 # The logged date: [dd/MMM/yyyy:HH:mm:ss +hhmm], two-digit day, English month.
@@ -43,9 +43,11 @@ def parse_access_log(logs: DataFrame, line: str = "line", on_error: str = "mark"
     is pinned to UTC.
     """
     use_utc(logs.sparkSession)
-    matched = F.col(line).rlike(LOG_PATTERN)
     parts = F.split(F.regexp_replace(F.col(line), LOG_PATTERN, _JOINED_GROUPS), "\n", -1)
-    pre = logs.select(*logs.columns, matched.alias("_m"), parts.alias("_p"))
+    pre = logs.select(*logs.columns, parts.alias("_p"))
+    # A line that does not match stays as it is; only one with line feeds of its own has several parts then.
+    matched = (F.size("_p") == len(LOG_FIELDS)) & ~F.contains(F.col(line), F.lit("\n"))
+    pre = pre.withColumn("_m", F.when(F.col(line).isNotNull(), matched))
     fields = []
     for i, name in enumerate(LOG_FIELDS):
         value = F.get(F.col("_p"), i)
@@ -54,8 +56,8 @@ def parse_access_log(logs: DataFrame, line: str = "line", on_error: str = "mark"
         fields.append(F.when(F.col("_m"), value).alias(name))
     # The fields leave through a one-row generator over the once-computed
     # match: the optimizer does not rewrite later filters on the fields in
-    # terms of the raw line, so each line is matched exactly twice (flag and
-    # groups) however the result is used.
+    # terms of the raw line, so each line is matched exactly once however the
+    # result is used.
     record = F.struct(F.col("_m").alias("parsed"), *fields)
     out = pre.select(*logs.columns, F.inline(F.array(record)))
     if on_error == "drop":
@@ -89,8 +91,8 @@ def event_time(date_time: Column | str, use_offset: bool = False) -> Column:
     (day 32, one-digit day) give NULL.
     """
     c = F.col(date_time) if isinstance(date_time, str) else date_time
+    # An ill-formed date has an empty extract, which is no time.
     local = F.try_to_timestamp(F.regexp_extract(c, DATE_PATTERN, 1), F.lit("dd/MMM/yyyy:HH:mm:ss"))
-    local = F.when(c.rlike(DATE_PATTERN), local)
     if not use_offset:
         return local
     sign = F.when(F.regexp_extract(c, DATE_PATTERN, 2) == "-", F.lit(-1)).otherwise(F.lit(1))

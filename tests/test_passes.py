@@ -6,7 +6,7 @@ import re
 
 from pyspark.sql import functions as F
 
-from quarry.operators import sessions, windows
+from quarry.operators import sessions, weblogs, windows
 
 
 def _plan(df) -> str:
@@ -17,6 +17,18 @@ def _shuffles(df) -> int:
     return len(re.findall(r"\bExchange (?:hash|range|single)", _plan(df), re.IGNORECASE))
 
 
+def test_a_log_line_is_matched_once(spark):
+    good = '10.0.0.1 - - [02/Jun/2025:00:00:00 +0000] "GET / HTTP/1.1" 200 5 "-" "agent"'
+    eight_feeds = "\n".join("abcdefghi")
+    lines = spark.createDataFrame([(good,), (good + "\n",), (eight_feeds,), ("",), (None,)], "line string")
+    parsed = weblogs.parse_access_log(lines)
+    assert [(r.parsed, r.ip, r.agent) for r in parsed.collect()] == [
+        (True, "10.0.0.1", "agent"), (False, None, None), (False, None, None), (False, None, None), (None, None, None),
+    ]
+    optimized = parsed._jdf.queryExecution().optimizedPlan().toString()
+    assert len(re.findall(r"regexp_replace\(|RLIKE", optimized)) == 1
+
+
 def test_window_counts_take_one_shuffle(spark):
     panes = spark.createDataFrame([("a", 50, 2), ("a", 50, 1), ("a", 55, 1), (None, 50, 9)], "k string, s bigint, n bigint")
     runs = windows.count_segments(panes, "k", 20, bucket=60)
