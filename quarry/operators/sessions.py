@@ -50,17 +50,19 @@ def as_sessions(fragments: DataFrame) -> DataFrame:
     )
 
 
-def merge_fragments(fragments: DataFrame, gap: int = 300, max_urls: int = 10) -> DataFrame:
+def merge_fragments(fragments: DataFrame, gap: int = 300, max_urls: int = 10, few_an_hour: bool = False) -> DataFrame:
     """Join a key's :data:`FRAGMENT` rows that overlap or lie at most ``gap`` apart.
 
     Fragments of any split of the rows merge to the sessions of all rows: the
     end of one is always a row within ``gap`` of the next.  So those that start
     in the same hour are merged first; of a busy key, only the few sessions
-    that an hour has room for meet in one task.
+    that an hour has room for meet in one task.  ``few_an_hour`` says that there
+    are no more already, as from :func:`hourly_fragments`; one shuffle does then.
     """
-    hour = F.floor(F.col("start") / F.lit(SESSION_BUCKET * 1_000_000))
-    by_hour = _merged(fragments.withColumn("_hour", hour), ["ip", "_hour"], gap, max_urls)
-    return _merged(by_hour, ["ip"], gap, max_urls)
+    if not few_an_hour:
+        hour = F.floor(F.col("start") / F.lit(SESSION_BUCKET * 1_000_000))
+        fragments = _merged(fragments.withColumn("_hour", hour), ["ip", "_hour"], gap, max_urls)
+    return _merged(fragments, ["ip"], gap, max_urls)
 
 
 def hourly_fragments(rows: DataFrame, gap: int = 300, max_urls: int = 10) -> DataFrame:

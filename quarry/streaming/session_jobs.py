@@ -42,7 +42,7 @@ def live_sessions(
         earlier = newest_batch(spark, stored, sessions.FRAGMENT, before=batch_id)
         if earlier is not None:
             parts = parts.unionByName(_still_open(read_batch(spark, stored, sessions.FRAGMENT, earlier), gap))
-        write_batch(sessions.merge_fragments(parts, gap, max_urls), stored, batch_id)
+        write_batch(sessions.merge_fragments(parts, gap, max_urls, few_an_hour=True), stored, batch_id)
         now_open = _still_open(read_batch(spark, stored, sessions.FRAGMENT, batch_id), gap)
         write_batch(sessions.as_sessions(now_open), f"{root}/open", batch_id)
 

@@ -48,3 +48,6 @@ def test_hourly_fragments_take_one_shuffle_and_merge_to_sessions(spark):
     got = sessions.as_sessions(sessions.merge_fragments(parts)).collect()
     assert sorted(got, key=str) == sorted(sessions.sessionize(rows).collect(), key=str)
     assert len(got) == 8
+    once = sessions.merge_fragments(parts, few_an_hour=True)
+    assert _shuffles(once) == 2
+    assert sorted(sessions.as_sessions(once).collect(), key=str) == sorted(got, key=str)
